@@ -86,3 +86,82 @@ def films_without_links(spark: SparkSession, base: str) -> DataFrame:
         no_people = no_people & (F.size(c) == 0)
     return (docs.select("id", no_genre.alias("no_genre"), no_people.alias("no_people"))
             .where(F.col("no_genre") | F.col("no_people")))
+
+
+# --- reference SQL (DuckDB dialect) stating the results above ----------------------
+
+def _k(expr: str) -> str:
+    from docmirror.functions.ids import uuid_key_sql
+    return uuid_key_sql(expr)
+
+
+def _sorted_refs(agg: str) -> str:
+    """Sort ``{id, name}`` objects by id, then name, nulls first."""
+    return (f"list_transform(list_sort(list_transform({agg}, lambda x: {{'a': x.id IS NOT NULL, "
+            f"'b': x.id, 'c': x.name IS NOT NULL, 'd': x.name}})), lambda y: {{'id': y.b, 'name': y.d}})")
+
+
+def _role_cols() -> str:
+    cols = []
+    for role, (names, refs) in D.ROLE_FIELDS.items():
+        name_list = (f"list(DISTINCT p.full_name) FILTER (WHERE pl.role = '{role}'"
+                     f" AND p.full_name IS NOT NULL)")
+        ref_list = ("list(DISTINCT {'id': p.id, 'name': p.full_name})"
+                    f" FILTER (WHERE pl.role = '{role}')")
+        cols.append(f"coalesce(list_sort({name_list}), []) AS {names}")
+        cols.append(f"coalesce({_sorted_refs(ref_list)}, []) AS {refs}")
+    return ",\n       ".join(cols)
+
+
+#: Movie documents as one direct join of films, both link tables and both entity
+#: tables, grouped per film (independent of the per-link-table plan above).
+MOVIE_DOCUMENTS_SQL = f"""
+WITH f AS (SELECT {_k('id')} AS id, rating, length, title, description FROM film_work),
+p AS (SELECT {_k('id')} AS id, full_name FROM person),
+g AS (SELECT {_k('id')} AS id, name FROM genre),
+pl AS (SELECT {_k('film_work_id')} AS film, {_k('person_id')} AS person, role FROM person_film_work
+       WHERE role IN ('director', 'actor', 'writer')),
+gl AS (SELECT {_k('film_work_id')} AS film, {_k('genre_id')} AS genre FROM genre_film_work),
+gs AS (SELECT gl.film, {_sorted_refs("list(DISTINCT {'id': g.id, 'name': g.name})")} AS genre
+       FROM gl JOIN g ON g.id = gl.genre GROUP BY gl.film),
+ps AS (SELECT pl.film,
+       {_role_cols()}
+       FROM pl LEFT JOIN p ON p.id = pl.person GROUP BY pl.film)
+SELECT f.id, coalesce(f.rating, 0.0) AS imdb_rating, coalesce(f.length, 0) AS length,
+       coalesce(gs.genre, []) AS genre, f.title, f.description,
+       coalesce(ps.director, []) AS director, coalesce(ps.actors_names, []) AS actors_names,
+       coalesce(ps.writers_names, []) AS writers_names, coalesce(ps.actors, []) AS actors,
+       coalesce(ps.writers, []) AS writers, coalesce(ps.directors, []) AS directors
+FROM f LEFT JOIN gs ON gs.film = f.id LEFT JOIN ps ON ps.film = f.id
+"""
+
+#: Genres with link rows and the number of their link rows.
+GENRE_DOCUMENTS_SQL = f"""
+SELECT g.id, g.name, g.description, CAST(count(*) AS INTEGER) AS films_count
+FROM (SELECT {_k('id')} AS id, name, description FROM genre) g
+JOIN (SELECT {_k('genre_id')} AS gid FROM genre_film_work) l ON l.gid = g.id
+GROUP BY g.id, g.name, g.description
+"""
+
+#: People named by at least one link row.
+PERSON_DOCUMENTS_SQL = f"""
+SELECT DISTINCT p.id, p.full_name AS name
+FROM (SELECT {_k('id')} AS id, full_name FROM person) p
+JOIN (SELECT {_k('person_id')} AS pid FROM person_film_work) l ON l.pid = p.id
+"""
+
+#: Movie documents of the films the change feed names.
+LOOKUP_BY_IDS_SQL = f"""
+SELECT * FROM ({MOVIE_DOCUMENTS_SQL}) d
+WHERE d.id IN (SELECT {_k('row_id')} FROM change_feed WHERE source_table = 'film_work')
+"""
+
+#: Films whose document lacks genres or people.
+FILMS_WITHOUT_LINKS_SQL = f"""
+SELECT id, len(genre) = 0 AS no_genre,
+       len(director) + len(actors_names) + len(writers_names) + len(actors) + len(writers)
+         + len(directors) = 0 AS no_people
+FROM ({MOVIE_DOCUMENTS_SQL}) d
+WHERE len(genre) = 0 OR len(director) + len(actors_names) + len(writers_names) + len(actors)
+      + len(writers) + len(directors) = 0
+"""
