@@ -306,3 +306,22 @@ def retry_failed_items(spark: SparkSession, base: str) -> DataFrame:
     """Documents whose latest bulk outcome was a retryable refusal."""
     use_utc(spark)
     return B.retry_failed_items(read_table(spark, base, "bulk_responses"))
+
+
+def bulk_write(spark: SparkSession, base: str, transport_factory=None) -> DataFrame:
+    """Send every valid document in chunks of at most 100 through a bulk transport.
+
+    Without a transport the bodies go to a staging folder under the work
+    folder (:class:`FolderTransport`); returns one reply row per chunk.
+    """
+    from docmirror.operators.bulk_writer import FolderTransport, bulk_write as send
+    if transport_factory is None:
+        folder = scratch_dir(spark, "bulk-write")
+
+        def transport_factory():
+            return FolderTransport(folder)
+    rows = full_build(spark, base)
+    payload = B.bulk_payload(rows)
+    root = scratch_dir(spark, "bulk-replies")
+    send(payload, transport_factory).write.parquet(root)
+    return spark.read.parquet(root)
