@@ -165,3 +165,54 @@ FROM ({MOVIE_DOCUMENTS_SQL}) d
 WHERE len(genre) = 0 OR len(director) + len(actors_names) + len(writers_names) + len(actors)
       + len(writers) + len(directors) = 0
 """
+
+
+def _faults_sql(checks: list[tuple[str, str]]) -> str:
+    items = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in checks)
+    return f"list_sort(list_filter([{items}], lambda f: f IS NOT NULL))"
+
+
+def _refs_bad(col: str) -> str:
+    from docmirror.functions.ids import canonical_uuid_sql
+    return (f"{col} IS NULL OR len(list_filter({col}, lambda x: x IS NULL OR x.name IS NULL OR "
+            f"{canonical_uuid_sql('x.id')} IS NULL)) > 0")
+
+
+def _names_bad(col: str) -> str:
+    return f"{col} IS NULL OR len(list_filter({col}, lambda x: x IS NULL)) > 0"
+
+
+def _id_bad(col: str = "id") -> str:
+    from docmirror.functions.ids import canonical_uuid_sql
+    return f"{canonical_uuid_sql(col)} IS NULL"
+
+
+_MOVIE_FAULTS = _faults_sql([
+    ("actors", _refs_bad("actors")), ("actors_names", _names_bad("actors_names")),
+    ("description", "description IS NULL"), ("director", _names_bad("director")),
+    ("directors", _refs_bad("directors")), ("genre", _refs_bad("genre")), ("id", _id_bad()),
+    ("imdb_rating", "imdb_rating IS NULL"), ("length", "length IS NULL"),
+    ("title", "title IS NULL"), ("writers", _refs_bad("writers")),
+    ("writers_names", _names_bad("writers_names"))])
+_GENRE_FAULTS = _faults_sql([("description", "description IS NULL"),
+                             ("films_count", "films_count IS NULL"), ("id", _id_bad()),
+                             ("name", "name IS NULL")])
+_PERSON_FAULTS = _faults_sql([("id", _id_bad()), ("name", "name IS NULL")])
+
+#: Validity and faulty fields of every built document.
+VALIDATE_DOCUMENTS_SQL = f"""
+WITH v AS (
+  SELECT 'movies' AS _index, id, {_MOVIE_FAULTS} AS faults FROM ({MOVIE_DOCUMENTS_SQL}) m
+  UNION ALL
+  SELECT 'genres', id, {_GENRE_FAULTS} FROM ({GENRE_DOCUMENTS_SQL}) g
+  UNION ALL
+  SELECT 'persons', id, {_PERSON_FAULTS} FROM ({PERSON_DOCUMENTS_SQL}) p)
+SELECT _index, id, len(faults) = 0 AS valid, faults FROM v
+"""
+
+#: Rejected documents per collection and fault.
+REJECT_SUMMARY_SQL = f"""
+SELECT _index, fault, count(*) AS documents
+FROM (SELECT _index, unnest(faults) AS fault FROM ({VALIDATE_DOCUMENTS_SQL}) v WHERE NOT valid) r
+GROUP BY ALL
+"""

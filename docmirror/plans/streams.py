@@ -46,3 +46,35 @@ def sync_stream(spark: SparkSession, base: str) -> DataFrame:
     q.awaitTermination()
     return B.union_collections([store.read_collection(spark, root + "/sink", i)
                                 .select("_index", "_id", "_source") for i in schemas.COLLECTIONS])
+
+
+# --- reference SQL (DuckDB dialect) stating the final tables above ---------------------
+
+#: Each record number once, from its earliest delivery.
+STREAM_DEDUPE_CHANGES_SQL = """
+SELECT seq, arg_min(source_table, (received_at, source_table, row_id, modified)) AS source_table,
+       arg_min(row_id, (received_at, source_table, row_id, modified)) AS row_id,
+       arg_min(modified, (received_at, source_table, row_id, modified)) AS modified,
+       min(received_at) AS received_at
+FROM change_feed GROUP BY seq
+"""
+
+
+def _latest_sql() -> str:
+    from docmirror.functions.ids import uuid_key_sql
+    k = uuid_key_sql("row_id")
+    return f"""
+WITH r AS (SELECT source_table, {k} AS row_id, modified, received_at FROM change_feed),
+m AS (SELECT source_table, row_id, max(modified) AS modified, count(*) AS records
+      FROM r GROUP BY 1, 2)
+SELECT m.source_table, m.row_id, m.modified,
+       (SELECT min(received_at) FROM r WHERE r.source_table = m.source_table
+          AND r.row_id = m.row_id AND r.modified IS NOT DISTINCT FROM m.modified)
+         AS first_received_at,
+       m.records
+FROM m
+"""
+
+
+#: Latest change per entity row.
+STREAM_LATEST_CHANGES_SQL = _latest_sql()

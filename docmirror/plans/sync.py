@@ -325,3 +325,54 @@ def bulk_write(spark: SparkSession, base: str, transport_factory=None) -> DataFr
     root = scratch_dir(spark, "bulk-replies")
     send(payload, transport_factory).write.parquet(root)
     return spark.read.parquet(root)
+
+
+# --- reference SQL (DuckDB dialect) stating some results above -----------------------
+
+#: One row per element of each reply's items array.
+REPLY_ITEMS_SQL = """
+WITH b AS (SELECT batch_id, sent_at, body FROM bulk_responses
+           WHERE body IS NOT NULL AND json_valid(body) AND json_type(body, '$.items') = 'ARRAY'),
+e AS (SELECT batch_id, sent_at, i AS item_pos, json_extract(body, '$.items[' || i || ']') AS item
+      FROM (SELECT *, unnest(range(CAST(json_array_length(body, '$.items') AS BIGINT))) AS i FROM b)),
+kv AS (SELECT batch_id, sent_at, item_pos, unnest(json_keys(item)) AS action, item FROM e
+       WHERE json_type(item) = 'OBJECT')
+SELECT batch_id, sent_at, CAST(item_pos AS INTEGER) AS item_pos, action,
+       json_extract_string(item, '$.' || action || '._index') AS _index,
+       json_extract_string(item, '$.' || action || '._id') AS _id,
+       CAST(json_extract(item, '$.' || action || '.status') AS INTEGER) AS status,
+       coalesce(json_type(item, '$.' || action || '.error') NOT IN ('NULL'), false) AS failed,
+       json_extract_string(item, '$.' || action || '.error.type') AS error_type,
+       json_extract_string(item, '$.' || action || '.error.reason') AS error_reason
+FROM kv
+"""
+
+#: Items refused by the store.
+BULK_ERROR_REPORT_SQL = f"""
+SELECT batch_id, item_pos, action, _index, _id, status, error_type, error_reason
+FROM ({REPLY_ITEMS_SQL}) i WHERE failed
+"""
+
+#: Daily health of bulk writes.
+BULK_OUTCOME_DAILY_SQL = f"""
+WITH c AS (SELECT CAST(timezone('UTC', sent_at) AS DATE) AS day, count(*) AS calls,
+                  count(*) FILTER (WHERE body IS NULL) AS calls_without_reply
+           FROM bulk_responses GROUP BY 1),
+i AS (SELECT CAST(timezone('UTC', sent_at) AS DATE) AS day,
+             count(*) FILTER (WHERE NOT failed) AS items_ok,
+             count(*) FILTER (WHERE failed) AS items_failed,
+             count(*) FILTER (WHERE failed AND status = 429) AS items_retryable
+      FROM ({REPLY_ITEMS_SQL}) x GROUP BY 1)
+SELECT c.day, calls, calls_without_reply, coalesce(items_ok, 0) AS items_ok,
+       coalesce(items_failed, 0) AS items_failed, coalesce(items_retryable, 0) AS items_retryable
+FROM c LEFT JOIN i ON i.day = c.day
+"""
+
+#: Documents whose latest outcome was a 429 refusal.
+RETRY_FAILED_ITEMS_SQL = f"""
+WITH i AS (SELECT * FROM ({REPLY_ITEMS_SQL}) x WHERE _index IS NOT NULL AND _id IS NOT NULL)
+SELECT _index, _id, count(*) AS attempts,
+       arg_max(sent_at, (sent_at, batch_id, item_pos)) AS last_sent_at
+FROM i GROUP BY _index, _id
+HAVING arg_max(status, (sent_at, batch_id, item_pos)) = 429
+"""
