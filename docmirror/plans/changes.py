@@ -141,7 +141,8 @@ PARSE_CURSOR_SQL = (
 #: Current cursor per key: latest save, ties broken by the latest value.
 WATERMARK_STATE_SQL = f"""
 WITH s AS (SELECT key, saved_at, {PARSE_CURSOR_SQL} AS lm FROM sync_state)
-SELECT key, arg_max(lm, (saved_at, lm)) AS last_modified, max(saved_at) AS saved_at,
+SELECT key, arg_max({{'v': lm}}, (saved_at, lm IS NOT NULL, lm)).v AS last_modified,
+       max(saved_at) AS saved_at,
        count(*) AS saves
 FROM s GROUP BY key
 """
@@ -239,7 +240,7 @@ FROM change_feed GROUP BY source_table, {_k('row_id')}, modified
 _IN_FORCE = f"""
 saves AS (SELECT key, saved_at, max({PARSE_CURSOR_SQL}) AS cursor FROM sync_state
           GROUP BY key, saved_at),
-rec AS (SELECT c.*, (SELECT arg_max(s.cursor, s.saved_at) FROM saves s
+rec AS (SELECT c.*, (SELECT arg_max({{'v': s.cursor}}, s.saved_at).v FROM saves s
                      WHERE s.key = c.source_table || '_last_modified'
                        AND s.saved_at <= c.received_at) AS cursor
         FROM change_feed c)"""

@@ -50,13 +50,15 @@ def sync_stream(spark: SparkSession, base: str) -> DataFrame:
 
 # --- reference SQL (DuckDB dialect) stating the final tables above ---------------------
 
-#: Each record number once, from its earliest delivery.
-STREAM_DEDUPE_CHANGES_SQL = """
-SELECT seq, arg_min(source_table, (received_at, source_table, row_id, modified)) AS source_table,
-       arg_min(row_id, (received_at, source_table, row_id, modified)) AS row_id,
-       arg_min(modified, (received_at, source_table, row_id, modified)) AS modified,
-       min(received_at) AS received_at
-FROM change_feed GROUP BY seq
+_FIRST = "(received_at, source_table, row_id, modified IS NOT NULL, modified)"
+
+#: Each record number once, from its earliest delivery (ties: table, row, then
+#: modified with nulls first).
+STREAM_DEDUPE_CHANGES_SQL = f"""
+SELECT seq, r.source_table, r.row_id, r.modified, r.received_at FROM (
+  SELECT seq, arg_min({{'source_table': source_table, 'row_id': row_id, 'modified': modified,
+                       'received_at': received_at}}, {_FIRST}) AS r
+  FROM change_feed GROUP BY seq) q
 """
 
 

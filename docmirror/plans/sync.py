@@ -374,5 +374,5 @@ WITH i AS (SELECT * FROM ({REPLY_ITEMS_SQL}) x WHERE _index IS NOT NULL AND _id
 SELECT _index, _id, count(*) AS attempts,
        arg_max(sent_at, (sent_at, batch_id, item_pos)) AS last_sent_at
 FROM i GROUP BY _index, _id
-HAVING arg_max(status, (sent_at, batch_id, item_pos)) = 429
+HAVING arg_max({{'s': status}}, (sent_at, batch_id, item_pos)).s = 429
 """
