@@ -83,6 +83,12 @@ def _write(spark: SparkSession, staged: DataFrame, sink: str, on_invalid: str) -
     return valid
 
 
+def run_dir(sink: str) -> str:
+    """A new staging folder for one pass, beside the collections (shared storage)."""
+    import uuid
+    return f"{sink.rstrip('/')}/_work/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def save_cursors(spark: SparkSession, state: str, cursors: dict) -> None:
     """Append the new cursors to the state log (``key, value, saved_at``)."""
     now = dt.datetime.now(dt.timezone.utc)
@@ -108,7 +114,7 @@ def run_full_sync(spark: SparkSession, source: str, sink: str, state: str,
     cat = Catalog.load(spark, source)
     bounds = C.table_bounds(entity_tables(cat))
     docs = D.catalog_documents(cat, hot=hot_people(spark, source, cat))
-    staged = _stage(spark, docs, (work or scratch_dir(spark, "stage")) + "/documents")
+    staged = _stage(spark, docs, (work or run_dir(sink)) + "/documents")
     written = _write(spark, staged, sink, on_invalid)
     save_cursors(spark, state, bounds)
     return PassResult(written, staged.where(F.size("faults") > 0), bounds, staged_path(staged))
@@ -169,12 +175,14 @@ def run_incremental_sync(spark: SparkSession, source: str, sink: str, state: str
     use_utc(spark)
     state_df = read_state(spark, state)
     cat, docs, affected, changed_sets, cursors, bounds = plan_incremental(spark, source, state_df)
-    staged = _stage(spark, docs, (work or scratch_dir(spark, "stage")) + "/documents")
+    staged = _stage(spark, docs, (work or run_dir(sink)) + "/documents")
     written = _write(spark, staged, sink, on_invalid)
+    # The newest changed row of a table is its bound whenever the bound passes the
+    # cursor (the bound is the table's greatest modified), so no extra scan is needed.
     new = {}
-    for t, chg in zip(C.ENTITY_TABLES, changed_sets):
-        newest = chg.agg(F.max("modified")).collect()[0][0]
-        new[t] = newest if newest is not None else cursors[t]
+    for t in C.ENTITY_TABLES:
+        hi, old = bounds[t], cursors[t]
+        new[t] = hi if hi is not None and (old is None or hi > old) else old
     save_cursors(spark, state_out or state, {t: v for t, v in new.items()
                                              if v is not None and v != cursors[t]})
     return PassResult(written, staged.where(F.size("faults") > 0), new, staged_path(staged))
