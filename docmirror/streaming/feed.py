@@ -163,14 +163,17 @@ def documents_for_changes(cat: Catalog, changes: DataFrame, hot: list | None = N
     """Documents touched by a set of change records, from the tables' current values.
 
     A film record yields its movie; a person or genre record yields its own
-    document and the movies of every film linked to it.
+    document and the movies of every film linked to it.  Records naming rows
+    that do not exist yield nothing.
     """
     keys = changes.select("source_table", uuid_key("row_id").alias("k")).distinct()
 
     def ids(table):
         return keys.where(F.col("source_table") == table).select(F.col("k").alias("id"))
 
-    people, genres = ids("person"), ids("genre")
+    # Records naming no existing row yield nothing.
+    people = ids("person").join(cat.person.select(uuid_key("id").alias("id")), "id", "left_semi")
+    genres = ids("genre").join(cat.genre.select(uuid_key("id").alias("id")), "id", "left_semi")
     films = ids("film_work")
     via_p = (cat.person_film_work.select(uuid_key("film_work_id").alias("id"),
                                          uuid_key("person_id").alias("p"))

@@ -85,3 +85,14 @@ def test_sync_stream_restart_equals_uninterrupted(spark, tmp_path):
     ids = sorted((i, d) for i, d, _ in one)
     assert ids == [("genres", fixture.G(2)), ("movies", fixture.F(1)), ("movies", fixture.F(2)),
                    ("movies", fixture.F(6)), ("persons", fixture.P(3))]
+
+
+def test_sync_stream_ignores_missing_rows(spark, tmp_path):
+    base = fixture.write(spark, str(tmp_path / "src"))
+    # P9 does not exist; F5's link to it must not make the stream rebuild F5.
+    rows = [(1, "person", fixture.P(9), dt.datetime(2021, 2, 2), dt.datetime(2021, 3, 1)),
+            (2, "film_work", fixture.F(99), dt.datetime(2021, 2, 2), dt.datetime(2021, 3, 1))]
+    feed = _write_feed_files(spark, str(tmp_path / "feed"), rows)
+    sink = str(tmp_path / "sink")
+    S.start_sync(spark, feed, base, sink, str(tmp_path / "ck")).awaitTermination()
+    assert _collections(spark, sink) == []
