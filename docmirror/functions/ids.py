@@ -27,9 +27,7 @@ def canonical_uuid(col) -> Column:
     """Canonical 36-character lower-case hyphenated UUID text, or null."""
     text = F.lower(F.regexp_replace(_c(col), r"^\s+|\s+$", ""))
     digits = F.regexp_replace(text, r"^urn:uuid:|[{}-]", "")
-    canonical = F.concat_ws(
-        "-", F.substring(digits, 1, 8), F.substring(digits, 9, 4), F.substring(digits, 13, 4),
-        F.substring(digits, 17, 4), F.substring(digits, 21, 12))
+    canonical = F.regexp_replace(digits, r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
     return F.when(text.rlike(UUID_FORMS), canonical)
 
 

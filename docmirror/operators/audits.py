@@ -92,8 +92,8 @@ def genre_name_conflicts(genre: DataFrame) -> DataFrame:
              .select(F.lower(F.regexp_replace("name", r"^\s+|\s+$", "")).alias("name_key"),
                      uuid_key("id").alias("id"), "name"))
     return (keyed.groupBy("name_key")
-            .agg(F.count(F.lit(1)).alias("genres"), F.array_sort(F.collect_list("id")).alias("ids"),
-                 F.array_sort(F.collect_set("name")).alias("names"))
+            .agg(F.count(F.lit(1)).alias("genres"), F.sort_array(F.collect_list("id")).alias("ids"),
+                 F.sort_array(F.collect_set("name")).alias("names"))
             .where(F.col("genres") >= 2))
 
 
@@ -102,7 +102,7 @@ def namesakes(person: DataFrame) -> DataFrame:
     return (person.where(F.col("full_name").isNotNull())
             .groupBy("full_name")
             .agg(F.count(F.lit(1)).alias("persons"),
-                 F.array_sort(F.collect_list(uuid_key("id"))).alias("ids"))
+                 F.sort_array(F.collect_list(uuid_key("id"))).alias("ids"))
             .where(F.col("persons") >= 2))
 
 

@@ -46,7 +46,7 @@ def sorted_set(col: Column) -> Column:
 
     Objects sort by id, then name, with nulls first.
     """
-    return F.array_sort(F.collect_set(col))
+    return F.sort_array(F.collect_set(col))
 
 
 def film_keys(film_work: DataFrame) -> DataFrame:
@@ -67,17 +67,18 @@ def film_genres(genre_film_work: DataFrame, genre: DataFrame) -> DataFrame:
 
 def credited_people(person_film_work: DataFrame, person: DataFrame, roles=None,
                     hot: list | None = None) -> DataFrame:
-    """Distinct (film, role, person) credits with the person's id and name.
+    """(film, role, person) credits with the person's id and name.
 
     A link to a missing person keeps its row with a null ``pid`` and null name.
     ``hot`` lists person keys to join by broadcast (see :mod:`joins`).
     """
     roles = list(ROLE_FIELDS) if roles is None else roles
+    # Repeated link rows are not removed here: the per-film collect_set that
+    # follows drops repeats anyway, so a de-duplicating shuffle would be wasted.
     links = (person_film_work
              .where(F.col("role").isin(roles))
              .select(uuid_key("film_work_id").alias("film"),
-                     uuid_key("person_id").alias("person"), "role")
-             .dropDuplicates(["film", "person", "role"]))
+                     uuid_key("person_id").alias("person"), "role"))
     people = person.select(uuid_key("id").alias("person"), F.col("full_name"),
                            uuid_key("id").alias("pid"))
     return split_join(links, people, "person", "left", hot)

@@ -113,7 +113,7 @@ def enforce_mapping(indexed_docs: DataFrame) -> DataFrame:
             nested.append(F.transform(F.filter(child, lambda k: ~k.isin(*ref_keys)),
                                       _prefixer(name + ".")))
         undeclared = F.when(~F.coalesce(is_obj, F.lit(False)), F.array(F.lit("_source"))) \
-            .otherwise(F.array_sort(F.array_distinct(F.concat(top, *nested))))
+            .otherwise(F.sort_array(F.array_distinct(F.concat(top, *nested))))
         bad = []
         for f in schema.fields:
             val = _field(F.col("v"), f.name)
@@ -127,7 +127,7 @@ def enforce_mapping(indexed_docs: DataFrame) -> DataFrame:
             else:
                 continue
             bad.append(F.when(is_obj & present & ~ok, F.lit(f.name)))
-        out_of_range = F.array_sort(F.filter(F.array(*bad), lambda x: x.isNotNull())) \
+        out_of_range = F.sort_array(F.filter(F.array(*bad), lambda x: x.isNotNull())) \
             if bad else F.array().cast("array<string>")
         part = (docs.select("_index", "_id", undeclared.alias("undeclared"),
                             out_of_range.alias("out_of_range"))
@@ -145,7 +145,7 @@ def _canonical_value(v: Column, field: T.StructField) -> Column:
     if isinstance(dtype, T.ArrayType):
         arr = _as_array(f)
         elems = F.transform(arr, lambda e: F.to_json(e))
-        return F.when(arr.isNotNull(), F.to_json(F.array_sort(F.array_distinct(elems)))) \
+        return F.when(arr.isNotNull(), F.to_json(F.sort_array(F.array_distinct(elems)))) \
             .otherwise(F.to_json(f))
     if isinstance(dtype, (T.IntegerType, T.DoubleType)):
         return F.coalesce(_as_double(f).cast("string"), F.to_json(f))
@@ -179,7 +179,7 @@ def index_diff(fresh: DataFrame, stored: DataFrame) -> DataFrame:
         in_b = F.col("b_keys").isNotNull()
         keys = F.array_union(F.coalesce("a_keys", F.array()), F.coalesce("b_keys", F.array()))
         declared = [f.name for f in schema.fields]
-        fields = F.array_sort(F.filter(keys, _differs_fn(declared)))
+        fields = F.sort_array(F.filter(keys, _differs_fn(declared)))
         status = (F.when(in_a & ~in_b, "missing").when(~in_a & in_b, "orphan")
                   .when(F.size(fields) > 0, "stale"))
         part = (j.select("_index", "_id", status.alias("status"),

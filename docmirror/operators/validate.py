@@ -2,7 +2,8 @@
 
 The rules derive from the declared document schema: no field may be null, no
 nested object may have a null id or name, no name array may hold a null, and
-every id (nested ones too) must be UUID text.  Each document gets a sorted
+every id (nested ones too) must be UUID text.  The builders write every id
+that is a UUID in canonical form, so the id check is one anchored regex.  Each document gets a sorted
 ``faults`` array of the top-level fields that break a rule; all checks are
 column expressions, evaluated in one projection.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docmirror import schemas
-from docmirror.functions.ids import canonical_uuid
+from docmirror.functions.ids import canonical_uuid, is_uuid_text
 
 
 class InvalidDocumentError(ValueError):
@@ -26,19 +27,19 @@ def _field_fault(field: T.StructField) -> Column:
     dtype = field.dataType
     if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
         bad = F.exists(c, lambda x: x.isNull() | x["name"].isNull()
-                       | canonical_uuid(x["id"]).isNull())
+                       | ~F.coalesce(is_uuid_text(x["id"]), F.lit(False)))
         return c.isNull() | bad
     if isinstance(dtype, T.ArrayType):
         return c.isNull() | F.exists(c, lambda x: x.isNull())
     if field.name == "id":
-        return canonical_uuid(c).isNull()
+        return ~F.coalesce(is_uuid_text(c), F.lit(False))
     return c.isNull()
 
 
 def faults(schema: T.StructType) -> Column:
     """Sorted names of the fields of ``schema`` that break a rule."""
     checks = [F.when(_field_fault(f), F.lit(f.name)) for f in schema.fields]
-    return F.array_sort(F.filter(F.array(*checks), lambda x: x.isNotNull()))
+    return F.sort_array(F.filter(F.array(*checks), lambda x: x.isNotNull()))
 
 
 def with_faults(docs: DataFrame, schema: T.StructType) -> DataFrame:

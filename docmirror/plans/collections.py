@@ -60,8 +60,8 @@ def _person_films(cat: Catalog, keys: DataFrame | None) -> DataFrame:
     films = cat.film_work.select(uuid_key("id").alias("film"), "title")
     per_film = (links.join(films, "film", "inner")
                 .groupBy("id", "film", "title")
-                .agg(F.array_sort(F.collect_set("role")).alias("roles")))
-    credits = per_film.groupBy("id").agg(F.array_sort(F.collect_list(
+                .agg(F.sort_array(F.collect_set("role")).alias("roles")))
+    credits = per_film.groupBy("id").agg(F.sort_array(F.collect_list(
         F.struct(F.col("film").alias("id"), F.col("title").alias("title"), "roles"))).alias("films"))
     people = cat.person.select(uuid_key("id").alias("id"), F.col("full_name").alias("name"))
     if keys is not None:
@@ -89,7 +89,7 @@ def _faults(docs: DataFrame, schema: T.StructType) -> DataFrame:
     checks = [F.when((F.col(f.name).isNull()) if f.name != "id"
                      else V.canonical_uuid(F.col("id")).isNull(), F.lit(f.name))
               for f in schema.fields]
-    return docs.withColumn("faults", F.array_sort(F.filter(F.array(*checks),
+    return docs.withColumn("faults", F.sort_array(F.filter(F.array(*checks),
                                                            lambda x: x.isNotNull())))
 
 

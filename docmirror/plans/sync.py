@@ -34,7 +34,7 @@ from docmirror.operators import documents as D
 from docmirror.operators import stored as S
 from docmirror.operators import validate as V
 from docmirror.plans.common import entity_tables, hot_people
-from docmirror.session import scratch_dir, use_utc
+from docmirror.session import literal_frame, scratch_dir, use_utc
 from docmirror.sources import store
 from docmirror.sources.tables import Catalog, read_table
 
@@ -94,7 +94,7 @@ def save_cursors(spark: SparkSession, state: str, cursors: dict) -> None:
     now = dt.datetime.now(dt.timezone.utc)
     rows = [(C.cursor_key(t), cursor_text(v), now) for t, v in cursors.items() if v is not None]
     if rows:
-        spark.createDataFrame(rows, schemas.SYNC_STATE).write.mode("append").parquet(state)
+        literal_frame(spark, rows, schemas.SYNC_STATE).write.mode("append").parquet(state)
 
 
 def read_state(spark: SparkSession, state: str | None) -> DataFrame | None:
@@ -141,8 +141,13 @@ def affected_catalog(cat: Catalog, films: DataFrame) -> Catalog:
 
 
 def plan_incremental(spark: SparkSession, source: str, state_df: DataFrame | None,
-                     bounds: dict | None = None):
-    """The changed sets and rebuilt documents of one pass (lazy DataFrames)."""
+                     bounds: dict | None = None, stage: str | None = None):
+    """The changed sets and rebuilt documents of one pass (lazy DataFrames).
+
+    With ``stage``, the affected film set is written there once and read back,
+    so the three semi-joins that restrict the build reuse it instead of
+    recomputing the fan-out.
+    """
     cat = Catalog.load(spark, source)
     tables = entity_tables(cat)
     cursors = C.read_cursors(state_df)
@@ -153,6 +158,9 @@ def plan_incremental(spark: SparkSession, source: str, state_df: DataFrame | Non
     hot = hot_people(spark, source, cat)
     affected = C.affected_films(cat.film_work, cat.person_film_work, cat.genre_film_work,
                                 films, people, genres, hot)
+    if stage is not None:
+        affected.write.mode("errorifexists").parquet(stage + "/affected")
+        affected = spark.read.parquet(stage + "/affected")
     sub = affected_catalog(cat, affected)
     movies = D.movie_documents(sub.film_work, sub.person, sub.genre, sub.person_film_work,
                                sub.genre_film_work, hot=hot)
@@ -174,8 +182,10 @@ def run_incremental_sync(spark: SparkSession, source: str, sink: str, state: str
     """
     use_utc(spark)
     state_df = read_state(spark, state)
-    cat, docs, affected, changed_sets, cursors, bounds = plan_incremental(spark, source, state_df)
-    staged = _stage(spark, docs, (work or run_dir(sink)) + "/documents")
+    work = work or run_dir(sink)
+    cat, docs, affected, changed_sets, cursors, bounds = plan_incremental(spark, source, state_df,
+                                                                          stage=work)
+    staged = _stage(spark, docs, work + "/documents")
     written = _write(spark, staged, sink, on_invalid)
     # The newest changed row of a table is its bound whenever the bound passes the
     # cursor (the bound is the table's greatest modified), so no extra scan is needed.

@@ -9,7 +9,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Session settings for running the jobs: adaptive execution (runtime
 #: re-planning, partition coalescing, skew-join splitting), UTC session zone,
@@ -77,3 +79,13 @@ def _counter():
 
 
 _COUNTER = _counter()
+
+
+def literal_frame(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A small table of literal rows, built JVM-side (no Python tasks run for it)."""
+    if not rows:
+        return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name)
+                                      for f in schema.fields])
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
+                          for v, f in zip(r, schema.fields)]) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

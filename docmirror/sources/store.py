@@ -56,7 +56,8 @@ def snapshot_path(collection_dir: str, n: int) -> str:
 
 
 def empty_collection(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.STORED_DOC)
+    from docmirror.session import literal_frame
+    return literal_frame(spark, [], schemas.STORED_DOC)
 
 
 def read_collection(spark: SparkSession, sink: str, index: str) -> DataFrame:

@@ -19,12 +19,23 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table ``<base>/<name>.parquet`` with its declared schema."""
+    """Read one table ``<base>/<name>.parquet`` with its declared schema.
+
+    A table stored as fewer splits than the cluster has cores (one large row
+    group, say) would run all its per-row work -- id normalisation,
+    tokenising, stemming -- in that many tasks; such a scan is spread
+    round-robin over the default parallelism.  Filters and column pruning
+    still reach the scan below the repartition.
+    """
     schema = schemas.SOURCE_SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base, name))
+    df = reader.parquet(table_path(base, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 @dataclass(frozen=True)

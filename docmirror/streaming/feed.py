@@ -31,6 +31,7 @@ from docmirror.operators import bulk as B
 from docmirror.operators import documents as D
 from docmirror.operators import stored as S
 from docmirror.operators import validate as V
+from docmirror.session import literal_frame
 from docmirror.sources import store
 from docmirror.sources.tables import Catalog
 
@@ -116,6 +117,9 @@ def latest_stream(feed: DataFrame) -> DataFrame:
                     F.col("best.received_at").alias("first_received_at"), "records"))
 
 
+_MARKER = T.StructType([T.StructField("batch", T.LongType()), T.StructField("snapshot", T.LongType())])
+
+
 def upsert_keyed(spark: SparkSession, table_dir: str, updates: DataFrame, keys: list[str],
                  batch_id: int) -> None:
     """Replace the rows of ``updates`` by ``keys`` in the snapshot table at ``table_dir``.
@@ -127,18 +131,17 @@ def upsert_keyed(spark: SparkSession, table_dir: str, updates: DataFrame, keys:
     if store.exists(spark, marker):
         return
     current = (spark.read.parquet(store.snapshot_path(table_dir, done[-1])) if done
-               else spark.createDataFrame([], updates.schema))
+               else literal_frame(spark, [], updates.schema))
     merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     n = (done[-1] + 1) if done else 1
     merged.write.mode("errorifexists").parquet(store.snapshot_path(table_dir, n))
-    spark.createDataFrame([(batch_id, n)], "batch long, snapshot long").write.mode(
-        "overwrite").parquet(marker)
+    literal_frame(spark, [(batch_id, n)], _MARKER).write.mode("overwrite").parquet(marker)
 
 
 def read_keyed(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     done = store.snapshots(spark, table_dir)
     if not done:
-        return spark.createDataFrame([], schema)
+        return literal_frame(spark, [], schema)
     return spark.read.schema(schema).parquet(store.snapshot_path(table_dir, done[-1]))
 
 
@@ -218,7 +221,7 @@ def apply_batch(spark: SparkSession, cat: Catalog, changes: DataFrame, sink: str
             continue
         merged = S.upsert(store.read_collection(spark, sink, index), new)
         store.write_snapshot(spark, sink, index, merged.drop("origin"))
-    spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(marker)
+    literal_frame(spark, [(batch_id, 0)], _MARKER).write.mode("overwrite").parquet(marker)
 
 
 def start_sync(spark: SparkSession, feed_path: str, source: str, sink: str, checkpoint: str,
