@@ -224,3 +224,23 @@ def upsert(stored: DataFrame, new: DataFrame) -> DataFrame:
     kept = (old.join(new.select("_index", "_id"), ["_index", "_id"], "left_anti")
             .withColumn("origin", F.lit("kept")))
     return written.unionByName(kept)
+
+
+def store_lag(indexed_docs: DataFrame, entities: dict[str, DataFrame]) -> DataFrame:
+    """Stored documents indexed before their source row's last change.
+
+    ``entities`` maps a collection to its entity table (``id``, ``modified``).
+    One row per stored document whose row changed after ``indexed_at``, with
+    the lag in seconds: the store is behind for these documents.
+    """
+    stored = indexed_docs.select("_index", uuid_key("_id").alias("_id"), "indexed_at")
+    out = None
+    for index, table in entities.items():
+        rows = table.select(F.lit(index).alias("_index"), uuid_key("id").alias("_id"), "modified")
+        part = (stored.join(rows, ["_index", "_id"], "inner")
+                .where(F.col("modified") > F.col("indexed_at"))
+                .select("_index", "_id", "indexed_at", "modified",
+                        ((F.unix_micros("modified") - F.unix_micros("indexed_at")) / F.lit(1e6))
+                        .alias("lag_seconds")))
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -394,3 +394,42 @@ SELECT _index, _id, count(*) AS attempts,
 FROM i GROUP BY _index, _id
 HAVING arg_max({{'s': status}}, (sent_at, batch_id, item_pos)).s = 429
 """
+
+
+def store_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Stored documents whose source row changed after they were indexed."""
+    use_utc(spark)
+    cat = Catalog.load(spark, base)
+    return S.store_lag(read_table(spark, base, "indexed_docs"),
+                       {"movies": cat.film_work, "persons": cat.person, "genres": cat.genre})
+
+
+def _k(expr: str) -> str:
+    from docmirror.functions.ids import uuid_key_sql
+    return uuid_key_sql(expr)
+
+
+#: Stored documents indexed before their row's last change.
+STORE_LAG_SQL = f"""
+WITH s AS (SELECT _index, {_k('_id')} AS _id, indexed_at FROM indexed_docs),
+e AS (SELECT 'movies' AS _index, {_k('id')} AS _id, modified FROM film_work
+      UNION ALL SELECT 'persons', {_k('id')}, modified FROM person
+      UNION ALL SELECT 'genres', {_k('id')}, modified FROM genre)
+SELECT s._index, s._id, s.indexed_at, e.modified,
+       (epoch_us(e.modified) - epoch_us(s.indexed_at)) / 1e6 AS lag_seconds
+FROM s JOIN e ON e._index = s._index AND e._id = s._id
+WHERE e.modified > s.indexed_at
+"""
+
+
+def _bulk_chunks_sql() -> str:
+    from docmirror.plans.documents import VALIDATE_DOCUMENTS_SQL
+    return f"""
+SELECT _index, id AS _id,
+       CAST((row_number() OVER (PARTITION BY _index ORDER BY id) - 1) // 100 AS INTEGER) AS chunk
+FROM ({VALIDATE_DOCUMENTS_SQL}) v WHERE valid
+"""
+
+
+#: Bulk chunk of each valid document, 100 per chunk and collection.
+BULK_CHUNKS_SQL = _bulk_chunks_sql()
