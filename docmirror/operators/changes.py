@@ -276,3 +276,15 @@ def change_lag_quantiles(change_feed: DataFrame, accuracy: int = 10_000) -> Data
                  F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy).alias("q"))
             .select("source_table", "records", F.col("q")[0].alias("p50"),
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
+
+
+def drop_seen(batch: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``(id, modified)`` pairs into those not yet handled and the grown seen set.
+
+    Pairs compare null-safely, so a row without ``modified`` is seen once; a
+    newer ``modified`` of a seen id passes.  Returns ``(new, seen ∪ new)``.
+    """
+    pairs = batch.select("id", "modified").distinct()
+    cond = (pairs["id"].eqNullSafe(seen["id"])) & (pairs["modified"].eqNullSafe(seen["modified"]))
+    new = pairs.join(seen, cond, "left_anti")
+    return new, seen.select("id", "modified").unionByName(new)

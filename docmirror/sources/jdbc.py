@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docmirror import schemas
+from docmirror.operators.coerce import coerce_types
 
 
 def id_range_predicates(key: str = "id", splits: int = 16) -> list[str]:
@@ -44,6 +45,4 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str | None
     schema = schemas.SOURCE_SCHEMAS.get(name or table.split(".")[-1])
     if schema is None:
         return df
-    cols = {c.lower(): c for c in df.columns}
-    return df.select([df[cols[f.name.lower()]].cast(f.dataType).alias(f.name)
-                      for f in schema.fields])
+    return coerce_types(df, schema)
