@@ -433,3 +433,27 @@ FROM ({VALIDATE_DOCUMENTS_SQL}) v WHERE valid
 
 #: Bulk chunk of each valid document, 100 per chunk and collection.
 BULK_CHUNKS_SQL = _bulk_chunks_sql()
+
+
+def _sync_metrics_sql() -> str:
+    from docmirror.plans.changes import AFFECTED_FILMS_SQL, CHANGED_ROWS_SQL
+    from docmirror.plans.documents import VALIDATE_DOCUMENTS_SQL
+    return f"""
+WITH ch AS ({CHANGED_ROWS_SQL}), a AS ({AFFECTED_FILMS_SQL}), v AS ({VALIDATE_DOCUMENTS_SQL})
+SELECT 'changed_film_work' AS metric, count(DISTINCT id) AS value FROM ch WHERE source_table = 'film_work'
+UNION ALL SELECT 'changed_person', count(DISTINCT id) FROM ch WHERE source_table = 'person'
+UNION ALL SELECT 'changed_genre', count(DISTINCT id) FROM ch WHERE source_table = 'genre'
+UNION ALL SELECT 'films_via_person', count(*) FROM a WHERE via_person
+UNION ALL SELECT 'films_via_genre', count(*) FROM a WHERE via_genre
+UNION ALL SELECT 'affected_films', count(*) FROM a
+UNION ALL SELECT 'movies_written', count(*) FROM a JOIN v ON v._index = 'movies' AND v.id = a.id AND v.valid
+UNION ALL SELECT 'movies_rejected', count(*) FROM a JOIN v ON v._index = 'movies' AND v.id = a.id AND NOT v.valid
+UNION ALL SELECT 'genres_written', count(*) FROM ch JOIN v ON v._index = 'genres' AND v.id = ch.id AND v.valid
+  WHERE ch.source_table = 'genre'
+UNION ALL SELECT 'persons_written', count(*) FROM ch JOIN v ON v._index = 'persons' AND v.id = ch.id AND v.valid
+  WHERE ch.source_table = 'person'
+"""
+
+
+#: Counts describing one incremental pass.
+SYNC_METRICS_SQL = _sync_metrics_sql()
