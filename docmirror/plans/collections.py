@@ -8,8 +8,8 @@ built-in collections do: fixed bounds, changed keys, fan-out through links,
 one staged build with validation, rejects, an upsert by id, and the cursors
 saved last.
 
-``PERSON_FILMS`` is an example: one document per credited person listing the
-films they are credited on with their roles.
+``PERSON_ROLES`` is an example: one document per credited person with the
+number of films they hold each role on.
 """
 
 from __future__ import annotations
@@ -52,34 +52,39 @@ class CollectionSpec:
     related: list[Related] = field(default_factory=list)
 
 
-def _person_films(cat: Catalog, keys: DataFrame | None) -> DataFrame:
+def _person_roles(cat: Catalog, keys: DataFrame | None) -> DataFrame:
+    """Per credited person: the distinct existing films they hold each role on.
+
+    Roles per person are few, so each document stays small however many films
+    a person is credited on; the counts are partial aggregations.
+    """
     links = cat.person_film_work.select(uuid_key("person_id").alias("id"),
-                                        uuid_key("film_work_id").alias("film"), "role")
+                                        uuid_key("film_work_id").alias("film"),
+                                        F.coalesce(F.col("role"), F.lit("")).alias("role"))
     if keys is not None:
         links = links.join(keys, "id", "left_semi")
-    films = cat.film_work.select(uuid_key("id").alias("film"), "title")
-    per_film = (links.join(films, "film", "inner")
-                .groupBy("id", "film", "title")
-                .agg(F.sort_array(F.collect_set("role")).alias("roles")))
-    credits = per_film.groupBy("id").agg(F.sort_array(F.collect_list(
-        F.struct(F.col("film").alias("id"), F.col("title").alias("title"), "roles"))).alias("films"))
+    films = cat.film_work.select(uuid_key("id").alias("film"))
+    per_role = (links.join(films, "film", "left_semi").distinct()
+                .groupBy("id", "role").agg(F.count(F.lit(1)).cast("int").alias("films")))
+    roles = per_role.groupBy("id").agg(F.sort_array(F.collect_list(
+        F.struct(F.col("role"), F.col("films")))).alias("roles"))
     people = cat.person.select(uuid_key("id").alias("id"), F.col("full_name").alias("name"))
     if keys is not None:
         people = people.join(keys, "id", "left_semi")
-    return people.join(credits, "id", "inner").select("id", "name", "films")
+    return people.join(roles, "id", "inner").select("id", "name", "roles")
 
 
-PERSON_FILMS = CollectionSpec(
-    name="person_films",
+PERSON_ROLES = CollectionSpec(
+    name="person_roles",
     schema=T.StructType([
         T.StructField("id", T.StringType(), True, {"index": "keyword"}),
         T.StructField("name", T.StringType(), True, {"index": "text+raw"}),
-        T.StructField("films", T.ArrayType(T.StructType([
-            T.StructField("id", T.StringType()), T.StructField("title", T.StringType()),
-            T.StructField("roles", T.ArrayType(T.StringType()))])), True, {"index": "nested"}),
+        T.StructField("roles", T.ArrayType(T.StructType([
+            T.StructField("role", T.StringType()), T.StructField("films", T.IntegerType())])),
+            True, {"index": "nested"}),
     ]),
     key_table="person",
-    build=_person_films,
+    build=_person_roles,
     related=[Related("film_work", "person_film_work", "film_work_id", "person_id")],
 )
 
@@ -134,9 +139,9 @@ def sync_collection(spark: SparkSession, spec: CollectionSpec, source: str, sink
 
 
 def custom_collection(spark: SparkSession, base: str) -> DataFrame:
-    """Full sync of the example ``person_films`` collection; returns the documents written."""
+    """Full sync of the example ``person_roles`` collection; returns the documents written."""
     root = scratch_dir(spark, "custom-collection")
-    sync_collection(spark, PERSON_FILMS, base, root + "/sink", root + "/state",
+    sync_collection(spark, PERSON_ROLES, base, root + "/sink", root + "/state",
                     incremental=False, work=root)
-    return store.read_collection(spark, root + "/sink", PERSON_FILMS.name).select(
+    return store.read_collection(spark, root + "/sink", PERSON_ROLES.name).select(
         "_index", "_id", "_source")

@@ -78,3 +78,28 @@ def test_incremental_pass_writes_affected(spark, base):
     got = sorted((r["_index"], r["_id"]) for r in rows)
     assert got == [("genres", G(2)), ("movies", F(1)), ("movies", F(2)), ("movies", F(6)),
                    ("persons", P(3))]
+
+
+def test_custom_collection_person_roles(spark, base):
+    import json
+    from docmirror.plans import collections
+    rows = {r["_id"]: json.loads(r["_source"]) for r in
+            collections.custom_collection(spark, base).collect()}
+    assert sorted(rows) == [P(1), P(2), P(3), P(4)]
+    assert rows[P(3)]["roles"] == [{"role": "actor", "films": 1}, {"role": "director", "films": 1},
+                                   {"role": "writer", "films": 1}]
+    assert rows[P(4)]["roles"] == [{"role": "producer", "films": 1}]
+
+
+def test_custom_collection_incremental(spark, base, tmp_path):
+    import json
+    from docmirror.plans import collections
+    import os
+    sink = str(tmp_path / "sink")
+    collections.sync_collection(spark, collections.PERSON_ROLES, base, sink,
+                                os.path.join(base, "sync_state.parquet"),
+                                state_out=str(tmp_path / "state"), work=str(tmp_path / "w"))
+    from docmirror.sources import store
+    ids = sorted(r["_id"] for r in store.read_collection(spark, sink, "person_roles").collect())
+    # P3 changed after the cursor; F1 and F6 did not, and P5 has no links.
+    assert ids == [P(3)]
