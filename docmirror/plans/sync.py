@@ -83,10 +83,16 @@ def _write(spark: SparkSession, staged: DataFrame, sink: str, on_invalid: str) -
     return valid
 
 
-def run_dir(sink: str) -> str:
-    """A new staging folder for one pass, beside the collections (shared storage)."""
+def run_dir(spark: SparkSession, sink: str) -> str:
+    """A new staging folder for one pass on shared storage.
+
+    It lies under the cluster's ``spark.checkpoint.dir`` when that is set, and
+    beside the collections otherwise.
+    """
     import uuid
-    return f"{sink.rstrip('/')}/_work/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    root = spark.conf.get("spark.checkpoint.dir", None) or f"{sink.rstrip('/')}/_work"
+    stamp = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return f"{root.rstrip('/')}/docmirror-pass-{stamp}"
 
 
 def save_cursors(spark: SparkSession, state: str, cursors: dict) -> None:
@@ -114,7 +120,7 @@ def run_full_sync(spark: SparkSession, source: str, sink: str, state: str,
     cat = Catalog.load(spark, source)
     bounds = C.table_bounds(entity_tables(cat))
     docs = D.catalog_documents(cat, hot=hot_people(spark, source, cat))
-    staged = _stage(spark, docs, (work or run_dir(sink)) + "/documents")
+    staged = _stage(spark, docs, (work or run_dir(spark, sink)) + "/documents")
     written = _write(spark, staged, sink, on_invalid)
     save_cursors(spark, state, bounds)
     return PassResult(written, staged.where(F.size("faults") > 0), bounds, staged_path(staged))
@@ -182,7 +188,7 @@ def run_incremental_sync(spark: SparkSession, source: str, sink: str, state: str
     """
     use_utc(spark)
     state_df = read_state(spark, state)
-    work = work or run_dir(sink)
+    work = work or run_dir(spark, sink)
     cat, docs, affected, changed_sets, cursors, bounds = plan_incremental(spark, source, state_df,
                                                                           stage=work)
     staged = _stage(spark, docs, work + "/documents")
