@@ -2,7 +2,7 @@
 
 Each run uses fresh output and checkpoint folders under the session's work
 folder and the ``availableNow`` trigger, which processes everything present
-in the feed and stops.
+in the feed and stops.  A fresh checkpoint gets one state partition per core.
 """
 
 from __future__ import annotations
@@ -22,9 +22,10 @@ def stream_dedupe_changes(spark: SparkSession, base: str) -> DataFrame:
     """The change feed as a stream with each record number kept once."""
     use_utc(spark)
     root = scratch_dir(spark, "stream-dedupe")
-    q = S.start_dedupe(spark, table_path(base, "change_feed"), root + "/out", root + "/checkpoint")
+    q = S.start_dedupe(spark, table_path(base, "change_feed"), root + "/out", root + "/checkpoint",
+                       state_partitions=spark.sparkContext.defaultParallelism)
     q.awaitTermination()
-    return spark.read.schema(S.DEDUPE_OUT).parquet(root + "/out")
+    return S.read_dedupe(spark, root + "/out")
 
 
 def stream_latest_changes(spark: SparkSession, base: str) -> DataFrame:
@@ -32,7 +33,7 @@ def stream_latest_changes(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     root = scratch_dir(spark, "stream-latest")
     q = S.start_latest(spark, table_path(base, "change_feed"), root + "/table",
-                       root + "/checkpoint")
+                       root + "/checkpoint", state_partitions=spark.sparkContext.defaultParallelism)
     q.awaitTermination()
     return S.read_keyed(spark, root + "/table", S.LATEST_TABLE)
 

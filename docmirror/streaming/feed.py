@@ -5,8 +5,8 @@ its progress (and any operator state) in a checkpoint folder, so a stopped
 query restarts where it left off:
 
 * :func:`start_dedupe` keeps the seen record numbers in checkpointed state
-  (``applyInPandasWithState``) and appends each record once to a file sink,
-  whose commit log makes the output exactly once;
+  (a streaming aggregate) and appends each record number once, in the
+  micro-batch that first sees it;
 * :func:`start_latest` keeps, per entity row, a streaming aggregate in the
   state store and upserts the updated rows of each micro-batch into a keyed
   snapshot table;
@@ -17,13 +17,9 @@ query restarts where it left off:
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from docmirror import schemas
 from docmirror.functions.ids import uuid_key
@@ -58,36 +54,75 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "5 minutes")
 
 
-# --- de-duplication by record number -------------------------------------------------
+def _start(spark: SparkSession, writer, state_partitions: int | None):
+    """Start a query; a new checkpoint fixes ``state_partitions`` state partitions.
 
-DEDUPE_OUT = "seq long, source_table string, row_id string, modified timestamp, received_at timestamp"
-DEDUPE_STATE = "emitted boolean"
+    The query takes a copy of the session settings when it starts, so the
+    setting is restored right after.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, old)
 
 
-def _first_delivery(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    batch = batch.sort_values(["received_at", "source_table", "row_id", "modified"],
-                              na_position="first", kind="mergesort")
-    state.update((True,))
-    yield batch.head(1)[["seq", "source_table", "row_id", "modified", "received_at"]]
+# --- de-duplication by record number -------------------------------------------------
+
+DEDUPE_OUT = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("source_table", T.StringType()),
+    T.StructField("row_id", T.StringType()), T.StructField("modified", T.TimestampType()),
+    T.StructField("received_at", T.TimestampType())])
 
 
 def dedupe_stream(feed: DataFrame) -> DataFrame:
-    """Each record number once: its earliest delivery, later ones dropped."""
-    return feed.groupBy("seq").applyInPandasWithState(
-        _first_delivery, DEDUPE_OUT, DEDUPE_STATE, "append", GroupStateTimeout.NoTimeout)
+    """Per record number: its earliest delivery and the micro-batches that saw it.
+
+    A streaming aggregate keeps one state row per record number.  ``min`` over
+    (received_at, source_table, row_id, modified) picks the earliest delivery
+    (nulls first); ``current_timestamp()`` is the micro-batch's timestamp,
+    recorded with the offsets, so ``first_batch == last_batch`` holds exactly
+    in the batch where a record number is first seen.
+    """
+    order = F.struct("received_at", "source_table", "row_id", "modified")
+    return (feed.withColumn("batch_ts", F.current_timestamp())
+            .groupBy("seq")
+            .agg(F.min(order).alias("first"), F.min("batch_ts").alias("first_batch"),
+                 F.max("batch_ts").alias("last_batch")))
 
 
 def start_dedupe(spark: SparkSession, feed_path: str, out: str, checkpoint: str,
                  available_now: bool = True, interval: str | None = None,
-                 max_files_per_trigger: int | None = None):
-    """Start the de-duplicating stream into the Parquet folder ``out``."""
+                 max_files_per_trigger: int | None = None, state_partitions: int | None = None):
+    """Start the de-duplicating stream into the Parquet folder ``out``.
+
+    Each micro-batch appends the record numbers it saw first, as the folder
+    ``out/batch=<id>``; a replayed batch overwrites its own folder, so the
+    output holds every record number exactly once.
+    """
     stream = dedupe_stream(read_feed(spark, feed_path, max_files_per_trigger))
-    writer = (stream.writeStream.format("parquet").option("path", out)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _trigger(writer, available_now, interval).start()
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new = (batch.where(F.col("first_batch") == F.col("last_batch"))
+               .select("seq", "first.source_table", "first.row_id", "first.modified",
+                       "first.received_at"))
+        new.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={batch_id}")
+
+    writer = (stream.writeStream.outputMode("update").foreachBatch(sink)
+              .option("checkpointLocation", checkpoint))
+    return _start(spark, _trigger(writer, available_now, interval), state_partitions)
+
+
+def read_dedupe(spark: SparkSession, out: str) -> DataFrame:
+    """All records the de-duplicating stream has emitted."""
+    if not store.exists(spark, out):
+        return literal_frame(spark, [], DEDUPE_OUT)
+    return spark.read.parquet(out).select("seq", "source_table", "row_id", "modified",
+                                          "received_at")
 
 
 # --- latest change per entity row ------------------------------------------------------
@@ -147,7 +182,7 @@ def read_keyed(spark: SparkSession, table_dir: str, schema: T.StructType) -> Dat
 
 def start_latest(spark: SparkSession, feed_path: str, table_dir: str, checkpoint: str,
                  available_now: bool = True, interval: str | None = None,
-                 max_files_per_trigger: int | None = None):
+                 max_files_per_trigger: int | None = None, state_partitions: int | None = None):
     """Start the stream keeping the latest change per entity row in ``table_dir``."""
     stream = latest_stream(read_feed(spark, feed_path, max_files_per_trigger))
 
@@ -156,7 +191,7 @@ def start_latest(spark: SparkSession, feed_path: str, table_dir: str, checkpoint
 
     writer = (stream.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    return _start(spark, _trigger(writer, available_now, interval), state_partitions)
 
 
 # --- the live sync -----------------------------------------------------------------

@@ -43,7 +43,7 @@ def test_dedupe_restart(spark, tmp_path):
     q.awaitTermination()
     # Restart with nothing new: nothing is emitted twice.
     S.start_dedupe(spark, feed, out, ck, max_files_per_trigger=1).awaitTermination()
-    got = sorted((r["seq"], r["received_at"]) for r in spark.read.parquet(out).collect())
+    got = sorted((r["seq"], r["received_at"]) for r in S.read_dedupe(spark, out).collect())
     assert [s for s, _ in got] == [1, 2, 3, 4, 5]
     assert got[0][1] == dt.datetime(2021, 3, 1)
 
