@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from docmirror import schemas
 from docmirror.functions.ids import uuid_key
-from docmirror.functions.json import document_json
 
 _NUMERIC = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 INT_MIN, INT_MAX = -2_147_483_648, 2_147_483_647

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docmirror import schemas
-from docmirror.functions.ids import canonical_uuid, is_uuid_text
+from docmirror.functions.ids import is_uuid_text
 
 
 class InvalidDocumentError(ValueError):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docmirror.functions.ids import canonical_uuid_sql, uuid_key_sql as _k
+from docmirror.functions.ids import uuid_key_sql as _k
 from docmirror.operators import audits as A
 from docmirror.plans.common import load
 

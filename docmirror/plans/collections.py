@@ -21,11 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docmirror.functions.ids import uuid_key
+from docmirror.functions.ids import is_uuid_text, uuid_key
 from docmirror.operators import bulk as B
 from docmirror.operators import changes as C
 from docmirror.operators import stored as S
-from docmirror.operators import validate as V
 from docmirror.plans.sync import read_state, save_cursors
 from docmirror.session import scratch_dir, use_utc
 from docmirror.sources import store
@@ -92,7 +91,7 @@ PERSON_ROLES = CollectionSpec(
 def _faults(docs: DataFrame, schema: T.StructType) -> DataFrame:
     """Faults by the generic rules: no null field, and the id is UUID text."""
     checks = [F.when((F.col(f.name).isNull()) if f.name != "id"
-                     else V.canonical_uuid(F.col("id")).isNull(), F.lit(f.name))
+                     else ~F.coalesce(is_uuid_text(F.col("id")), F.lit(False)), F.lit(f.name))
               for f in schema.fields]
     return docs.withColumn("faults", F.sort_array(F.filter(F.array(*checks),
                                                            lambda x: x.isNotNull())))

@@ -4,7 +4,6 @@ uninterrupted one does, and neither repeats nor loses a record."""
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from docmirror import schemas
 from docmirror.sources import store
