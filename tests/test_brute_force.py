@@ -209,3 +209,48 @@ def test_inverted_index_from_terms(spark, sf001):
     got = {(r["field"], r["term"]): (r["films"], r["doc_count"], r["occurrences"])
            for r in text.inverted_index(spark, sf001).collect()}
     assert got == {k: (sorted(v[0]), len(v[0]), v[1]) for k, v in want.items()}
+
+
+def _analyze(value):
+    out = []
+    for tok in _TOKEN.findall(value or ""):
+        low = tok.lower()
+        if low in ENGLISH_STOP_WORDS:
+            continue
+        t = analyze_token(low)
+        if t is not None:
+            out.append(t)
+    return out
+
+
+def _valid_docs(spark, base):
+    docs = documents.all_documents(spark, base)
+    valid = {(r["_index"], r["id"]) for r in documents.validate_documents(spark, base).collect()
+             if r["valid"]}
+    return {i: [r for r in d.collect() if (i, r["id"]) in valid] for i, d in docs.items()}
+
+
+def test_text_terms_brute_force(spark, sf001):
+    want = {}
+    for index, rows in _valid_docs(spark, sf001).items():
+        for r in rows:
+            for field in text.TEXT_FIELDS[index]:
+                values = r[field] if isinstance(r[field], list) else [r[field]]
+                for v in values:
+                    for t in _analyze(v):
+                        key = (index, field, r["id"], t)
+                        want[key] = want.get(key, 0) + 1
+    got = {(r["_index"], r["field"], r["id"], r["term"]): r["freq"]
+           for r in text.text_terms(spark, sf001).collect()}
+    assert got == want
+
+
+def test_nested_terms_brute_force(spark, sf001):
+    want = set()
+    for r in _valid_docs(spark, sf001)["movies"]:
+        for path in ("genre", "actors", "writers", "directors"):
+            for i, e in enumerate(r[path]):
+                want.add((r["id"], path, i, e["id"], e["name"], tuple(_analyze(e["name"]))))
+    got = {(r["id"], r["path"], r["ordinal"], r["child_id"], r["name"], tuple(r["terms"]))
+           for r in text.nested_terms(spark, sf001).collect()}
+    assert got == want
