@@ -176,9 +176,17 @@ def index_diff(fresh: DataFrame, stored: DataFrame) -> DataFrame:
         j = a.join(b, ["_index", "_id"], "full_outer")
         in_a = F.col("a_keys").isNotNull()
         in_b = F.col("b_keys").isNotNull()
-        keys = F.array_union(F.coalesce("a_keys", F.array()), F.coalesce("b_keys", F.array()))
         declared = [f.name for f in schema.fields]
-        fields = F.sort_array(F.filter(keys, _differs_fn(declared)))
+        checks = []
+        for name in declared:
+            has_a = F.coalesce(F.array_contains("a_keys", name), F.lit(False))
+            has_b = F.coalesce(F.array_contains("b_keys", name), F.lit(False))
+            differs = (has_a != has_b) | ~F.col("a_" + name).eqNullSafe(F.col("b_" + name))
+            checks.append(F.when(differs, F.lit(name)))
+        # Fresh documents hold declared fields only, so any other key is one-sided.
+        extra = F.array_except(F.coalesce("b_keys", F.array().cast("array<string>")),
+                               F.array(*[F.lit(n) for n in declared]))
+        fields = F.sort_array(F.concat(F.filter(F.array(*checks), lambda x: x.isNotNull()), extra))
         status = (F.when(in_a & ~in_b, "missing").when(~in_a & in_b, "orphan")
                   .when(F.size(fields) > 0, "stale"))
         part = (j.select("_index", "_id", status.alias("status"),
@@ -193,19 +201,6 @@ def _prefixer(prefix: str):
     return lambda k: F.concat(F.lit(prefix), k)
 
 
-def _differs_fn(declared: list[str]):
-    """Predicate on a field name: present on one side only, or different values."""
-    def differs(k):
-        in_a = F.coalesce(F.array_contains(F.col("a_keys"), k), F.lit(False))
-        in_b = F.coalesce(F.array_contains(F.col("b_keys"), k), F.lit(False))
-        value_diff = F.lit(False)
-        for name in declared:
-            value_diff = F.when(k == name, ~F.col("a_" + name).eqNullSafe(F.col("b_" + name))) \
-                .otherwise(value_diff)
-        return (in_a != in_b) | value_diff
-    return differs
-
-
 def upsert(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Merge ``new`` bulk rows into ``stored`` documents by ``(_index, _id)``.
 
