@@ -152,12 +152,14 @@ def _canonical_value(v: Column, field: T.StructField) -> Column:
 
 
 def _comparable(df: DataFrame, schema: T.StructType, prefix: str) -> DataFrame:
-    v = F.try_parse_json("_source")
+    # Parse once into its own column; the field projections then share it.
+    parsed = df.select("_index", "_id", "_source", F.try_parse_json("_source").alias("v"))
+    v = F.col("v")
     cols = [F.col("_index"), F.col("_id"),
             F.coalesce(F.json_object_keys("_source"), F.array()).alias(prefix + "keys")]
     for f in schema.fields:
         cols.append(_canonical_value(v, f).alias(prefix + f.name))
-    return df.select(*cols)
+    return parsed.select(*cols)
 
 
 def index_diff(fresh: DataFrame, stored: DataFrame) -> DataFrame:
