@@ -40,6 +40,26 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def cluster_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+                 max_split_bytes: int = 256 * 1024 * 1024) -> dict:
+    """Settings sized for an input of ``input_bytes`` on a cluster.
+
+    The initial shuffle width gives each reducer about ``partition_bytes``
+    of input (adaptive execution then coalesces small partitions and splits
+    skewed ones toward the same advisory size); scans split files at
+    ``max_split_bytes``.
+    """
+    shuffle = max(200, -(-input_bytes // partition_bytes))
+    conf = dict(DEFAULT_CONF)
+    conf.update({
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(max_split_bytes),
+    })
+    return conf
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC; every instant in the jobs is UTC."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
