@@ -41,15 +41,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def cluster_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
-                 max_split_bytes: int = 256 * 1024 * 1024) -> dict:
+                 max_split_bytes: int = 256 * 1024 * 1024, max_partitions: int = 50_000) -> dict:
     """Settings sized for an input of ``input_bytes`` on a cluster.
 
     The initial shuffle width gives each reducer about ``partition_bytes``
     of input (adaptive execution then coalesces small partitions and splits
-    skewed ones toward the same advisory size); scans split files at
-    ``max_split_bytes``.
+    skewed ones toward the same advisory size), capped at ``max_partitions`` to
+    keep shuffle bookkeeping (map tasks x reducers) in check; scans split files
+    at ``max_split_bytes``.
     """
-    shuffle = max(200, -(-input_bytes // partition_bytes))
+    shuffle = min(max_partitions, max(200, -(-input_bytes // partition_bytes)))
     conf = dict(DEFAULT_CONF)
     conf.update({
         "spark.sql.shuffle.partitions": str(shuffle),
