@@ -2,10 +2,11 @@
 
 Movie documents are the heart of the sync.  Instead of joining films to both
 link tables at once (which multiplies each film's people by its genres before
-de-duplicating), each link table is first reduced to distinct rows and
-aggregated per film on its own; the two per-film results are then left-joined
-to the films.  Every aggregation is keyed by film, so its partial (map-side)
-step runs before the shuffle and a film's arrays are bounded by its links.
+de-duplicating), the rows of both link tables, each joined to its target, are
+stacked and aggregated per film in one pass; the per-film result is then
+left-joined to the films.  The aggregation is keyed by film, so its partial
+(map-side) step runs before the shuffle and a film's arrays are bounded by
+its links.
 """
 
 from __future__ import annotations
@@ -53,18 +54,6 @@ def film_keys(film_work: DataFrame) -> DataFrame:
     return film_work.select(uuid_key("id").alias("film"), "modified")
 
 
-def film_genres(genre_film_work: DataFrame, genre: DataFrame) -> DataFrame:
-    """Per film, the sorted distinct ``{id, name}`` of existing linked genres."""
-    links = (genre_film_work
-             .select(uuid_key("film_work_id").alias("film"), uuid_key("genre_id").alias("gid"))
-             .where(F.col("gid").isNotNull())
-             .dropDuplicates(["film", "gid"]))
-    genres = genre.select(uuid_key("id").alias("gid"), F.col("name").alias("gname"))
-    return (links.join(genres, "gid", "inner")
-            .groupBy("film")
-            .agg(sorted_set(ref("gid", "gname")).alias("genre")))
-
-
 def credited_people(person_film_work: DataFrame, person: DataFrame, roles=None,
                     hot: list | None = None) -> DataFrame:
     """(film, role, person) credits with the person's id and name.
@@ -84,14 +73,35 @@ def credited_people(person_film_work: DataFrame, person: DataFrame, roles=None,
     return split_join(links, people, "person", "left", hot)
 
 
-def film_credits(credits: DataFrame) -> DataFrame:
-    """Per film, the six sorted person arrays (names and objects per role)."""
-    aggs = []
+def film_links(genre_film_work: DataFrame, genre: DataFrame, person_film_work: DataFrame,
+               person: DataFrame, hot: list | None = None) -> DataFrame:
+    """Every link of every film with its target, as ``(film, kind, rid, rname)``.
+
+    ``kind`` is ``genre`` for genre links and the role for person links.
+    Links to missing genres are dropped; links to missing people keep a null
+    ``rid`` and ``rname``.  Repeats are left in: the per-film sets drop them.
+    """
+    genres = genre.select(uuid_key("id").alias("gid"), F.col("name").alias("gname"))
+    g = (genre_film_work
+         .select(uuid_key("film_work_id").alias("film"), uuid_key("genre_id").alias("gid"))
+         .where(F.col("gid").isNotNull())
+         .join(genres, "gid", "inner")
+         .select("film", F.lit("genre").alias("kind"), F.col("gid").alias("rid"),
+                 F.col("gname").alias("rname")))
+    p = (credited_people(person_film_work, person, hot=hot)
+         .select("film", F.col("role").alias("kind"), F.col("pid").alias("rid"),
+                 F.col("full_name").alias("rname")))
+    return g.unionByName(p)
+
+
+def film_arrays(links: DataFrame) -> DataFrame:
+    """Per film, the genre array and the six person arrays, in one aggregation."""
+    kind = F.col("kind")
+    aggs = [sorted_set(F.when(kind == "genre", ref("rid", "rname"))).alias("genre")]
     for role, (names_field, refs_field) in ROLE_FIELDS.items():
-        is_role = F.col("role") == role
-        aggs.append(sorted_set(F.when(is_role, F.col("full_name"))).alias(names_field))
-        aggs.append(sorted_set(F.when(is_role, ref("pid", "full_name"))).alias(refs_field))
-    return credits.groupBy("film").agg(*aggs)
+        aggs.append(sorted_set(F.when(kind == role, F.col("rname"))).alias(names_field))
+        aggs.append(sorted_set(F.when(kind == role, ref("rid", "rname"))).alias(refs_field))
+    return links.groupBy("film").agg(*aggs)
 
 
 def person_hot_keys(person_film_work: DataFrame) -> list:
@@ -108,9 +118,8 @@ def movie_documents(film_work: DataFrame, person: DataFrame, genre: DataFrame,
     """
     films = film_work.select(uuid_key("id").alias("film"), "rating", "length", "title",
                              "description")
-    genres = film_genres(genre_film_work, genre)
-    credits = film_credits(credited_people(person_film_work, person, hot=hot))
-    doc = films.join(genres, "film", "left").join(credits, "film", "left")
+    arrays = film_arrays(film_links(genre_film_work, genre, person_film_work, person, hot))
+    doc = films.join(arrays, "film", "left")
     cols = {
         "id": F.col("film"),
         "imdb_rating": F.coalesce(F.col("rating"), F.lit(0.0)),
