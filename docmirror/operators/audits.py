@@ -158,8 +158,12 @@ def unknown_roles(person_film_work: DataFrame) -> DataFrame:
 def unlinked_entities(person: DataFrame, genre: DataFrame, person_film_work: DataFrame,
                       genre_film_work: DataFrame) -> DataFrame:
     """People and genres no link row names."""
-    pl = person_film_work.select(uuid_key("person_id").alias("id")).where(F.col("id").isNotNull())
-    gl = genre_film_work.select(uuid_key("genre_id").alias("id")).where(F.col("id").isNotNull())
+    # Distinct first: a partial aggregation shrinks a heavily linked id to one row
+    # per task before the anti-join, so no reducer scans all of its links.
+    pl = (person_film_work.select(uuid_key("person_id").alias("id"))
+          .where(F.col("id").isNotNull()).distinct())
+    gl = (genre_film_work.select(uuid_key("genre_id").alias("id"))
+          .where(F.col("id").isNotNull()).distinct())
     p = (person.select(uuid_key("id").alias("id"), F.col("full_name").alias("name"))
          .join(pl, "id", "left_anti").select(F.lit("person").alias("entity"), "id", "name"))
     g = (genre.select(uuid_key("id").alias("id"), "name")

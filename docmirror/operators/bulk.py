@@ -43,8 +43,12 @@ def delete_payload(rows: DataFrame) -> DataFrame:
 
 
 def write_payload(payload: DataFrame, path: str) -> None:
-    """Write payload rows as newline-delimited text, one folder per ``_index``."""
-    (payload.repartition("_index").select("_index", "payload")
+    """Write payload rows as newline-delimited text, one folder per ``_index``.
+
+    Each task writes its own files into the folders of the collections it
+    holds; a collection is never gathered into one task.
+    """
+    (payload.select("_index", "payload")
      .write.mode("overwrite").partitionBy("_index").text(path))
 
 

@@ -166,3 +166,16 @@ def test_index_diff(spark):
            for r in S.index_diff(fresh, stored).collect()}
     assert got == {("persons", "1"): ("stale", ["name"]), ("persons", "2"): ("missing", []),
                    ("persons", "3"): ("orphan", []), ("movies", "1"): ("stale", ["poster"])}
+
+
+def test_payload_folders_keep_pairs(spark, tmp_path):
+    import os
+    rows = [("movies", "a", '{"n": 1}'), ("genres", "b", '{"n": "x\\ny"}'), ("movies", "c", "{}")]
+    B.write_payload(B.bulk_payload(spark.createDataFrame(rows, ROWS_SCHEMA)), str(tmp_path / "out"))
+    folders = sorted(d for d in os.listdir(tmp_path / "out") if d.startswith("_index="))
+    assert folders == ["_index=genres", "_index=movies"]
+    lines = spark.read.text(str(tmp_path / "out" / "_index=movies")).collect()
+    text = [r["value"] for r in lines]
+    assert len(text) == 4
+    pairs = list(zip(text[0::2], text[1::2]))
+    assert sorted(json.loads(a)["index"]["_id"] for a, _ in pairs) == ["a", "c"]
