@@ -32,8 +32,12 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(table_path(base, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
+        return df
+    if splits < cores:
         df = df.repartition(cores)
     return df
 
