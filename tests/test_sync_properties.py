@@ -75,18 +75,22 @@ def test_rerun_after_stop_before_save(spark, tmp_path):
 
 
 def test_incremental_passes_equal_full_load(spark, tmp_path):
-    """Without deletes or link edits, a pass after each change equals one full load."""
-    rows = list(fixture.FILM_WORK)
-    first = {**fixture.TABLES, "film_work": rows[:3]}
-    base = fixture.write(spark, str(tmp_path / "src"), first)
+    """Without deletes or link edits, a full load plus incremental passes equals one full load."""
+    import datetime as dt
+    base = fixture.write(spark, str(tmp_path / "src"))
     sink, state = str(tmp_path / "sink"), str(tmp_path / "state")
     sync.run_full_sync(spark, base, sink, state, work=str(tmp_path / "w1"))
-    fixture.write(spark, base, {"film_work": rows})
-    sync.run_incremental_sync(spark, base, sink, state, work=str(tmp_path / "w2"))
-    inc = collection_rows(spark, sink)
+    # A new film with a link to an existing person, and a renamed genre.
+    f7 = (fixture.F(7), "New Film", "fresh", 6.0, 95, dt.datetime(2021, 3, 1))
+    genres = [(g[0], "Drama!" if g[0] == fixture.G(1) else g[1], g[2],
+               dt.datetime(2021, 3, 2) if g[0] == fixture.G(1) else g[3]) for g in fixture.GENRE]
+    fixture.write(spark, base, {"film_work": fixture.FILM_WORK + [f7],
+                                "person_film_work": fixture.PERSON_FILM_WORK
+                                + [(fixture.F(7), fixture.P(4), "writer")],
+                                "genre": genres})
+    result = sync.run_incremental_sync(spark, base, sink, state, work=str(tmp_path / "w2"))
+    written = sorted((r["_index"], r["_id"]) for r in result.written.collect())
+    assert written == [("genres", fixture.G(1)), ("movies", fixture.F(1)), ("movies", fixture.F(7))]
     full_sink = str(tmp_path / "full")
     sync.run_full_sync(spark, base, full_sink, str(tmp_path / "fs"), work=str(tmp_path / "w3"))
-    # F6 has no modified, so no pass reads it directly; it reaches the store
-    # through its link to a changed person only.
-    full = [r for r in collection_rows(spark, full_sink) if r[1] != fixture.F(6)]
-    assert [r for r in inc if r[1] != fixture.F(6)] == full
+    assert collection_rows(spark, sink) == collection_rows(spark, full_sink)
