@@ -95,3 +95,24 @@ def test_sync_stream_ignores_missing_rows(spark, tmp_path):
     sink = str(tmp_path / "sink")
     S.start_sync(spark, feed, base, sink, str(tmp_path / "ck")).awaitTermination()
     assert _collections(spark, sink) == []
+
+
+def test_latest_restart_equals_uninterrupted(spark, tmp_path):
+    rows = _feed_rows()
+    feed = _write_feed_files(spark, str(tmp_path / "feed"), rows)
+    one = str(tmp_path / "one")
+    S.start_latest(spark, feed, one, str(tmp_path / "ck1"),
+                   max_files_per_trigger=1).awaitTermination()
+    part_dir = str(tmp_path / "feed2")
+    feed2 = _write_feed_files(spark, part_dir, rows[:2])
+    two, ck2 = str(tmp_path / "two"), str(tmp_path / "ck2")
+    S.start_latest(spark, feed2, two, ck2, max_files_per_trigger=1).awaitTermination()
+    for i in range(2, len(rows), 2):
+        spark.createDataFrame(rows[i:i + 2], schemas.CHANGE_FEED).coalesce(1) \
+            .write.parquet(os.path.join(part_dir, f"part-{i:04d}"))
+    S.start_latest(spark, feed2, two, ck2, max_files_per_trigger=1).awaitTermination()
+
+    def table(path):
+        return sorted(tuple(r) for r in S.read_keyed(spark, path, S.LATEST_TABLE).collect())
+
+    assert table(one) == table(two)
