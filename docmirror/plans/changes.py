@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from docmirror.functions.ids import canonical_uuid as canonical_expr
 from docmirror.operators import changes as C
 from docmirror.plans.common import cursors, entity_tables, hot_people, load
-from docmirror.session import use_utc
+from docmirror.session import prepare_session
 from docmirror.sources.tables import read_table
 
 
 def watermark_state(spark: SparkSession, base: str) -> DataFrame:
     """Current saved cursor per key from the append-only state log."""
-    use_utc(spark)
+    prepare_session(spark)
     return C.watermark_state(read_table(spark, base, "sync_state"))
 
 
 def watermark_text(spark: SparkSession, base: str) -> DataFrame:
     """Saved cursor text parsed to an instant and written back."""
-    use_utc(spark)
+    prepare_session(spark)
     return C.watermark_text(read_table(spark, base, "sync_state"))
 
 
@@ -82,33 +82,33 @@ def paged_change_scan(spark: SparkSession, base: str) -> DataFrame:
 
 def dedupe_change_feed(spark: SparkSession, base: str) -> DataFrame:
     """The change feed without repeated records of one row and modified time."""
-    use_utc(spark)
+    prepare_session(spark)
     return C.dedupe_change_feed(read_table(spark, base, "change_feed"))
 
 
 def late_changes(spark: SparkSession, base: str) -> DataFrame:
     """Change records that arrived with a modified time already behind the cursor."""
-    use_utc(spark)
+    prepare_session(spark)
     return C.late_changes(read_table(spark, base, "change_feed"),
                           read_table(spark, base, "sync_state"))
 
 
 def changes_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Daily change arrivals per table, with redeliveries and late records apart."""
-    use_utc(spark)
+    prepare_session(spark)
     return C.changes_by_day(read_table(spark, base, "change_feed"),
                             read_table(spark, base, "sync_state"))
 
 
 def change_lag_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate quantiles of change arrival delay per table."""
-    use_utc(spark)
+    prepare_session(spark)
     return C.change_lag_quantiles(read_table(spark, base, "change_feed"))
 
 
 def canonical_uuid(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct id text of the links and the feed, checked and normalised."""
-    use_utc(spark)
+    prepare_session(spark)
     raws = (read_table(spark, base, "person_film_work").select(F.col("person_id").alias("raw"))
             .unionByName(read_table(spark, base, "genre_film_work")
                          .select(F.col("genre_id").alias("raw")))

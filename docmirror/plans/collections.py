@@ -26,7 +26,7 @@ from docmirror.operators import bulk as B
 from docmirror.operators import changes as C
 from docmirror.operators import stored as S
 from docmirror.plans.sync import read_state, save_cursors
-from docmirror.session import scratch_dir, use_utc
+from docmirror.session import scratch_dir, prepare_session
 from docmirror.sources import store
 from docmirror.sources.tables import Catalog
 
@@ -101,7 +101,7 @@ def sync_collection(spark: SparkSession, spec: CollectionSpec, source: str, sink
                     state: str, state_out: str | None = None, incremental: bool = True,
                     work: str | None = None) -> DataFrame:
     """One pass for ``spec``; returns the documents written as bulk rows."""
-    use_utc(spark)
+    prepare_session(spark)
     cat = Catalog.load(spark, source)
     tables = {"film_work": cat.film_work, "person": cat.person, "genre": cat.genre}
     links = {"person_film_work": cat.person_film_work, "genre_film_work": cat.genre_film_work}

@@ -5,14 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from docmirror.session import use_utc
+from docmirror.session import prepare_session
 from docmirror.sources.tables import Catalog, read_table
 from docmirror.operators import changes as C
 from docmirror.operators import documents as D
 
 
 def load(spark: SparkSession, base: str) -> Catalog:
-    use_utc(spark)
+    prepare_session(spark)
     return Catalog.load(spark, base)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docmirror import schemas
 from docmirror.operators import bulk as B
 from docmirror.plans.common import hot_people, load
-from docmirror.session import scratch_dir, use_utc
+from docmirror.session import scratch_dir, prepare_session
 from docmirror.sources import store
 from docmirror.sources.tables import table_path
 from docmirror.streaming import feed as S
@@ -20,7 +20,7 @@ from docmirror.streaming import feed as S
 
 def stream_dedupe_changes(spark: SparkSession, base: str) -> DataFrame:
     """The change feed as a stream with each record number kept once."""
-    use_utc(spark)
+    prepare_session(spark)
     root = scratch_dir(spark, "stream-dedupe")
     q = S.start_dedupe(spark, table_path(base, "change_feed"), root + "/out", root + "/checkpoint",
                        state_partitions=spark.sparkContext.defaultParallelism)
@@ -30,7 +30,7 @@ def stream_dedupe_changes(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_latest_changes(spark: SparkSession, base: str) -> DataFrame:
     """The latest known change per entity row, kept from the feed read as a stream."""
-    use_utc(spark)
+    prepare_session(spark)
     root = scratch_dir(spark, "stream-latest")
     q = S.start_latest(spark, table_path(base, "change_feed"), root + "/table",
                        root + "/checkpoint", state_partitions=spark.sparkContext.defaultParallelism)

@@ -34,7 +34,7 @@ from docmirror.operators import documents as D
 from docmirror.operators import stored as S
 from docmirror.operators import validate as V
 from docmirror.plans.common import entity_tables, hot_people
-from docmirror.session import literal_frame, scratch_dir, use_utc
+from docmirror.session import literal_frame, scratch_dir, prepare_session
 from docmirror.sources import store
 from docmirror.sources.tables import Catalog, read_table
 
@@ -116,7 +116,7 @@ def run_full_sync(spark: SparkSession, source: str, sink: str, state: str,
     ``source`` holds the five tables, ``sink`` the collections and the
     rejects table, ``state`` the cursor log.
     """
-    use_utc(spark)
+    prepare_session(spark)
     cat = Catalog.load(spark, source)
     bounds = C.table_bounds(entity_tables(cat))
     docs = D.catalog_documents(cat, hot=hot_people(spark, source, cat))
@@ -186,7 +186,7 @@ def run_incremental_sync(spark: SparkSession, source: str, sink: str, state: str
     New cursors are appended to ``state_out`` (default: ``state``) after the
     documents are written.  A table without changes keeps its cursor.
     """
-    use_utc(spark)
+    prepare_session(spark)
     state_df = read_state(spark, state)
     work = work or run_dir(spark, sink)
     cat, docs, affected, changed_sets, cursors, bounds = plan_incremental(spark, source, state_df,
@@ -229,7 +229,7 @@ def incremental_sync(spark: SparkSession, base: str) -> DataFrame:
 
 def full_build(spark: SparkSession, base: str) -> DataFrame:
     """The valid documents a full sync writes, as bulk rows (no writes)."""
-    use_utc(spark)
+    prepare_session(spark)
     cat = Catalog.load(spark, base)
     docs = D.catalog_documents(cat, hot=hot_people(spark, base, cat))
     rows = []
@@ -241,7 +241,7 @@ def full_build(spark: SparkSession, base: str) -> DataFrame:
 
 def sync_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Counts describing one incremental pass from the saved cursors (no writes)."""
-    use_utc(spark)
+    prepare_session(spark)
     state_df = read_table(spark, base, "sync_state")
     cat, docs, affected, (films, people, genres), cursors, bounds = plan_incremental(
         spark, base, state_df)
@@ -291,7 +291,7 @@ def bulk_deletes(spark: SparkSession, base: str) -> DataFrame:
 
 def upsert_collection(spark: SparkSession, base: str) -> DataFrame:
     """Fresh valid documents merged into the stored collections, written as snapshots."""
-    use_utc(spark)
+    prepare_session(spark)
     stored = read_table(spark, base, "indexed_docs").select("_index", "_id", "_source", "_version")
     root = scratch_dir(spark, "upsert")
     S.upsert(stored, full_build(spark, base)).write.parquet(root + "/merge")
@@ -304,31 +304,31 @@ def upsert_collection(spark: SparkSession, base: str) -> DataFrame:
 
 def enforce_mapping(spark: SparkSession, base: str) -> DataFrame:
     """Stored documents breaking their collection's strict mapping."""
-    use_utc(spark)
+    prepare_session(spark)
     return S.enforce_mapping(read_table(spark, base, "indexed_docs"))
 
 
 def parse_stored_documents(spark: SparkSession, base: str) -> DataFrame:
     """Stored movie documents read back into the typed movie schema."""
-    use_utc(spark)
+    prepare_session(spark)
     return S.parse_stored_documents(read_table(spark, base, "indexed_docs"))
 
 
 def bulk_error_report(spark: SparkSession, base: str) -> DataFrame:
     """Every item the search store refused, from the raw bulk replies."""
-    use_utc(spark)
+    prepare_session(spark)
     return B.bulk_error_report(read_table(spark, base, "bulk_responses"))
 
 
 def bulk_outcome_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily health of the bulk writes."""
-    use_utc(spark)
+    prepare_session(spark)
     return B.bulk_outcome_daily(read_table(spark, base, "bulk_responses"))
 
 
 def retry_failed_items(spark: SparkSession, base: str) -> DataFrame:
     """Documents whose latest bulk outcome was a retryable refusal."""
-    use_utc(spark)
+    prepare_session(spark)
     return B.retry_failed_items(read_table(spark, base, "bulk_responses"))
 
 
@@ -404,7 +404,7 @@ HAVING arg_max({{'s': status}}, (sent_at, batch_id, item_pos)).s = 429
 
 def store_lag(spark: SparkSession, base: str) -> DataFrame:
     """Stored documents whose source row changed after they were indexed."""
-    use_utc(spark)
+    prepare_session(spark)
     cat = Catalog.load(spark, base)
     return S.store_lag(read_table(spark, base, "indexed_docs"),
                        {"movies": cat.film_work, "persons": cat.person, "genres": cat.genre})

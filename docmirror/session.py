@@ -61,10 +61,43 @@ def cluster_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
     return conf
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; every instant in the jobs is UTC."""
+def prepare_session(spark: SparkSession) -> None:
+    """Prepare a session for the jobs.
+
+    Pins the session time zone to UTC (every instant in the jobs is UTC) and
+    makes sure Python workers can import this package (see :func:`ship_package`).
+    """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors once per Spark context (``addPyFile``).
+
+    The stemmers and the bulk writer run in Python workers, which import the
+    package; a cluster that does not have it installed gets it this way.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="docmirror-pkg-")
+    path = os.path.join(out_dir, "docmirror.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(path)
+    _SHIPPED.add(key)
 
 
 def work_dir(spark: SparkSession) -> str:
