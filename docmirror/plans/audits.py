@@ -61,7 +61,7 @@ def unlinked_entities(spark: SparkSession, base: str) -> DataFrame:
     return A.unlinked_entities(cat.person, cat.genre, cat.person_film_work, cat.genre_film_work)
 
 
-# --- reference SQL (DuckDB dialect) stating the results above ----------------------
+# --- DuckDB SQL stating the results above -----------------------------------------
 
 _ROLES = "('actor', 'writer', 'director')"
 

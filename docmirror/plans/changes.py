@@ -119,7 +119,7 @@ def canonical_uuid(spark: SparkSession, base: str) -> DataFrame:
                        F.coalesce(F.col("raw") == canon, F.lit(False)).alias("is_canonical"))
 
 
-# --- reference SQL (DuckDB dialect) stating the results above ----------------------
+# --- DuckDB SQL stating the results above -----------------------------------------
 
 def _k(expr: str) -> str:
     from docmirror.functions.ids import uuid_key_sql

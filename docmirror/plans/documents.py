@@ -88,7 +88,7 @@ def films_without_links(spark: SparkSession, base: str) -> DataFrame:
             .where(F.col("no_genre") | F.col("no_people")))
 
 
-# --- reference SQL (DuckDB dialect) stating the results above ----------------------
+# --- DuckDB SQL stating the results above -----------------------------------------
 
 def _k(expr: str) -> str:
     from docmirror.functions.ids import uuid_key_sql

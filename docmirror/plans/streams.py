@@ -49,7 +49,7 @@ def sync_stream(spark: SparkSession, base: str) -> DataFrame:
                                 .select("_index", "_id", "_source") for i in schemas.COLLECTIONS])
 
 
-# --- reference SQL (DuckDB dialect) stating the final tables above ---------------------
+# --- DuckDB SQL stating the final tables above -----------------------------------
 
 _FIRST = "(received_at, source_table, row_id, modified IS NOT NULL, modified)"
 

@@ -351,7 +351,7 @@ def bulk_write(spark: SparkSession, base: str, transport_factory=None) -> DataFr
     return spark.read.parquet(root)
 
 
-# --- reference SQL (DuckDB dialect) stating some results above -----------------------
+# --- DuckDB SQL stating some results above ----------------------------------------
 
 #: One row per element of each reply's items array.
 REPLY_ITEMS_SQL = """

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python versions or round trips."""
+"""Queries without a DuckDB statement, checked against plain-Python versions or round trips."""
 
 import json
 import math
