@@ -19,16 +19,25 @@ from pyspark.sql import functions as F
 def hot_keys(df: DataFrame, key: str, max_keys: int = 1000, min_rows: int = 100_000) -> list:
     """Keys of ``df`` holding at least ``max(min_rows, rows / max_keys)`` rows.
 
-    At most ``max_keys`` keys can qualify, so the returned list is bounded.
-    Counting is a partial (map-side) aggregation on one column.
+    ``rows`` counts the rows with a non-null key.  At most ``max_keys`` keys can
+    qualify, so the returned list is bounded.
+    One scan counts rows per key (a partial, map-side aggregation); the
+    per-key counts are kept for the two small reads that follow (the total,
+    then the keys over the threshold).
     """
-    total = df.count()
-    threshold = max(min_rows, -(-total // max_keys))
-    if total < threshold:
-        return []
-    rows = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-            .where(F.col("count") >= threshold).select(key).collect())
-    return [r[0] for r in rows]
+    from pyspark import StorageLevel
+
+    counts = (df.where(F.col(key).isNotNull()).groupBy(key).count()
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        total = counts.agg(F.sum("count")).first()[0] or 0
+        threshold = max(min_rows, -(-total // max_keys), 1)
+        if total < threshold:
+            return []
+        rows = counts.where(F.col("count") >= threshold).select(key).collect()
+        return [r[0] for r in rows]
+    finally:
+        counts.unpersist()
 
 
 def split_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
