@@ -8,11 +8,13 @@ grows; each level costs a few aggregations over that narrow table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docmirror.llm.positions import running_total, shuffled_order
 from docmirror.llm.tables import staged
+from docmirror.session import literal_frame
 
 #: A split key holds the dimension's scaled value, then hash bits that settle equal values.
 VALUE_BITS = 30
@@ -23,6 +25,11 @@ STEP_BITS = 12
 TOLERANCE = 0.0005
 
 
+def _small_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    """A table with a row per tree node, made without Python tasks."""
+    return literal_frame(spark, rows, T.StructType.fromDDL(columns))
+
+
 def _split_keys(rows: DataFrame, dimensions: dict[str, Column], ties: Column) -> DataFrame:
     """Add ``_keys``, one split key per dimension; text dimensions are placed by their hash."""
     types = dict(rows.select([c.alias(n) for n, c in dimensions.items()]).dtypes)
@@ -58,7 +65,7 @@ def _weighted_medians(rows: DataFrame, parts: dict[int, tuple[int, int]], dimens
     shift = VALUE_BITS + TIE_BITS
     while search:
         step = min(STEP_BITS, shift)
-        at = spark.createDataFrame(search, "_node int, _dim int, _prefix long, _want double, _near double")
+        at = _small_table(spark, search, "_node int, _dim int, _prefix long, _want double, _near double")
         key = F.element_at("_keys", F.col("_dim") + 1)
         cells = (rows.join(F.broadcast(at), "_node")  # one row per node
                  .where(F.shiftright(key, shift) == F.col("_prefix"))
@@ -104,8 +111,8 @@ def shard_by_metadata(docs: DataFrame, dimensions: dict[str, Column], ids: list[
             n: k for n, k in nodes.items() if k == 1}
         if not cuts:
             break
-        at = spark.createDataFrame([(n, d, c, parts[n][0]) for n, d, c in cuts],
-                                   "_node int, _dim int, _cut long, _left int")
+        at = _small_table(spark, [(n, d, c, parts[n][0]) for n, d, c in cuts],
+                          "_node int, _dim int, _cut long, _left int")
         right = F.element_at("_keys", F.col("_dim") + 1) > F.col("_cut")
         tree = (tree.join(F.broadcast(at), "_node", "left")  # one row per node
                 .withColumn("_node", F.col("_node") + F.when(right, F.col("_left")).otherwise(0))
