@@ -6,11 +6,14 @@ piece, or ranked match) with its id and figures to check the result by.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmirror.llm.line_dedup import drop_boilerplate
 from docmirror.llm.mixing import mix_sources
+from docmirror.llm.packing import pack_documents
 from docmirror.llm.quality import SPACES, judge_quality
 from docmirror.llm.sharding import shard_by_metadata
 from docmirror.llm.tables import text_table
@@ -52,3 +55,9 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     docs = with_word_count(text_table(spark, base, "documents")).select("doc_id", "source", "size")
     mixed = mix_sources(docs, "source", "size", ["doc_id", "size"])
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"))
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens; the vocabulary lies in ``TOKENIZER_DIR``."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(text_table(spark, base, "documents"), tokenizer)
