@@ -16,7 +16,9 @@ from docmirror.llm.mixing import mix_sources
 from docmirror.llm.packing import pack_documents
 from docmirror.llm.quality import SPACES, judge_quality
 from docmirror.llm.sharding import shard_by_metadata
-from docmirror.llm.tables import text_table
+from docmirror.llm.tables import staged, text_table
+from docmirror.llm.topk import integer_vectors, search
+from docmirror.llm.warc import round_trip
 
 
 def site_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -61,3 +63,15 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens; the vocabulary lies in ``TOKENIZER_DIR``."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack_documents(text_table(spark, base, "documents"), tokenizer)
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every page written to WARC archives and read back, with its digest and the record it revisits."""
+    read = round_trip(text_table(spark, base, "pages"), "page_id", "url", "html")
+    return read.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    vectors = staged(integer_vectors(text_table(spark, base, "embeddings"), "vec_id", "embedding"), "vectors")
+    return search(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
