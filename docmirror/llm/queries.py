@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docmirror.llm.html_text import extract_text
 from docmirror.llm.line_dedup import drop_boilerplate
 from docmirror.llm.mixing import mix_sources
 from docmirror.llm.packing import pack_documents
@@ -75,3 +76,8 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others."""
     vectors = staged(integer_vectors(text_table(spark, base, "embeddings"), "vec_id", "embedding"), "vectors")
     return search(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(text_table(spark, base, "pages").select("page_id", "url", "html"))
