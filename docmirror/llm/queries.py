@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from docmirror.llm.html_text import extract_text
 from docmirror.llm.line_dedup import drop_boilerplate
 from docmirror.llm.mixing import mix_sources
+from docmirror.llm.near_dedup import near_duplicates
 from docmirror.llm.packing import pack_documents
 from docmirror.llm.quality import SPACES, judge_quality
 from docmirror.llm.sharding import shard_by_metadata
@@ -81,3 +82,8 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every page."""
     return extract_text(text_table(spark, base, "pages").select("page_id", "url", "html"))
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share 80% of their four-word shingles."""
+    return near_duplicates(text_table(spark, base, "documents"), words=4)
