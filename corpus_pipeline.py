@@ -7,11 +7,15 @@ the columns of ``docs``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmirror.llm.line_dedup import drop_boilerplate
 from docmirror.llm.mixing import mix_sources, mixed_rows
+from docmirror.llm.near_dedup import near_duplicates
+from docmirror.llm.packing import pack_documents
 from docmirror.llm.quality import judge_quality
 from docmirror.llm.queries import with_word_count
 from docmirror.llm.tables import staged, text_table
@@ -27,16 +31,32 @@ def line_dedup(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return drop_boilerplate(docs, "source").select(*docs.columns)
 
 
+def near_dedup(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Keep one document of each group of near duplicates, and one of equal rows."""
+    groups = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.first("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows")).where("not _kept or _rows > 1")
+    marked = docs.join(groups, "doc_id", "left").where(F.coalesce("_kept", F.lit(True)))
+    once = marked.where(F.coalesce("_rows", F.lit(1)) == 1)
+    return once.unionByName(marked.where("_rows > 1").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
+
+
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Take each source's documents as often as its weight asks."""
     sized = with_word_count(docs, "_words")
     return mixed_rows(mix_sources(sized, "source", "_words", ["doc_id"])).select(*docs.columns)
 
 
+def pack(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Pack the documents into sequences of 1,024 tokens; the vocabulary lies in ``TOKENIZER_DIR``."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 STAGES = [
     ("quality rules", quality_rules),
     ("line dedup", line_dedup),
+    ("near duplicates", near_dedup),
     ("source mix", mix),
+    ("packing", pack),
 ]
 
 

@@ -18,6 +18,7 @@ from docmirror.llm.near_dedup import near_duplicates
 from docmirror.llm.packing import pack_documents
 from docmirror.llm.quality import SPACES, judge_quality
 from docmirror.llm.sharding import shard_by_metadata
+from docmirror.llm.suffix_dedup import remove_repeats
 from docmirror.llm.tables import staged, text_table
 from docmirror.llm.topk import integer_vectors, search
 from docmirror.llm.warc import round_trip
@@ -87,3 +88,9 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share 80% of their four-word shingles."""
     return near_duplicates(text_table(spark, base, "documents"), words=4)
+
+
+def without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes that start earlier in the corpus."""
+    cut = remove_repeats(text_table(spark, base, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
