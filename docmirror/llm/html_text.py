@@ -14,6 +14,8 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from docmirror.session import prepare_session
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt
                       ruby s samp small span strike strong sub sup td th time tt u var wbr""".split())
@@ -195,6 +197,7 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     read whole; each row is handled alone, so repeated rows give equal texts.
     Input columns named ``text`` or ``n_chars`` are replaced; ``html`` is dropped.
     """
+    prepare_session(pages.sparkSession)
     others = [c for c in pages.columns if c not in (html, "text", "n_chars")]
     rows = pages.select(*others, html)
     schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in others)

@@ -20,6 +20,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     Later steps read the written rows, so nothing above is computed twice, a
     lost executor costs only its own tasks, and row-dependent choices stay fixed.
     """
+    prepare_session(df.sparkSession)
     path = scratch_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
