@@ -169,7 +169,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("_group"), pa.array(found, pa.binary())],
                                              names=["doc_id", "_group", "shingles"])
 
-    members = rows.join(group, "doc_id").mapInArrow(full_sets, "doc_id long, _group long, shingles binary")
+    members = rows.join(group.hint("merge"), "doc_id").mapInArrow(full_sets, "doc_id long, _group long, shingles binary")
     members = staged(members.where(F.length("shingles") > 0), "candidate-sets")
     confirmed = _in_blocks(members, "_group").mapInArrow(lambda b: _confirmed_links(b, percent), "a long, b long")
     copies = filled.join(first.drop("signature"), same).where("doc_id != first").select(
