@@ -15,6 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,6 +134,19 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes, object]]]) -> Iterator[tupl
             node //= 2
 
 
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text before it is moved; long texts shrink to about a third."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([pack(t.as_py()) for t in batch.column(1)], pa.binary())], names=["doc", "packed"])
+
+
+def _unpacked(texts: pa.Array) -> Iterator[bytes]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return (unpack(t.as_py()) for t in texts)
+
+
 def _seeds(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The different hashes each document's chosen positions have, and how often."""
     for batch in batches:
@@ -166,7 +181,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held.select(["doc", "seed"])
 
 
-_RUNS = "range int, shared binary, sizes binary, tails binary, items binary, doc long, first long, last long"
+_RUNS = "range int, run binary, doc long, first long, last long"
 
 
 def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, ranges: int) -> Iterator[pa.RecordBatch]:
@@ -179,30 +194,35 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, ranges: int) ->
     schema = pa.schema([(c.split()[0], {"int": pa.int32(), "binary": pa.binary(), "long": pa.int64()}[c.split()[1]])
                         for c in _RUNS.split(", ")])
 
-    def run(items: list[tuple]) -> Iterator[pa.RecordBatch]:
+    def range_of(item: tuple) -> int:
+        return int.from_bytes(item[0][:4]) * ranges >> 32
+
+    def run(items: list[tuple]) -> pa.RecordBatch:
         items.sort()
-        rows, kept, last = [], [], None
+        rows, kept, last, same = [], [], None, None
         for item in items:
             if last is not None and item[:2] == last:
-                rows.append((None,) * 5 + (item[2], item[3], item[3] + item[4]))
+                if item != same:  # a row that repeats its document says nothing new
+                    rows.append((range_of(item), None, item[2], item[3], item[3] + item[4]))
             else:
                 kept.append(item)
                 last = item[:2]
+            same = item
         groups: dict[int, list] = {}
         for item in kept:
-            groups.setdefault(int.from_bytes(item[0][:4]) * ranges >> 32, []).append(item)
+            groups.setdefault(range_of(item), []).append(item)
         for at, part in groups.items():
             shared, tails = front_code([x[0] for x in part])
-            lefts = b"".join(x[1] for x in part)
-            numbers = np.array([(x[2], x[3], x[4], len(x[1])) for x in part], dtype=np.int64)
-            rows.append((at, np.array(shared, np.uint16).tobytes(), np.array([len(t) for t in tails], np.uint16).tobytes(),
-                         b"".join(tails) + lefts, numbers.tobytes(), None, None, None))
+            head = np.array([(n, len(t), len(x[1]), x[4]) for n, t, x in zip(shared, tails, part)], dtype=np.uint16)
+            place = np.array([x[2:4] for x in part], dtype=np.int64)
+            data = b"".join([len(part).to_bytes(8), head.tobytes(), place.tobytes(), *tails, *(x[1] for x in part)])
+            rows.append((at, pack(data), None, None, None))
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
+    pack = zstandard.ZstdCompressor(level=3).compress
     items: list[tuple] = []
     for batch in batches:
-        for doc, text, seeds in zip(batch.column("doc").to_pylist(), batch.column("text"), batch.column("seeds")):
-            text = text.as_py()
+        for doc, text, seeds in zip(batch.column("doc").to_pylist(), _unpacked(batch.column("packed")), batch.column("seeds")):
             at, hashes, first, last = chosen_positions(text, length)
             again = np.isin(hashes.view(np.int64), seeds.values.to_numpy())
             for a, h, f, e in zip(*(x[again].tolist() for x in (at, hashes, first, last))):
@@ -214,12 +234,16 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, ranges: int) ->
         yield run(items)
 
 
-def _read_run(row: dict) -> Iterator[tuple[int, bytes, tuple]]:
-    shared, sizes = np.frombuffer(row["shared"], np.uint16).tolist(), np.frombuffer(row["sizes"], np.uint16).tolist()
-    at, left, last, data = 0, sum(sizes), b"", row["tails"]
-    for n, size, (doc, first, more, width) in zip(shared, sizes, np.frombuffer(row["items"], np.int64).reshape(-1, 4).tolist()):
-        last = last[:n] + data[at: at + size]
-        yield n, last, (data[left: left + width], doc, first, more)
+def _read_run(packed: bytes) -> Iterator[tuple[int, bytes, tuple]]:
+    data = zstandard.ZstdDecompressor().decompress(packed)
+    count = int.from_bytes(data[:8])
+    head = np.frombuffer(data, np.uint16, 4 * count, 8).reshape(-1, 4)
+    place = np.frombuffer(data, np.int64, 2 * count, 8 + 8 * count).reshape(-1, 2)
+    at, last = 8 + 24 * count, b""
+    left = at + int(head[:, 1].sum(dtype=np.int64))
+    for (shared, size, width, more), (doc, first) in zip(head.tolist(), place.tolist()):
+        last = last[:shared] + data[at: at + size]
+        yield shared, last, (data[left: left + width], doc, first, more)
         at, left = at + size, left + width
 
 
@@ -236,7 +260,7 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
                 else:
                     seen.add(window)
 
-    def merged(runs: list[dict]) -> Iterator[pa.RecordBatch]:
+    def merged(runs: list[bytes]) -> Iterator[pa.RecordBatch]:
         group, found = [], []
         for shared, suffix, (left, doc, first, more) in merge_runs([_read_run(r) for r in runs]):
             if shared < 8 + SEED:
@@ -260,13 +284,19 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         return pa.RecordBatch.from_arrays([pa.array(rows[starts, 0]), pa.array(rows[starts, 1]), pa.array(rows[ends, 2])],
                                           names=["doc", "first", "last"])
 
-    runs: list[dict] = []
+    runs: list[bytes] = []
+    at = None
     for batch in batches:
-        for row in batch.to_pylist():
-            if runs and runs[0]["range"] != row["range"]:
+        spans = batch.filter(pc.is_null(batch.column("run"))).select(["doc", "first", "last"])
+        if spans.num_rows:  # found while the runs were made
+            yield spans
+        for place, run in zip(batch.column("range").to_pylist(), batch.column("run")):
+            if place != at and runs:
                 yield from merged(runs)
                 runs = []
-            runs.append(row)
+            at = place
+            if run.is_valid:
+                runs.append(run.as_py())
     if runs:
         yield from merged(runs)
 
@@ -275,8 +305,8 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
     """Take the covered bytes out of each text."""
     for batch in batches:
         rows = []
-        for doc, text, spans in zip(batch.column("doc").to_pylist(), batch.column("text"), batch.column("spans").to_pylist()):
-            text, kept, end, removed, runs = text.as_py(), [], 0, 0, 0
+        for doc, text, spans in zip(batch.column("doc").to_pylist(), _unpacked(batch.column("packed")), batch.column("spans").to_pylist()):
+            kept, end, removed, runs = [], 0, 0, 0
             for s in spans:
                 first, last = s["first"], s["last"] + length
                 runs += first > end or not runs
@@ -311,15 +341,18 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
              .repartition(ranges, "seed").sortWithinPartitions("seed")
              .mapInArrow(_repeated, "doc long, seed long"))
     by_doc = seeds.groupBy("doc").agg(F.collect_set("seed").alias("seeds"))
-    marked = staged(long.join(by_doc, "doc").dropDuplicates(["doc"]), "repeated-seeds")
-    runs = staged(marked.mapInArrow(lambda b: _sorted_runs(b, length, ranges), _RUNS), "suffix-runs")
-    merged = (runs.where("range is not null").select("range", "shared", "sizes", "tails", "items")
-              .repartition(ranges, "range").sortWithinPartitions("range")
-              .mapInArrow(lambda b: _repeats(b, length), "doc long, first long, last long"))
-    spans = merged.unionByName(runs.where("range is null").select("doc", "first", "last"))
-    spans = spans.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
-    cut = marked.select("doc", "text").join(spans, "doc").mapInArrow(
-        lambda b: _cut(b, length), "doc long, n_removed long, n_spans long, kept binary")
+    packed = long.mapInArrow(_pack_texts, "doc long, packed binary")
+
+    def with_text(column: str, found: DataFrame) -> DataFrame:
+        """Join the texts to ``found``, by one plan at every size; ids that repeat get one text."""
+        return (packed.join(found.hint("merge"), "doc").groupBy("doc")
+                .agg(F.min("packed").alias("packed"), F.first(column).alias(column)))
+
+    spans = (with_text("seeds", by_doc).mapInArrow(lambda b: _sorted_runs(b, length, ranges), _RUNS)
+             .repartition(ranges, "range").sortWithinPartitions("range")
+             .mapInArrow(lambda b: _repeats(b, length), "doc long, first long, last long"))
+    spans = staged(spans.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans")), "repeats")
+    cut = with_text("spans", spans).mapInArrow(lambda b: _cut(b, length), "doc long, n_removed long, n_spans long, kept binary")
     whole = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
                         F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256).alias("text_sha256"))
     return (whole.join(cut, whole["doc_id"] == cut["doc"], "left")
