@@ -23,7 +23,8 @@ from docmirror.llm.tables import staged, text_table
 
 def quality_rules(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    return judge_quality(docs).where("kept").select(*docs.columns)
+    # Written with all statistics: were they pruned, Spark would work them out again inside each other.
+    return staged(judge_quality(docs), "quality").where("kept").select(*docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -253,12 +253,18 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
     def compare(group: list[tuple]) -> Iterator[tuple[int, int, int]]:
         seen: set[bytes] = set()
         for doc, first, more, text in sorted(group):
+            start = None
             for i in range(more + 1):
                 window = text[i: i + length]
                 if window in seen:
-                    yield doc, first + i, first + i
-                else:
-                    seen.add(window)
+                    start = i if start is None else start
+                    continue
+                seen.add(window)
+                if start is not None:
+                    yield doc, first + start, first + i - 1
+                    start = None
+            if start is not None:
+                yield doc, first + start, first + more
 
     def merged(runs: list[bytes]) -> Iterator[pa.RecordBatch]:
         group, found = [], []
