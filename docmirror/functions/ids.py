@@ -16,7 +16,7 @@ _PLAIN = f"{_H}{{32}}"
 #: Accepted spellings, after trimming and lower-casing: hyphenated, plain,
 #: either one in braces, or hyphenated after ``urn:uuid:``.
 UUID_FORMS = (f"^(?:{_HYPHENATED}|{_PLAIN}|\\{{{_HYPHENATED}\\}}|\\{{{_PLAIN}\\}}"
-              f"|urn:uuid:{_HYPHENATED})$")
+              f"|urn:uuid:{_HYPHENATED})\\z")
 
 
 def _c(col) -> Column:
@@ -25,7 +25,7 @@ def _c(col) -> Column:
 
 def canonical_uuid(col) -> Column:
     """Canonical 36-character lower-case hyphenated UUID text, or null."""
-    text = F.lower(F.regexp_replace(_c(col), r"^\s+|\s+$", ""))
+    text = F.lower(F.regexp_replace(_c(col), r"(?U)^\s+|\s+\z", ""))
     digits = F.regexp_replace(text, r"^urn:uuid:|[{}-]", "")
     canonical = F.regexp_replace(digits, r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
     return F.when(text.rlike(UUID_FORMS), canonical)
@@ -51,9 +51,9 @@ def canonical_uuid_sql(expr: str) -> str:
     d = f"regexp_replace({t}, '^urn:uuid:|[{{}}-]', '', 'g')"
     canon = (f"substr({d}, 1, 8) || '-' || substr({d}, 9, 4) || '-' || substr({d}, 13, 4)"
              f" || '-' || substr({d}, 17, 4) || '-' || substr({d}, 21, 12)")
-    return f"(CASE WHEN regexp_full_match({t}, '{UUID_FORMS[1:-1]}') THEN {canon} END)"
+    return f"(CASE WHEN regexp_full_match({t}, '{UUID_FORMS[1:-2]}') THEN {canon} END)"
 
 
 def is_uuid_text(col) -> Column:
     """True when the value is already canonical UUID text."""
-    return _c(col).rlike(f"^{_HYPHENATED}$")
+    return _c(col).rlike(f"^{_HYPHENATED}\\z")

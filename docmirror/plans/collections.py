@@ -100,7 +100,12 @@ def _faults(docs: DataFrame, schema: T.StructType) -> DataFrame:
 def sync_collection(spark: SparkSession, spec: CollectionSpec, source: str, sink: str,
                     state: str, state_out: str | None = None, incremental: bool = True,
                     work: str | None = None) -> DataFrame:
-    """One pass for ``spec``; returns the documents written as bulk rows."""
+    """One pass for ``spec``; returns the documents written as bulk rows.
+
+    Its cursors lie in a log of their own beside ``state``, named after the
+    collection, so passes of other collections still see every change.
+    """
+    state, state_out = (path and f"{path.rstrip('/')}-{spec.name}" for path in (state, state_out))
     prepare_session(spark)
     cat = Catalog.load(spark, source)
     tables = {"film_work": cat.film_work, "person": cat.person, "genre": cat.genre}
