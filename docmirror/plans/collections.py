@@ -102,15 +102,19 @@ def sync_collection(spark: SparkSession, spec: CollectionSpec, source: str, sink
                     work: str | None = None) -> DataFrame:
     """One pass for ``spec``; returns the documents written as bulk rows.
 
-    Its cursors lie in a log of their own beside ``state``, named after the
-    collection, so passes of other collections still see every change.
+    Its cursors are saved in a log of their own beside ``state_out`` (or ``state``),
+    named after the collection, so passes of other collections still see every
+    change.  The first incremental pass, which has none yet, starts from ``state``.
     """
-    state, state_out = (path and f"{path.rstrip('/')}-{spec.name}" for path in (state, state_out))
+    own_log = f"{(state_out or state).rstrip('/')}-{spec.name}"
     prepare_session(spark)
     cat = Catalog.load(spark, source)
     tables = {"film_work": cat.film_work, "person": cat.person, "genre": cat.genre}
     links = {"person_film_work": cat.person_film_work, "genre_film_work": cat.genre_film_work}
-    state_df = read_state(spark, state) if incremental else None
+    state_df = None
+    if incremental:
+        saved = read_state(spark, own_log)
+        state_df = read_state(spark, state) if saved is None else saved
     cursors = C.read_cursors(state_df)
     bounds = C.table_bounds(tables)
     if state_df is None:
@@ -137,7 +141,7 @@ def sync_collection(spark: SparkSession, spec: CollectionSpec, source: str, sink
     valid = staged.where(F.size("faults") == 0).select("_index", "_id", "_source")
     merged = S.upsert(store.read_collection(spark, sink, spec.name), valid)
     store.write_snapshot(spark, sink, spec.name, merged.drop("origin"))
-    save_cursors(spark, state_out or state, {t: bounds[t] for t in
+    save_cursors(spark, own_log, {t: bounds[t] for t in
                                              [spec.key_table] + [r.table for r in spec.related]})
     return valid
 

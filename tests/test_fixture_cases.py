@@ -103,3 +103,12 @@ def test_custom_collection_incremental(spark, base, tmp_path):
     ids = sorted(r["_id"] for r in store.read_collection(spark, sink, "person_roles").collect())
     # P3 changed after the cursor; F1 and F6 did not, and P5 has no links.
     assert ids == [P(3)]
+
+
+def test_custom_collection_leaves_other_cursors_alone(spark, base, tmp_path):
+    import os
+    from docmirror.plans import collections
+    state = str(tmp_path / "state")
+    collections.sync_collection(spark, collections.PERSON_ROLES, base, str(tmp_path / "sink"), state,
+                                incremental=False, work=str(tmp_path / "w"))
+    assert not os.path.exists(state) and os.path.exists(f"{state}-person_roles")
