@@ -203,6 +203,17 @@ def _prefixer(prefix: str):
     return lambda k: F.concat(F.lit(prefix), k)
 
 
+def replace_rows(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """``old`` with the rows of ``new`` in place of those with equal keys (nulls are equal).
+
+    Both inputs are read once; ``new`` holds at most one row per key.
+    """
+    rest = [c for c in old.columns if c not in keys]
+    both = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+    return (both.groupBy(*keys).agg(F.max_by(F.struct(*rest), "_new").alias("_row"))
+            .select(*keys, *[F.col("_row")[c].alias(c) for c in rest]))
+
+
 def upsert(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Merge ``new`` bulk rows into ``stored`` documents by ``(_index, _id)``.
 

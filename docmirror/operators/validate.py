@@ -1,7 +1,7 @@
 """Check documents against their collection's model; split valid from rejected.
 
 The rules derive from the declared document schema: no field may be null, no
-nested object may have a null id or name, no name array may hold a null, and
+nested object may have a null field, no name array may hold a null, and
 every id (nested ones too) must be UUID text.  The builders write every id
 that is a UUID in canonical form, so the id check is one anchored regex.  Each document gets a sorted
 ``faults`` array of the top-level fields that break a rule; all checks are
@@ -26,8 +26,12 @@ def _field_fault(field: T.StructField) -> Column:
     c = F.col(field.name)
     dtype = field.dataType
     if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
-        bad = F.exists(c, lambda x: x.isNull() | x["name"].isNull()
-                       | ~F.coalesce(is_uuid_text(x["id"]), F.lit(False)))
+        def broken(x: Column) -> Column:
+            out = x.isNull()
+            for name in dtype.elementType.names:
+                out |= ~F.coalesce(is_uuid_text(x[name]), F.lit(False)) if name == "id" else x[name].isNull()
+            return out
+        bad = F.exists(c, broken)
         return c.isNull() | bad
     if isinstance(dtype, T.ArrayType):
         return c.isNull() | F.exists(c, lambda x: x.isNull())

@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docmirror.functions.ids import is_uuid_text, uuid_key
-from docmirror.operators import bulk as B
+from docmirror.functions.ids import uuid_key
 from docmirror.operators import changes as C
-from docmirror.operators import stored as S
+from docmirror.operators.delivery import checked_rows, deliver
 from docmirror.plans.sync import read_state, save_cursors
 from docmirror.session import scratch_dir, prepare_session
 from docmirror.sources import store
@@ -88,15 +87,6 @@ PERSON_ROLES = CollectionSpec(
 )
 
 
-def _faults(docs: DataFrame, schema: T.StructType) -> DataFrame:
-    """Faults by the generic rules: no null field, and the id is UUID text."""
-    checks = [F.when((F.col(f.name).isNull()) if f.name != "id"
-                     else ~F.coalesce(is_uuid_text(F.col("id")), F.lit(False)), F.lit(f.name))
-              for f in schema.fields]
-    return docs.withColumn("faults", F.sort_array(F.filter(F.array(*checks),
-                                                           lambda x: x.isNotNull())))
-
-
 def sync_collection(spark: SparkSession, spec: CollectionSpec, source: str, sink: str,
                     state: str, state_out: str | None = None, incremental: bool = True,
                     work: str | None = None) -> DataFrame:
@@ -130,17 +120,10 @@ def sync_collection(spark: SparkSession, spec: CollectionSpec, source: str, sink
                        .select("id"))
             keys = keys.unionByName(reached)
         keys = keys.distinct()
-    docs = _faults(spec.build(cat, keys), spec.schema)
     stage = (work or scratch_dir(spark, "collection")) + "/documents"
-    (docs.select(F.lit(spec.name).alias("_index"), F.col("id").alias("_id"),
-                 B.document_json(docs.drop("faults")).alias("_source"), "faults")
+    (checked_rows({spec.name: spec.build(cat, keys)}, {spec.name: spec.schema})
      .write.mode("errorifexists").parquet(stage))
-    staged = spark.read.parquet(stage)
-    (staged.where(F.size("faults") > 0).write.mode("append")
-     .parquet(f"{sink.rstrip('/')}/_rejects"))
-    valid = staged.where(F.size("faults") == 0).select("_index", "_id", "_source")
-    merged = S.upsert(store.read_collection(spark, sink, spec.name), valid)
-    store.write_snapshot(spark, sink, spec.name, merged.drop("origin"))
+    valid = deliver(spark, spark.read.parquet(stage), sink)
     save_cursors(spark, own_log, {t: bounds[t] for t in
                                              [spec.key_table] + [r.table for r in spec.related]})
     return valid

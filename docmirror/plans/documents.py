@@ -9,7 +9,9 @@ from docmirror.functions.ids import uuid_key
 from docmirror.functions.json import document_json as to_json_text
 from docmirror.operators import documents as D
 from docmirror.operators import validate as V
+from docmirror.operators.delivery import checked_rows, stop_on_invalid, write_rejects
 from docmirror.plans.common import hot_people, load
+from docmirror.session import scratch_dir
 from docmirror.sources.tables import read_table
 
 
@@ -37,14 +39,28 @@ def all_documents(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return D.catalog_documents(cat, hot=hot_people(spark, base, cat))
 
 
-def validate_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Validity and faulty fields of every built document."""
-    return V.validate_documents(all_documents(spark, base))
+def validate_documents(spark: SparkSession, base: str, sink: str | None = None,
+                       on_invalid: str = "reject") -> DataFrame:
+    """Validity and faulty fields of every built document.
+
+    Rejected documents go to the rejects table of ``sink`` (a new work folder by
+    default); with ``on_invalid='fail'`` an invalid document stops the job instead.
+    """
+    root = scratch_dir(spark, "validate")
+    rows = checked_rows(all_documents(spark, base))
+    # Only rejected documents are needed in full.
+    (rows.withColumn("_source", F.when(F.size("faults") > 0, F.col("_source")))
+     .write.parquet(root + "/checked"))
+    staged = spark.read.parquet(root + "/checked")
+    if on_invalid == "fail":
+        stop_on_invalid(staged)
+    write_rejects(spark, staged, sink or root)
+    return staged.select("_index", F.col("_id").alias("id"), (F.size("faults") == 0).alias("valid"), "faults")
 
 
 def reject_summary(spark: SparkSession, base: str) -> DataFrame:
     """Rejected documents per collection and faulty field."""
-    return V.reject_summary(validate_documents(spark, base))
+    return V.reject_summary(V.validate_documents(all_documents(spark, base)))
 
 
 def document_json(spark: SparkSession, base: str) -> DataFrame:

@@ -35,7 +35,7 @@ def stream_latest_changes(spark: SparkSession, base: str) -> DataFrame:
     q = S.start_latest(spark, table_path(base, "change_feed"), root + "/table",
                        root + "/checkpoint", state_partitions=spark.sparkContext.defaultParallelism)
     q.awaitTermination()
-    return S.read_keyed(spark, root + "/table", S.LATEST_TABLE)
+    return store.read_table(spark, root + "/table", S.LATEST_TABLE)
 
 
 def sync_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -8,8 +8,8 @@ A pass runs in four steps:
 2. build and validate every affected document in one pass, staged as a
    Parquet table in the work folder (this cuts the lineage: the rejects and
    the upserts read the staged rows instead of rebuilding);
-3. write rejected documents to the rejects table and merge the valid ones
-   into each collection as a new snapshot;
+3. bring the rejects table up to date and merge the valid documents into each
+   collection that has any, as a new snapshot;
 4. only then append the new cursors to the state log.
 
 A stop anywhere before step 4 leaves the cursors unchanged, so a rerun
@@ -33,6 +33,7 @@ from docmirror.operators import changes as C
 from docmirror.operators import documents as D
 from docmirror.operators import stored as S
 from docmirror.operators import validate as V
+from docmirror.operators.delivery import checked_rows, deliver
 from docmirror.plans.common import entity_tables, hot_people
 from docmirror.session import literal_frame, scratch_dir, prepare_session
 from docmirror.sources import store
@@ -52,37 +53,10 @@ class PassResult:
 
 def _stage(spark: SparkSession, docs: dict[str, DataFrame], path: str) -> DataFrame:
     """Validate and serialise all documents in one pass and write them to ``path``."""
-    parts = []
-    for index, d in docs.items():
-        schema = schemas.COLLECTIONS[index]
-        checked = V.with_faults(d, schema)
-        parts.append(checked.select(F.lit(index).alias("_index"), F.col("id").alias("_id"),
-                                    B.document_json(d).alias("_source"), "faults"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out.write.mode("errorifexists").parquet(path)
+    checked_rows(docs).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
-def _write(spark: SparkSession, staged: DataFrame, sink: str, on_invalid: str) -> DataFrame:
-    valid = staged.where(F.size("faults") == 0).select("_index", "_id", "_source")
-    rejected = staged.where(F.size("faults") > 0)
-    if on_invalid == "fail":
-        first = rejected.select("_index", "_id", "faults").limit(1).collect()
-        if first:
-            raise V.InvalidDocumentError(f"invalid document {first[0]['_index']}/{first[0]['_id']}:"
-                                         f" faults {list(first[0]['faults'])}")
-    (rejected.select("_index", F.col("_id").alias("id"), "faults",
-                     F.col("_source").alias("document"), F.current_timestamp().alias("rejected_at"))
-     .write.mode("append").parquet(f"{sink.rstrip('/')}/_rejects"))
-    for index in schemas.COLLECTIONS:
-        new = valid.where(F.col("_index") == index)
-        merged = S.upsert(store.read_collection(spark, sink, index), new)
-        store.write_snapshot(spark, sink, index, merged.drop("origin"))
-    return valid
-
-
 def run_dir(spark: SparkSession, sink: str) -> str:
     """A new staging folder for one pass on shared storage.
 
@@ -121,7 +95,7 @@ def run_full_sync(spark: SparkSession, source: str, sink: str, state: str,
     bounds = C.table_bounds(entity_tables(cat))
     docs = D.catalog_documents(cat, hot=hot_people(spark, source, cat))
     staged = _stage(spark, docs, (work or run_dir(spark, sink)) + "/documents")
-    written = _write(spark, staged, sink, on_invalid)
+    written = deliver(spark, staged, sink, on_invalid)
     save_cursors(spark, state, bounds)
     return PassResult(written, staged.where(F.size("faults") > 0), bounds, staged_path(staged))
 
@@ -192,7 +166,7 @@ def run_incremental_sync(spark: SparkSession, source: str, sink: str, state: str
     cat, docs, affected, changed_sets, cursors, bounds = plan_incremental(spark, source, state_df,
                                                                           stage=work)
     staged = _stage(spark, docs, work + "/documents")
-    written = _write(spark, staged, sink, on_invalid)
+    written = deliver(spark, staged, sink, on_invalid)
     # The newest changed row of a table is its bound whenever the bound passes the
     # cursor (the bound is the table's greatest modified), so no extra scan is needed.
     new = {}

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docmirror import schemas
 
@@ -55,26 +56,33 @@ def snapshot_path(collection_dir: str, n: int) -> str:
     return f"{collection_dir}/{SNAPSHOT_PREFIX}{n:08d}"
 
 
-def empty_collection(spark: SparkSession) -> DataFrame:
-    from docmirror.session import literal_frame
-    return literal_frame(spark, [], schemas.STORED_DOC)
-
-
 def read_collection(spark: SparkSession, sink: str, index: str) -> DataFrame:
     """Latest complete snapshot of ``index``; an empty typed table when absent."""
-    cdir = f"{sink.rstrip('/')}/{index}"
-    snaps = snapshots(spark, cdir)
-    if not snaps:
-        return empty_collection(spark)
-    return spark.read.schema(schemas.STORED_DOC).parquet(snapshot_path(cdir, snaps[-1]))
+    return read_table(spark, f"{sink.rstrip('/')}/{index}", schemas.STORED_DOC)
 
 
 def write_snapshot(spark: SparkSession, sink: str, index: str, docs: DataFrame) -> str:
     """Write ``docs`` as the next snapshot of ``index`` and return its path."""
-    cdir = f"{sink.rstrip('/')}/{index}"
-    taken = [int(n[1:]) for n in list_dirs(spark, cdir)
+    return write_table(spark, f"{sink.rstrip('/')}/{index}",
+                       docs.select([F.col(f.name).cast(f.dataType) for f in schemas.STORED_DOC.fields]))
+
+
+def read_table(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Latest complete snapshot of the table in ``folder``; an empty typed table when absent."""
+    from docmirror.session import literal_frame
+    snaps = snapshots(spark, folder)
+    if not snaps:
+        return literal_frame(spark, [], schema)
+    return spark.read.schema(schema).parquet(snapshot_path(folder, snaps[-1]))
+
+
+def write_table(spark: SparkSession, folder: str, rows: DataFrame) -> str:
+    """Write ``rows`` as the next snapshot of the table in ``folder`` and return its path.
+
+    Folders that a stopped job left unfinished keep their numbers.
+    """
+    taken = [int(n[1:]) for n in list_dirs(spark, folder)
              if n.startswith(SNAPSHOT_PREFIX) and n[1:].isdigit()]
-    path = snapshot_path(cdir, max(taken, default=0) + 1)
-    (docs.select([F.col(f.name).cast(f.dataType) for f in schemas.STORED_DOC.fields])
-     .write.mode("errorifexists").parquet(path))
+    path = snapshot_path(folder, max(taken, default=0) + 1)
+    rows.write.mode("errorifexists").parquet(path)
     return path

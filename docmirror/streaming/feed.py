@@ -17,16 +17,18 @@ query restarts where it left off:
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docmirror import schemas
 from docmirror.functions.ids import uuid_key
-from docmirror.operators import bulk as B
 from docmirror.operators import documents as D
 from docmirror.operators import stored as S
-from docmirror.operators import validate as V
+from docmirror.operators.delivery import checked_rows, deliver
 from docmirror.session import literal_frame
 from docmirror.sources import store
 from docmirror.sources.tables import Catalog
@@ -100,23 +102,35 @@ def start_dedupe(spark: SparkSession, feed_path: str, out: str, checkpoint: str,
                  max_files_per_trigger: int | None = None, state_partitions: int | None = None):
     """Start the de-duplicating stream into the Parquet folder ``out``.
 
-    Each micro-batch appends the record numbers it saw first, as the folder
-    ``out/batch=<id>``; a replayed batch overwrites its own folder, so the
-    output holds every record number exactly once.
+    Each micro-batch writes the record numbers it saw first to a folder of its
+    own, ``out/stream=<id>/batch=<id>``, which a replay overwrites.  The stream's id
+    belongs to its checkpoint: a stream with a new checkpoint leaves earlier
+    output alone and adds only record numbers that it lacks.
     """
     stream = dedupe_stream(read_feed(spark, feed_path, max_files_per_trigger))
+    root = out.rstrip("/")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         new = (batch.where(F.col("first_batch") == F.col("last_batch"))
                .select("seq", "first.source_table", "first.row_id", "first.modified",
                        "first.received_at"))
-        new.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={batch_id}")
+        own = f"stream={_stream_id(spark, checkpoint)}"
+        earlier = [f"{root}/{d}" for d in store.list_dirs(spark, root) if d.startswith("stream=") and d != own]
+        if earlier:
+            seen = spark.read.option("basePath", root).parquet(*earlier).select("seq")
+            new = new.join(seen, "seq", "left_anti")
+        new.write.mode("overwrite").parquet(f"{root}/{own}/batch={batch_id}")
 
     writer = (stream.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
     return _start(spark, _trigger(writer, available_now, interval), state_partitions)
 
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id Spark gave the stream when it made the checkpoint; restarts keep it."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
 def read_dedupe(spark: SparkSession, out: str) -> DataFrame:
     """All records the de-duplicating stream has emitted."""
     if not store.exists(spark, out):
@@ -152,42 +166,19 @@ def latest_stream(feed: DataFrame) -> DataFrame:
                     F.col("best.received_at").alias("first_received_at"), "records"))
 
 
-_MARKER = T.StructType([T.StructField("batch", T.LongType()), T.StructField("snapshot", T.LongType())])
-
-
-def upsert_keyed(spark: SparkSession, table_dir: str, updates: DataFrame, keys: list[str],
-                 batch_id: int) -> None:
-    """Replace the rows of ``updates`` by ``keys`` in the snapshot table at ``table_dir``.
-
-    Each batch writes the next snapshot; a replayed batch id is skipped.
-    """
-    done = store.snapshots(spark, table_dir)
-    marker = f"{table_dir}/_batches/b{batch_id:012d}"
-    if store.exists(spark, marker):
-        return
-    current = (spark.read.parquet(store.snapshot_path(table_dir, done[-1])) if done
-               else literal_frame(spark, [], updates.schema))
-    merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    n = (done[-1] + 1) if done else 1
-    merged.write.mode("errorifexists").parquet(store.snapshot_path(table_dir, n))
-    literal_frame(spark, [(batch_id, n)], _MARKER).write.mode("overwrite").parquet(marker)
-
-
-def read_keyed(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    done = store.snapshots(spark, table_dir)
-    if not done:
-        return literal_frame(spark, [], schema)
-    return spark.read.schema(schema).parquet(store.snapshot_path(table_dir, done[-1]))
-
-
 def start_latest(spark: SparkSession, feed_path: str, table_dir: str, checkpoint: str,
                  available_now: bool = True, interval: str | None = None,
                  max_files_per_trigger: int | None = None, state_partitions: int | None = None):
-    """Start the stream keeping the latest change per entity row in ``table_dir``."""
+    """Start the stream keeping the latest change per entity row in ``table_dir``.
+
+    Each micro-batch replaces its rows by key, so a replayed one changes nothing.
+    A new checkpoint reads the feed from its start and ends at the same table.
+    """
     stream = latest_stream(read_feed(spark, feed_path, max_files_per_trigger))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_keyed(spark, table_dir, batch, ["source_table", "row_id"], batch_id)
+        current = store.read_table(spark, table_dir, LATEST_TABLE)
+        store.write_table(spark, table_dir, S.replace_rows(current, batch, ["source_table", "row_id"]))
 
     writer = (stream.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
@@ -196,13 +187,14 @@ def start_latest(spark: SparkSession, feed_path: str, table_dir: str, checkpoint
 
 # --- the live sync -----------------------------------------------------------------
 
-def documents_for_changes(cat: Catalog, changes: DataFrame, hot: list | None = None
-                          ) -> dict[str, DataFrame]:
+def documents_for_changes(spark: SparkSession, cat: Catalog, changes: DataFrame, stage: str,
+                          hot: list | None = None) -> dict[str, DataFrame]:
     """Documents touched by a set of change records, from the tables' current values.
 
     A film record yields its movie; a person or genre record yields its own
     document and the movies of every film linked to it.  Records naming rows
-    that do not exist yield nothing.
+    that do not exist yield nothing.  The ids of the films are written to ``stage``
+    once, for the three tables that are restricted to them.
     """
     keys = changes.select("source_table", uuid_key("row_id").alias("k")).distinct()
 
@@ -219,7 +211,8 @@ def documents_for_changes(cat: Catalog, changes: DataFrame, hot: list | None = N
     via_g = (cat.genre_film_work.select(uuid_key("film_work_id").alias("id"),
                                         uuid_key("genre_id").alias("g"))
              .join(genres.withColumnRenamed("id", "g"), "g", "left_semi").select("id"))
-    film_ids = films.unionByName(via_p).unionByName(via_g).distinct()
+    films.unionByName(via_p).unionByName(via_g).distinct().write.parquet(stage + "/films")
+    film_ids = spark.read.parquet(stage + "/films")
     from docmirror.plans.sync import affected_catalog
     sub = affected_catalog(cat, film_ids)
     return {
@@ -232,31 +225,14 @@ def documents_for_changes(cat: Catalog, changes: DataFrame, hot: list | None = N
 
 
 def apply_batch(spark: SparkSession, cat: Catalog, changes: DataFrame, sink: str,
-                batch_id: int, hot: list | None = None) -> None:
-    """Rebuild, validate and upsert the documents one micro-batch touches."""
-    marker = f"{sink.rstrip('/')}/_batches/b{batch_id:012d}"
-    if store.exists(spark, marker):
-        return
-    stage = f"{sink.rstrip('/')}/_stage/b{batch_id:012d}"
-    parts = []
-    for index, d in documents_for_changes(cat, changes, hot).items():
-        checked = V.with_faults(d, schemas.COLLECTIONS[index])
-        parts.append(checked.select(F.lit(index).alias("_index"), F.col("id").alias("_id"),
-                                    B.document_json(d).alias("_source"), "faults"))
-    B.union_collections(parts).write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    (staged.where(F.size("faults") > 0)
-     .select("_index", F.col("_id").alias("id"), "faults", F.col("_source").alias("document"),
-             F.lit(batch_id).alias("batch_id"))
-     .write.mode("append").parquet(f"{sink.rstrip('/')}/_rejects"))
-    valid = staged.where(F.size("faults") == 0).select("_index", "_id", "_source")
-    for index in schemas.COLLECTIONS:
-        new = valid.where(F.col("_index") == index)
-        if new.isEmpty():
-            continue
-        merged = S.upsert(store.read_collection(spark, sink, index), new)
-        store.write_snapshot(spark, sink, index, merged.drop("origin"))
-    literal_frame(spark, [(batch_id, 0)], _MARKER).write.mode("overwrite").parquet(marker)
+                hot: list | None = None) -> None:
+    """Rebuild, validate and upsert the documents one micro-batch touches.
+
+    Documents and rejects are replaced by key, so a replayed batch changes nothing.
+    """
+    stage = f"{sink.rstrip('/')}/_stage/{uuid.uuid4().hex}"
+    checked_rows(documents_for_changes(spark, cat, changes, stage, hot)).write.parquet(stage + "/documents")
+    deliver(spark, spark.read.parquet(stage + "/documents"), sink)
 
 
 def start_sync(spark: SparkSession, feed_path: str, source: str, sink: str, checkpoint: str,
@@ -267,7 +243,7 @@ def start_sync(spark: SparkSession, feed_path: str, source: str, sink: str, chec
 
     def each(batch: DataFrame, batch_id: int) -> None:
         cat = Catalog.load(spark, source)
-        apply_batch(spark, cat, batch, sink, batch_id, hot)
+        apply_batch(spark, cat, batch, sink, hot)
 
     writer = feed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()

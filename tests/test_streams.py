@@ -6,6 +6,7 @@ import os
 
 
 from docmirror import schemas
+from docmirror.operators.delivery import read_rejects
 from docmirror.sources import store
 from docmirror.streaming import feed as S
 from tests import fixture
@@ -52,7 +53,7 @@ def test_latest_keeps_newest_modified(spark, tmp_path):
     table, ck = str(tmp_path / "table"), str(tmp_path / "ck")
     S.start_latest(spark, feed, table, ck, max_files_per_trigger=1).awaitTermination()
     got = {(r["source_table"], r["row_id"]): (r["modified"], r["records"])
-           for r in S.read_keyed(spark, table, S.LATEST_TABLE).collect()}
+           for r in store.read_table(spark, table, S.LATEST_TABLE).collect()}
     assert got[("person", fixture.P(3))] == (dt.datetime(2021, 2, 1), 2)
     assert got[("film_work", fixture.F(1))] == (dt.datetime(2021, 1, 1), 2)
     assert got[("genre", fixture.G(2))][1] == 1
@@ -113,6 +114,54 @@ def test_latest_restart_equals_uninterrupted(spark, tmp_path):
     S.start_latest(spark, feed2, two, ck2, max_files_per_trigger=1).awaitTermination()
 
     def table(path):
-        return sorted(tuple(r) for r in S.read_keyed(spark, path, S.LATEST_TABLE).collect())
+        return sorted(tuple(r) for r in store.read_table(spark, path, S.LATEST_TABLE).collect())
 
     assert table(one) == table(two)
+
+
+def test_new_checkpoint_on_an_existing_sink_loses_nothing(spark, tmp_path):
+    """Batch numbers start anew with a checkpoint; later changes must still arrive, and only once."""
+    base = fixture.write(spark, str(tmp_path / "src"))
+    rows = _feed_rows()
+    old = _write_feed_files(spark, str(tmp_path / "old"), rows[:2])
+    every = _write_feed_files(spark, str(tmp_path / "all"), rows)
+    sink, table, out = (str(tmp_path / n) for n in ("sink", "table", "out"))
+    for feed, ck in ((old, str(tmp_path / "ck1")), (every, str(tmp_path / "ck2"))):
+        S.start_sync(spark, feed, base, sink, ck + "s").awaitTermination()
+        S.start_latest(spark, feed, table, ck + "l").awaitTermination()
+        S.start_dedupe(spark, feed, out, ck + "d").awaitTermination()
+    assert ("genres", fixture.G(2)) in {(i, d) for i, d, _ in _collections(spark, sink)}
+    latest = store.read_table(spark, table, S.LATEST_TABLE).collect()
+    assert sorted(r["records"] for r in latest) == [1, 1, 2, 2]
+    assert sorted(r["seq"] for r in S.read_dedupe(spark, out).collect()) == [1, 2, 3, 4, 5]
+
+
+def _forget_last_commit(checkpoint):
+    """Leave the checkpoint as a stop between a batch's write and its commit does."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_replayed_batches_change_nothing(spark, tmp_path):
+    base = fixture.write(spark, str(tmp_path / "src"))
+    # The film without a description is rejected in the replayed batch.
+    t = dt.datetime(2021, 3, 1)
+    feed = _write_feed_files(spark, str(tmp_path / "feed"), [*_feed_rows(), (6, "film_work", fixture.F(4), t, t)])
+    sink, table, out = (str(tmp_path / n) for n in ("sink", "table", "out"))
+
+    def run():
+        S.start_sync(spark, feed, base, sink, str(tmp_path / "s")).awaitTermination()
+        S.start_latest(spark, feed, table, str(tmp_path / "l")).awaitTermination()
+        S.start_dedupe(spark, feed, out, str(tmp_path / "d")).awaitTermination()
+        return (_collections(spark, sink), sorted(map(repr, read_rejects(spark, sink).collect())),
+                sorted(map(repr, store.read_table(spark, table, S.LATEST_TABLE).collect())),
+                sorted(map(repr, S.read_dedupe(spark, out).collect())))
+
+    first = run()
+    assert len(first[1]) == 1
+    for checkpoint in "sld":
+        _forget_last_commit(str(tmp_path / checkpoint))
+    assert run() == first

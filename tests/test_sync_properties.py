@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from docmirror import schemas
+from docmirror.operators.delivery import read_rejects
+from docmirror.operators.validate import InvalidDocumentError
 from docmirror.plans import sync
 from docmirror.sources import store
 from tests import fixture
@@ -37,13 +39,15 @@ def test_rejects_are_stored(spark, tmp_path):
     base = fixture.write(spark, str(tmp_path / "src"))
     sink = str(tmp_path / "sink")
     sync.run_full_sync(spark, base, sink, str(tmp_path / "state"), work=str(tmp_path / "w"))
-    rej = sorted((r["_index"], r["id"]) for r in spark.read.parquet(sink + "/_rejects").collect())
+    # A second pass must not repeat them.
+    sync.run_full_sync(spark, base, sink, str(tmp_path / "state"), work=str(tmp_path / "w2"))
+    rej = sorted((r["_index"], r["id"]) for r in read_rejects(spark, sink).collect())
     assert rej == [("genres", fixture.G(3)), ("movies", fixture.F(4)), ("movies", fixture.F(5))]
 
 
 def test_fail_mode_stops_before_writing(spark, tmp_path):
     base = fixture.write(spark, str(tmp_path / "src"))
-    with pytest.raises(Exception):
+    with pytest.raises(InvalidDocumentError):
         sync.run_full_sync(spark, base, str(tmp_path / "sink"), str(tmp_path / "state"),
                            on_invalid="fail", work=str(tmp_path / "w"))
     assert not os.path.exists(tmp_path / "state")
