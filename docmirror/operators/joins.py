@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, max_keys: int = 1000, min_rows: int = 100_000) -> list:
-    """Keys of ``df`` holding at least ``max(min_rows, rows / max_keys)`` rows.
+def hot_keys(df: DataFrame, key: str, max_keys: int = 1000) -> list:
+    """Keys of ``df`` holding at least ``rows / max_keys`` rows.
 
     ``rows`` counts the rows with a non-null key.  At most ``max_keys`` keys can
     qualify, so the returned list is bounded.
@@ -31,9 +31,7 @@ def hot_keys(df: DataFrame, key: str, max_keys: int = 1000, min_rows: int = 100_
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         total = counts.agg(F.sum("count")).first()[0] or 0
-        threshold = max(min_rows, -(-total // max_keys), 1)
-        if total < threshold:
-            return []
+        threshold = max(-(-total // max_keys), 1)
         rows = counts.where(F.col("count") >= threshold).select(key).collect()
         return [r[0] for r in rows]
     finally:

@@ -10,8 +10,8 @@ from docmirror.sources.tables import Catalog
 def test_hot_keys_bounded(spark):
     df = spark.createDataFrame([("hot",)] * 50 + [(f"k{i}",) for i in range(50)] + [(None,)] * 30,
                                "k string")
-    assert hot_keys(df, "k", max_keys=4, min_rows=1) == ["hot"]
-    assert hot_keys(df, "k", max_keys=1000, min_rows=1000) == []
+    assert hot_keys(df, "k", max_keys=4) == ["hot"]
+    assert hot_keys(df.where("k is null"), "k") == []
 
 
 def test_split_join_matches_plain_join(spark):
@@ -26,14 +26,10 @@ def test_split_join_matches_plain_join(spark):
 
 def test_movie_documents_with_hot_people(spark, sf001):
     cat = Catalog.load(spark, sf001)
-    hot = D.person_hot_keys(cat.person_film_work) or None
-    assert hot is None  # below the row threshold at this size
-    from docmirror.functions.ids import uuid_key
-    keys = cat.person_film_work.select(uuid_key("person_id").alias("person"))
-    forced = hot_keys(keys, "person", max_keys=50, min_rows=1)
-    assert forced
+    hot = D.person_hot_keys(cat.person_film_work)
+    assert 0 < len(hot) <= 1000
     args = (cat.film_work, cat.person, cat.genre, cat.person_film_work, cat.genre_film_work)
     plain = D.movie_documents(*args).select(F.to_json(F.struct("*")).alias("j"))
-    split = D.movie_documents(*args, hot=forced).select(F.to_json(F.struct("*")).alias("j"))
+    split = D.movie_documents(*args, hot=hot).select(F.to_json(F.struct("*")).alias("j"))
     assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
     assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
