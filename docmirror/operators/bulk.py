@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docmirror.functions.json import document_json, index_action
+from docmirror.functions.json import document_json, index_action, strict_object
 from docmirror.operators.ranking import global_position
 
 #: Most documents per bulk call, per collection.
@@ -84,15 +84,16 @@ def reply_items(responses: DataFrame) -> DataFrame:
     (the error object as JSON text or null), error_type, error_reason.  Null or
     unparsable bodies and replies without an items array give nothing.
     """
+    whole = F.when(strict_object(F.col("body")).isNotNull(), F.col("body"))
     parsed = responses.select("batch_id", "sent_at",
-                              F.from_json("body", _REPLY, {"mode": "PERMISSIVE"}).alias("r"))
+                              F.from_json(whole, _REPLY, {"mode": "PERMISSIVE"}).alias("r"))
     items = parsed.select("batch_id", "sent_at",
                           F.posexplode(F.col("r.items")).alias("item_pos", "item"))
     entries = items.select("batch_id", "sent_at", "item_pos",
                            F.explode_outer(F.map_entries("item")).alias("e"))
     err = F.col("e.value.error")
     err_obj = F.from_json(err, _ERROR)
-    has_error = err.isNotNull() & (F.trim(err) != "null")
+    has_error = strict_object(err).isNotNull()
     return entries.select(
         "batch_id", "sent_at", F.col("item_pos").cast("int").alias("item_pos"),
         F.col("e.key").alias("action"),

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from docmirror import schemas
 from docmirror.functions.ids import uuid_key
+from docmirror.functions.json import strict_object
 
 _NUMERIC = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 INT_MIN, INT_MAX = -2_147_483_648, 2_147_483_647
@@ -77,7 +78,7 @@ def parse_stored_documents(indexed_docs: DataFrame, index: str = "movies") -> Da
     """Stored documents of ``index`` read back into the typed document schema."""
     schema = schemas.COLLECTIONS[index]
     parsed = (indexed_docs.where(F.col("_index") == index)
-              .select("_id", F.try_parse_json("_source").alias("v"))
+              .select("_id", strict_object(F.col("_source")).alias("v"))
               .where(_vtype(F.col("v")).startswith("OBJECT")))
     return parsed.select("_id", *[typed_field(F.col("v"), f).alias(f.name) for f in schema.fields])
 
@@ -98,15 +99,17 @@ def enforce_mapping(indexed_docs: DataFrame) -> DataFrame:
     for index, schema in schemas.COLLECTIONS.items():
         declared = [f.name for f in schema.fields]
         docs = (indexed_docs.where(F.col("_index") == index)
-                .select("_index", "_id", "_source", F.try_parse_json("_source").alias("v")))
+                .select("_index", "_id", "_source", strict_object(F.col("_source")).alias("v")))
         is_obj = _vtype(F.col("v")).startswith("OBJECT")
         keys = F.json_object_keys("_source")
         top = F.filter(keys, lambda k: ~k.isin(*declared))
         nested = []
         ref_keys = [f.name for f in schemas.REF.fields]
         for name in _nested_fields(schema):
-            elems = F.coalesce(F.from_json(F.get_json_object("_source", f"$.{name}"),
-                                           T.ArrayType(T.StringType())), F.array())
+            nested_text = F.get_json_object("_source", f"$.{name}")
+            # The store takes a single object for an array of one.
+            elems = F.when(nested_text.startswith("{"), F.array(nested_text)).otherwise(
+                F.coalesce(F.from_json(nested_text, T.ArrayType(T.StringType())), F.array()))
             child = F.flatten(F.transform(elems, lambda e: F.coalesce(F.json_object_keys(e),
                                                                       F.array())))
             nested.append(F.transform(F.filter(child, lambda k: ~k.isin(*ref_keys)),
@@ -153,7 +156,7 @@ def _canonical_value(v: Column, field: T.StructField) -> Column:
 
 def _comparable(df: DataFrame, schema: T.StructType, prefix: str) -> DataFrame:
     # Parse once into its own column; the field projections then share it.
-    parsed = df.select("_index", "_id", "_source", F.try_parse_json("_source").alias("v"))
+    parsed = df.select("_index", "_id", "_source", strict_object(F.col("_source")).alias("v"))
     v = F.col("v")
     cols = [F.col("_index"), F.col("_id"),
             F.coalesce(F.json_object_keys("_source"), F.array()).alias(prefix + "keys")]

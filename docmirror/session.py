@@ -22,6 +22,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -63,11 +64,12 @@ def cluster_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
 def prepare_session(spark: SparkSession) -> None:
     """Prepare a session for the jobs.
 
-    Pins the session time zone to UTC (every instant in the jobs is UTC) and
-    makes sure Python workers can import this package (see :func:`ship_package`).
+    Pins the session time zone to UTC (every instant in the jobs is UTC), lets
+    JSON objects repeat a key, and makes sure Python workers can import this package (see :func:`ship_package`).
     """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     ship_package(spark)
 
 
