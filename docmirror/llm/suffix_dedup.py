@@ -187,7 +187,8 @@ _RUNS = "range int, run binary, doc long, first long, last long"
 def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, ranges: int) -> Iterator[pa.RecordBatch]:
     """Sort the repeated suffixes of a task's documents into runs, cut into ranges of their hashes.
 
-    A suffix starts with its seed's hash, so that ranges are even.  Of equal
+    A suffix starts with its seed's hash, scrambled again: chosen seeds have
+    small hashes, which would all fall into the first ranges.  Of equal
     suffixes in a run only the earliest is sent; the strings of the others are
     repeats, reported as (doc, first, last).
     """
@@ -225,7 +226,7 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, ranges: int) ->
         for doc, text, seeds in zip(batch.column("doc").to_pylist(), _unpacked(batch.column("packed")), batch.column("seeds")):
             at, hashes, first, last = chosen_positions(text, length)
             again = np.isin(hashes.view(np.int64), seeds.values.to_numpy())
-            for a, h, f, e in zip(*(x[again].tolist() for x in (at, hashes, first, last))):
+            for a, h, f, e in zip(*(x[again].tolist() for x in (at, mixed(hashes), first, last))):
                 items.append((h.to_bytes(8) + text[a: e + length], text[f:a], doc, f, e - f))
             if len(items) >= RUN:
                 yield run(items)
