@@ -16,6 +16,7 @@ import json
 import os
 import random
 import time
+import urllib.error
 import urllib.request
 from dataclasses import dataclass
 from typing import Callable, Iterator
@@ -65,7 +66,10 @@ def send_with_retry(send: Callable[[str], str], body: str, backoff: Backoff,
 
 
 class HttpTransport:
-    """POST newline-delimited bulk bodies to ``<endpoint>/_bulk``."""
+    """POST newline-delimited bulk bodies to ``<endpoint>/_bulk``.
+
+    An HTTP error status is an answer, not a lost connection: it is raised as it is.
+    """
 
     def __init__(self, endpoint: str, timeout: float = 30.0):
         self.url = endpoint.rstrip("/") + "/_bulk"
@@ -78,7 +82,7 @@ class HttpTransport:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 return resp.read().decode("utf-8")
         except OSError as e:
-            if isinstance(e, TimeoutError):
+            if isinstance(e, (TimeoutError, urllib.error.HTTPError)):
                 raise
             raise ConnectionError(str(e)) from e
 

@@ -12,18 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docmirror.session import staged
+
 
 def global_position(df: DataFrame, order_cols: list[str], group_col: str | None = None,
                     name: str = "position") -> DataFrame:
     """Add ``name``: the 0-based position of each row by ``order_cols`` (within ``group_col``).
 
     Order columns must make the order total (ties give arbitrary but distinct
-    positions).
+    positions).  The partitioned rows are written once: counts and positions then
+    rest on the same partitions.
     """
     keys = ([group_col] if group_col else []) + list(order_cols)
-    tagged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_mono", F.monotonically_increasing_id()))
+    tagged = staged(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                    .withColumn("_part", F.spark_partition_id())
+                    .withColumn("_mono", F.monotonically_increasing_id()), "positions")
     gcols = ["_part"] + ([group_col] if group_col else [])
     stats = tagged.groupBy(*gcols).agg(F.min("_mono").alias("_first"),
                                        F.count(F.lit(1)).alias("_n"))

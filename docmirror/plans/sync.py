@@ -35,7 +35,7 @@ from docmirror.operators import stored as S
 from docmirror.operators import validate as V
 from docmirror.operators.delivery import checked_rows, deliver
 from docmirror.plans.common import entity_tables, hot_people
-from docmirror.session import literal_frame, scratch_dir, prepare_session
+from docmirror.session import literal_frame, prepare_session, scratch_dir, staged
 from docmirror.sources import store
 from docmirror.sources.tables import Catalog, read_table
 
@@ -213,39 +213,41 @@ def full_build(spark: SparkSession, base: str) -> DataFrame:
     return B.union_collections(rows)
 
 
+def _figures(df: DataFrame, figures: dict) -> DataFrame:
+    """``(metric, value)`` rows of several aggregates of ``df``, worked out in one pass."""
+    rows = [F.struct(F.lit(name).alias("metric"), F.col(name).cast("bigint").alias("value")) for name in figures]
+    return df.agg(*[value.alias(name) for name, value in figures.items()]).select(F.inline(F.array(*rows)))
+
+
 def sync_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Counts describing one incremental pass from the saved cursors (no writes)."""
+    """Counts describing one incremental pass from the saved cursors (no collection is written)."""
     prepare_session(spark)
-    state_df = read_table(spark, base, "sync_state")
-    cat, docs, affected, (films, people, genres), cursors, bounds = plan_incremental(
-        spark, base, state_df)
-    movies_faults = V.with_faults(docs["movies"], schemas.MOVIE)
-    genres_valid, _ = V.split_valid(docs["genres"], schemas.GENRE_DOC)
-    persons_valid, _ = V.split_valid(docs["persons"], schemas.PERSON_DOC)
-
-    def n(df, name, col="id"):
-        return df.agg(F.countDistinct(col).alias("value")).select(F.lit(name).alias("metric"),
-                                                                   "value")
-    parts = [
-        n(films, "changed_film_work"), n(people, "changed_person"), n(genres, "changed_genre"),
-        n(affected.where("via_person"), "films_via_person"),
-        n(affected.where("via_genre"), "films_via_genre"),
-        n(affected, "affected_films"),
-        n(movies_faults.where(F.size("faults") == 0), "movies_written"),
-        n(movies_faults.where(F.size("faults") > 0), "movies_rejected"),
-        n(genres_valid, "genres_written"), n(persons_valid, "persons_written"),
-    ]
-    return B.union_collections(parts).select("metric", F.col("value").cast("bigint"))
+    _, docs, affected, changed, _, _ = plan_incremental(
+        spark, base, read_table(spark, base, "sync_state"), stage=scratch_dir(spark, "sync-metrics"))
+    checked = (checked_rows(docs).where(F.col("_id").isNotNull())
+               .select("_index", "_id", (F.size("faults") == 0).alias("valid")).distinct())
+    valid, index = F.col("valid"), F.col("_index")
+    parts = [_figures(rows, {f"changed_{table}": F.countDistinct("id")})
+             for table, rows in zip(("film_work", "person", "genre"), changed)]
+    parts.append(_figures(affected, {
+        "films_via_person": F.count_if("via_person"), "films_via_genre": F.count_if("via_genre"),
+        "affected_films": F.count("id")}))
+    parts.append(_figures(checked, {
+        "movies_written": F.count_if((index == "movies") & valid),
+        "movies_rejected": F.count_if((index == "movies") & ~valid),
+        "genres_written": F.count_if((index == "genres") & valid),
+        "persons_written": F.count_if((index == "persons") & valid)}))
+    return B.union_collections(parts)
 
 
 def bulk_chunks(spark: SparkSession, base: str) -> DataFrame:
     """Bulk chunk of each document a full sync writes, 100 per chunk and collection."""
-    return B.bulk_chunks(full_build(spark, base))
+    return B.bulk_chunks(staged(full_build(spark, base).select("_index", "_id"), "bulk-ids"))
 
 
 def bulk_export(spark: SparkSession, base: str) -> DataFrame:
     """Action-and-document payload of every valid document, written per collection."""
-    payload = B.bulk_payload(full_build(spark, base))
+    payload = staged(B.bulk_payload(full_build(spark, base)), "bulk-payload")
     B.write_payload(payload, scratch_dir(spark, "bulk-export"))
     return payload
 
@@ -257,8 +259,10 @@ def index_diff(spark: SparkSession, base: str) -> DataFrame:
 
 def bulk_deletes(spark: SparkSession, base: str) -> DataFrame:
     """Delete actions for stored documents that a full build no longer produces."""
-    orphans = index_diff(spark, base).where(F.col("status") == "orphan")
-    payload = B.delete_payload(orphans)
+    built = full_build(spark, base).select("_index", "_id")
+    stored = (read_table(spark, base, "indexed_docs").where(F.col("_index").isin(*schemas.COLLECTIONS))
+              .select("_index", uuid_key("_id").alias("_id")))
+    payload = staged(B.delete_payload(stored.join(built, ["_index", "_id"], "left_anti")), "delete-payload")
     B.write_payload(payload, scratch_dir(spark, "bulk-deletes"))
     return payload
 

@@ -104,13 +104,16 @@ def ship_package(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and scratch tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``.  Only when it is unset, as in
-    local runs and tests, a fresh folder is created and registered.
+    Uses the cluster's ``spark.checkpoint.dir``.  A local session may leave it
+    unset: a fresh folder is then created and registered.  On a cluster that is an
+    error, since every machine would write to a disk of its own.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         configured = tempfile.mkdtemp(prefix="docmirror-")
         spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)
@@ -126,6 +129,18 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return base.rstrip("/") + "/" + stamp
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and return it as a table.
+
+    Later steps read the written rows, so nothing above is computed twice, a
+    lost executor costs only its own tasks, and row-dependent choices stay fixed.
+    """
+    prepare_session(df.sparkSession)
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _counter():
     n = 0
     while True:

@@ -179,3 +179,19 @@ def test_payload_folders_keep_pairs(spark, tmp_path):
     assert len(text) == 4
     pairs = list(zip(text[0::2], text[1::2]))
     assert sorted(json.loads(a)["index"]["_id"] for a, _ in pairs) == ["a", "c"]
+
+
+def test_http_error_status_is_not_retried(monkeypatch):
+    import urllib.error
+
+    from docmirror.operators import bulk_writer as W
+    calls = []
+
+    def refuse(request, timeout):
+        calls.append(request.full_url)
+        raise urllib.error.HTTPError(request.full_url, 413, "Payload Too Large", None, None)
+
+    monkeypatch.setattr(W.urllib.request, "urlopen", refuse)
+    with pytest.raises(urllib.error.HTTPError):
+        W.send_with_retry(W.HttpTransport("http://store.invalid"), "{}\n", W.Backoff(), sleep=calls.append)
+    assert calls == ["http://store.invalid/_bulk"]
