@@ -204,7 +204,7 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, ranges: int) ->
         for item in items:
             if last is not None and item[:2] == last:
                 if item != same:  # a row that repeats its document says nothing new
-                    rows.append((range_of(item), None, item[2], item[3], item[3] + item[4]))
+                    rows.append((item[2] % ranges, None, item[2], item[3], item[3] + item[4]))
             else:
                 kept.append(item)
                 last = item[:2]
