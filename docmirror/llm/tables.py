@@ -4,23 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docmirror.session import prepare_session, scratch_dir
+from docmirror.session import prepare_session, staged
 from docmirror.sources.tables import table_path
 
+__all__ = ["staged", "text_table"]
+
 
 def text_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The table ``<base>/<name>.parquet`` as stored; Spark plans the splits."""
     prepare_session(spark)
     return spark.read.parquet(table_path(base, name))
-
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and return it as a table.
-
-    Later steps read the written rows, so nothing above is computed twice, a
-    lost executor costs only its own tasks, and row-dependent choices stay fixed.
-    """
-    prepare_session(df.sparkSession)
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
