@@ -28,7 +28,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Take lines out of documents that over a tenth of their source's documents repeat."""
+    """Take lines out of documents that over one percent of their source's documents repeat."""
     return drop_boilerplate(docs, "source").select(*docs.columns)
 
 

@@ -1,4 +1,4 @@
-"""Boilerplate lines: drop lines that a large share of a site's pages repeat.
+"""Boilerplate lines: drop lines that many of a site's pages repeat.
 
 Only built-in functions are used.  The lines over the ratio are few per site
 (at most the mean number of lines per page divided by the ratio), so the text
@@ -38,12 +38,14 @@ def boilerplate_lines(pages: DataFrame, host: str, text: str, ratio: float, min_
             .groupBy(held["_host"]).agg(F.collect_list("_key").alias("_drop")))
 
 
-def drop_boilerplate(pages: DataFrame, host: str, text: str = "text", ratio: float = 0.1,
+def drop_boilerplate(pages: DataFrame, host: str, text: str = "text", ratio: float = 0.01,
                      min_pages: int = 5) -> DataFrame:
     """Remove from ``text`` the lines that more than ``ratio`` of the host's pages hold.
 
-    A line needs ``min_pages`` different pages to count, so small hosts lose
-    nothing by chance.  Lines are compared without surrounding white space;
+    Otherwise different pages hardly ever share a whole line by chance, and most
+    boilerplate stands in one section or template of a site only, so one page in
+    a hundred is enough.  A line also needs ``min_pages`` different pages to count,
+    so small hosts lose nothing by chance.  Lines are compared without surrounding white space;
     blank lines stay.  Adds ``n_lines`` and ``n_dropped``.  Null hosts form one
     host; a null text stays null with no lines, and an empty one has one blank
     line.  Every input row gives one row, repeated rows included.  Input columns

@@ -25,7 +25,7 @@ from docmirror.llm.warc import round_trip
 
 
 def site_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Documents without the lines that over a tenth of their source's documents repeat."""
+    """Documents without the lines that over one percent of their source's documents repeat."""
     docs = text_table(spark, base, "documents").select("doc_id", "source", "text")
     return drop_boilerplate(docs, "source").select("doc_id", "n_lines", "n_dropped", "text")
 

@@ -156,6 +156,16 @@ def test_boilerplate_lines(spark, empty):
     assert drop_boilerplate(empty, "source").count() == 0
 
 
+def test_boilerplate_of_one_section(spark):
+    """A line on 3% of a large site's pages goes; lines on 4 pages, or on half a percent of them, stay."""
+    def text(i):
+        return "\n".join([prose(i, 8)] + ["All rights reserved."] * (i < 36) + ["A quote"] * (i < 4) + ["A saying"] * (i < 6))
+
+    docs = spark.createDataFrame([(i, text(i), None, "host", "x", "y") for i in range(1200)], SCHEMA)
+    got = {r.doc_id: r.text for r in drop_boilerplate(docs, "source").collect()}
+    assert got == {i: text(i).replace("\nAll rights reserved.", "") for i in range(1200)}
+
+
 def test_top_scores(spark):
     r = random.Random(1)
     rows = [(i, [r.uniform(-1, 1) for _ in range(9)]) for i in range(300)] + [(300, None), (301, [float("nan")])]
