@@ -2,12 +2,15 @@
 
 Paragraphs give points for their length and commas to the elements around them,
 less the share of their text inside links.  The best container is kept with the
-siblings that score well; page furniture is left out before scoring.
+siblings that score well; page furniture is left out before scoring.  An
+element that only its name, its role or being a form tells as furniture stays
+when the article lies in it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -20,15 +23,17 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt
                       ruby s samp small span strike strong sub sup td th time tt u var wbr""".split())
 #: Elements that never hold the text of an article.
-FURNITURE = frozenset("""head script style noscript template nav footer aside form button select option textarea
+FURNITURE = frozenset("""head script style noscript template nav footer aside button select option textarea
                          iframe object embed svg canvas audio video map dialog menu""".split())
-#: The same, told by the element's role, class or id.
+#: Furniture told by the element's role, class or id, unless the article lies in it.
 ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog dialog form menu menubar".split())
 NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner
                      cookie cookies consent gdpr notice notification alert popup modal overlay newsletter subscribe
                      subscription signup login paywall sidebar menu menubar nav navbar navigation breadcrumb
                      breadcrumbs pagination pager toc footer masthead comment comments commentlist disqus reply
                      replies respond share sharing social related recommended recommendations widget toolbar""".split())
+#: Names of what readers write, which can be longer than the article.
+REPLIES = frozenset("comment comments commentlist disqus reply replies respond".split())
 #: Elements that another one starting (or a parent ending) closes without an end tag.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
@@ -37,11 +42,30 @@ LEVELS = 5
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "first", "last", "dropped", "link", "score")
+    __slots__ = ("tag", "parent", "first", "last", "dropped", "link", "score", "article", "suspect")
 
     def __init__(self, tag: str, parent: _Element | None, first: int, dropped: bool, link: bool):
         self.tag, self.parent, self.first, self.last = tag, parent, first, None
         self.dropped, self.link, self.score = dropped, link, 0.0
+        #: The nearest <article> or <main>, and the nearest suspect, around the element or itself.
+        self.article: _Element | None = self if tag in ("article", "main") else parent and parent.article
+        self.suspect: _Suspect | None = parent and parent.suspect
+
+
+class _Suspect:
+    """An element that looks like furniture; whether it is, the text in it and around it tells."""
+
+    __slots__ = ("around", "article", "whole", "replies", "dropped")
+
+    def __init__(self, element: _Element, names: set[str], whole: bool):
+        self.around, self.article = element.suspect, element.article
+        self.whole, self.replies, self.dropped = whole, not REPLIES.isdisjoint(names), True
+
+    def chain(self) -> Iterator[_Suspect]:
+        s = self
+        while s:
+            yield s
+            s = s.around
 
 
 def _is_furniture(tag: str, attributes: dict[str, str | None], inside: set[str]) -> bool:
@@ -49,12 +73,20 @@ def _is_furniture(tag: str, attributes: dict[str, str | None], inside: set[str])
         return True
     if tag in ("html", "body", "article", "main"):
         return False
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or (attributes.get("role") or "") in ROLES:
-        return True
-    if re.search(r"display\s*:\s*none", attributes.get("style") or "", re.I):
-        return True
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()
-    return bool(names.strip()) and not NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    return ("hidden" in attributes or attributes.get("aria-hidden") == "true"
+            or bool(re.search(r"display\s*:\s*none", attributes.get("style") or "", re.I)))
+
+
+def _suspect(element: _Element, attributes: dict[str, str | None]) -> _Suspect | None:
+    """The element as a suspect, if its tag, role, class or id makes it one."""
+    if element.tag in ("html", "body", "article", "main"):
+        return None
+    classes, name = (attributes.get("class") or "").lower(), (attributes.get("id") or "").lower()
+    words = NAMES.intersection(re.split(r"[^a-z]+", f"{classes} {name}")) if classes or name else set()
+    told = element.tag == "form" or (attributes.get("role") or "") in ROLES
+    if not told and not words:
+        return None
+    return _Suspect(element, words, told or not NAMES.isdisjoint(classes.split()))
 
 
 class _Page(HTMLParser):
@@ -67,6 +99,10 @@ class _Page(HTMLParser):
         self.blocks: list[tuple[_Element, str, int]] = []  # element, text, characters in links
         self.parts: list[str] = []
         self.linked = 0
+        self.suspects: list[_Suspect] = []
+        self.doubts: dict[int, _Element] = {}  # the parts that lie in suspects
+        self.doubtful: dict[int, tuple[list[str], dict[int, _Element]]] = {}  # the blocks with such parts
+        self.split_mains: set[_Element] = set()  # each <main> with an <article> in it
 
     def end_block(self) -> None:
         if self.parts:
@@ -75,8 +111,12 @@ class _Page(HTMLParser):
                 holder = self.at
                 while holder.tag in INLINE and holder.parent:
                     holder = holder.parent
+                if self.doubts:
+                    self.doubtful[len(self.blocks)] = self.parts, self.doubts
                 self.blocks.append((holder, text, min(self.linked, len(text))))
             self.parts, self.linked = [], 0
+            if self.doubts:
+                self.doubts = {}
 
     def close_element(self) -> None:
         if self.at.tag not in INLINE:
@@ -115,7 +155,16 @@ class _Page(HTMLParser):
             self.end_block()
         inside = {t for t in ("article", "main") if self.open.get(t)}
         dropped = self.at.dropped or _is_furniture(tag, dict(attributes), inside)
+        around = self.at.article
         self.at = _Element(tag, self.at, len(self.blocks), dropped, self.at.link or tag == "a")
+        if tag == "article" and around and around.tag == "main":
+            self.split_mains.add(around)
+        # Names in code tell its syntax.
+        if not dropped and not self.open.get("pre") and not self.open.get("code"):
+            suspect = _suspect(self.at, dict(attributes))
+            if suspect:
+                self.at.suspect = suspect
+                self.suspects.append(suspect)
         self.elements.append(self.at)
         self.open[tag] = self.open.get(tag, 0) + 1
 
@@ -128,6 +177,8 @@ class _Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.at.dropped:
+            if self.at.suspect:
+                self.doubts[len(self.parts)] = self.at
             self.parts.append(data)
             if self.at.link:
                 self.linked += len(data)
@@ -138,10 +189,55 @@ class _Page(HTMLParser):
             self.close_element()
         self.end_block()
         self.root.last = len(self.blocks)
+        if self.doubtful:
+            self.judge_suspects()
+            for i, (parts, doubts) in self.doubtful.items():
+                gone = {j: e for j, e in doubts.items() if e.suspect.dropped}
+                if gone:
+                    holder, _, linked = self.blocks[i]
+                    text = " ".join("".join([x for j, x in enumerate(parts) if j not in gone]).split())
+                    linked -= sum(len(parts[j]) for j, e in gone.items() if e.link)
+                    self.blocks[i] = holder, text, min(max(linked, 0), len(text))
+
+    def judge_suspects(self) -> None:
+        """Clear the suspects that hold the page's longest article or most of its text outside links."""
+        total = paragraphs = 0
+        articles: Counter[_Element] = Counter()
+        held: Counter[_Suspect] = Counter()
+        held_paragraphs: Counter[_Suspect] = Counter()
+        inside: dict[_Suspect, Counter[_Element]] = {}
+        for i, (holder, text, linked) in enumerate(self.blocks):
+            n, paragraph = len(text) - linked, holder.tag in ("p", "pre", "blockquote")
+            total += n
+            paragraphs += n * paragraph
+            if holder.article:
+                articles[holder.article] += n
+            parts, doubts = self.doubtful.get(i, ((), {}))
+            for j, e in doubts.items():
+                n = 0 if e.link else len(parts[j].strip())
+                for s in e.suspect.chain():
+                    held[s] += n
+                    held_paragraphs[s] += n * paragraph
+                    if e.article is not s.article:
+                        inside.setdefault(s, Counter())[e.article] += n
+        longest = max(articles.values(), default=0)
+        for s in self.suspects:  # outer ones come first
+            if s.around and s.around.dropped:
+                continue
+            own = max((articles[a] for a in inside.get(s, ())), default=0)
+            # Inside an article a word of a name may be its subject; only replies and teasers are articles again.
+            by_subject = not s.whole and s.article and s.article not in self.split_mains and s not in inside
+            if own < longest:  # the article may be short and its advertisement long, but not in paragraphs
+                most = not s.replies and held_paragraphs[s] > 0.5 * paragraphs
+            else:
+                most = held[s] > total * (0.9 if s.replies else 0.5)
+            s.dropped = not (by_subject or 0 < longest == own or most)
 
 
 def _score(page: _Page) -> None:
     for element, text, linked in page.blocks:
+        if not text:
+            continue
         points = 1 + sum(map(text.count, ",،、，")) + min(len(text) / 100, 3)
         points *= 1 - linked / len(text)
         # A paragraph speaks for the element around it, loose text for its own.
@@ -158,7 +254,7 @@ def main_text(html: str) -> str:
     page = _Page()
     page.feed(html)
     page.finish()
-    if not page.blocks:
+    if not any(text for _, text, _ in page.blocks):
         return ""
     _score(page)
     size, linked = [0], [0]
@@ -169,7 +265,7 @@ def main_text(html: str) -> str:
     def link_density(e: _Element) -> float:
         return (linked[e.last] - linked[e.first]) / max(1, size[e.last] - size[e.first])
 
-    best = max((e for e in page.elements if e.last > e.first), key=lambda e: e.score * (1 - link_density(e)))
+    best = max((e for e in page.elements if size[e.last] > size[e.first]), key=lambda e: e.score * (1 - link_density(e)))
     for e in _ancestors(best):
         if e.tag in ("article", "main"):
             best = e
@@ -177,11 +273,11 @@ def main_text(html: str) -> str:
     keep = [(best.first, best.last)]
     enough = max(10.0, 0.2 * best.score)
     for e in page.elements:
-        if e.parent is best.parent and e is not best and e.last > e.first:
+        if e.parent is best.parent and e is not best and size[e.last] > size[e.first]:
             plain = e.tag == "p" and link_density(e) < 0.25
             if plain or e.tag == "h1" or e.score * (1 - link_density(e)) >= enough:
                 keep.append((e.first, e.last))
-    return "\n".join(page.blocks[i][1] for first, last in sorted(keep) for i in range(first, last))
+    return "\n".join(page.blocks[i][1] for first, last in sorted(keep) for i in range(first, last) if page.blocks[i][1])
 
 
 def _ancestors(e: _Element | None) -> Iterator[_Element]:

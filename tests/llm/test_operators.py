@@ -148,6 +148,24 @@ def test_main_text():
     assert html_text.main_text("") == ""
 
 
+def test_article_inside_named_elements():
+    """A name, a role or a form does not drop the article itself, nor parts named after their subject."""
+    article = """<h1>Title</h1><p>First, with commas, and some length to it.</p>
+    <section id="related-work"><h2 id="sharing-data">Sharing data</h2><p>Others did so, too.</p></section>
+    <pre><span class="comment"># note</span> x = 1</pre>"""
+    want = "Title\nFirst, with commas, and some length to it.\nSharing data\nOthers did so, too.\n# note x = 1"
+    extras = """<div class="sidebar"><p>Hot, new, offers.</p></div><div id="comments" class="comments-area">
+    <article class="comment"><p>Nice, post.</p></article><article class="comment"><p>Yes, very.</p></article></div>"""
+    for start, end in (("<div class='site has-sidebar'>", "</div>"), ("<form id=f>", "</form>"),
+                       ("<div role=form>", "</div>"), ("<main><div class=widget>", "</div></main>")):
+        for tag in ("article", "main") if "main" not in start else ("article",):
+            page = f"<body>{start}<{tag}>{article}</{tag}>{extras}{end}<form><p>Search, here.</p></form></body>"
+            assert html_text.main_text(page) == want, page
+        plain = "<div><p>One, two, three, and more of it.</p><p>Four, five, and the end.</p></div>"
+        page = f"<body>{start}{plain}<div class=sidebar><p>Offers.</p></div>{end}</body>"
+        assert html_text.main_text(page) == "One, two, three, and more of it.\nFour, five, and the end.", page
+
+
 def test_boilerplate_lines(spark, empty):
     rows = [(i, f"Subscribe\n{prose(i, 5)}", None, "host") for i in range(20)] + [(99, None, None, None)]
     docs = spark.createDataFrame([(*r, "x", "y") for r in rows], SCHEMA)
