@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -38,15 +38,17 @@ REPLIES = frozenset("comment comments commentlist disqus reply replies respond".
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table div article section main body html td th blockquote aside nav footer".split())
+#: Elements that belong to the text around them, however short they are.
+PARTS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl li dt dd tr pre blockquote table figure".split())
 LEVELS = 5
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "first", "last", "dropped", "link", "score", "article", "suspect")
+    __slots__ = ("tag", "parent", "first", "last", "dropped", "link", "score", "article", "suspect", "kind")
 
-    def __init__(self, tag: str, parent: _Element | None, first: int, dropped: bool, link: bool):
+    def __init__(self, tag: str, parent: _Element | None, first: int, dropped: bool, link: bool, kind: str = ""):
         self.tag, self.parent, self.first, self.last = tag, parent, first, None
-        self.dropped, self.link, self.score = dropped, link, 0.0
+        self.dropped, self.link, self.score, self.kind = dropped, link, 0.0, kind
         #: The nearest <article> or <main>, and the nearest suspect, around the element or itself.
         self.article: _Element | None = self if tag in ("article", "main") else parent and parent.article
         self.suspect: _Suspect | None = parent and parent.suspect
@@ -61,12 +63,6 @@ class _Suspect:
         self.around, self.article = element.suspect, element.article
         self.whole, self.replies, self.dropped = whole, not REPLIES.isdisjoint(names), True
 
-    def chain(self) -> Iterator[_Suspect]:
-        s = self
-        while s:
-            yield s
-            s = s.around
-
 
 def _is_furniture(tag: str, attributes: dict[str, str | None], inside: set[str]) -> bool:
     if tag in FURNITURE or tag == "header" and not inside & {"article", "main"}:
@@ -156,7 +152,8 @@ class _Page(HTMLParser):
         inside = {t for t in ("article", "main") if self.open.get(t)}
         dropped = self.at.dropped or _is_furniture(tag, dict(attributes), inside)
         around = self.at.article
-        self.at = _Element(tag, self.at, len(self.blocks), dropped, self.at.link or tag == "a")
+        self.at = _Element(tag, self.at, len(self.blocks), dropped, self.at.link or tag == "a",
+                           next((v or "" for k, v in attributes if k == "class"), ""))
         if tag == "article" and around and around.tag == "main":
             self.split_mains.add(around)
         # Names in code tell its syntax.
@@ -203,9 +200,9 @@ class _Page(HTMLParser):
         """Clear the suspects that hold the page's longest article or most of its text outside links."""
         total = paragraphs = 0
         articles: Counter[_Element] = Counter()
+        inside: dict[_Suspect, set[_Element]] = {}
         held: Counter[_Suspect] = Counter()
         held_paragraphs: Counter[_Suspect] = Counter()
-        inside: dict[_Suspect, Counter[_Element]] = {}
         for i, (holder, text, linked) in enumerate(self.blocks):
             n, paragraph = len(text) - linked, holder.tag in ("p", "pre", "blockquote")
             total += n
@@ -215,18 +212,26 @@ class _Page(HTMLParser):
             parts, doubts = self.doubtful.get(i, ((), {}))
             for j, e in doubts.items():
                 n = 0 if e.link else len(parts[j].strip())
-                for s in e.suspect.chain():
-                    held[s] += n
-                    held_paragraphs[s] += n * paragraph
-                    if e.article is not s.article:
-                        inside.setdefault(s, Counter())[e.article] += n
+                held[e.suspect] += n
+                held_paragraphs[e.suspect] += n * paragraph
+                if e.article is not e.suspect.article:
+                    inside.setdefault(e.suspect, set()).add(e.article)
         longest = max(articles.values(), default=0)
+        # The longest article in each suspect; inner suspects come last and add to those around them.
+        longest_in = {s: max(articles[a] for a in found) for s, found in inside.items()}
+        for s in reversed(self.suspects):
+            if s.around and s in held:
+                held[s.around] += held[s]
+                held_paragraphs[s.around] += held_paragraphs[s]
+                if s in longest_in or s.article is not s.around.article:
+                    longest_in[s.around] = max(longest_in.get(s.around, 0), longest_in.get(s, 0),
+                                               articles[s.article] if s.article is not s.around.article else 0)
         for s in self.suspects:  # outer ones come first
             if s.around and s.around.dropped:
                 continue
-            own = max((articles[a] for a in inside.get(s, ())), default=0)
+            own = longest_in.get(s, 0)
             # Inside an article a word of a name may be its subject; only replies and teasers are articles again.
-            by_subject = not s.whole and s.article and s.article not in self.split_mains and s not in inside
+            by_subject = not s.whole and s.article and s.article not in self.split_mains and s not in longest_in
             if own < longest:  # the article may be short and its advertisement long, but not in paragraphs
                 most = not s.replies and held_paragraphs[s] > 0.5 * paragraphs
             else:
@@ -270,6 +275,8 @@ def main_text(html: str) -> str:
         if e.tag in ("article", "main"):
             best = e
             break
+    if not best.article:
+        return _joined(page, _sections(page, best, size, link_density))
     keep = [(best.first, best.last)]
     enough = max(10.0, 0.2 * best.score)
     for e in page.elements:
@@ -277,7 +284,52 @@ def main_text(html: str) -> str:
             plain = e.tag == "p" and link_density(e) < 0.25
             if plain or e.tag == "h1" or e.score * (1 - link_density(e)) >= enough:
                 keep.append((e.first, e.last))
-    return "\n".join(page.blocks[i][1] for first, last in sorted(keep) for i in range(first, last) if page.blocks[i][1])
+    return _joined(page, {i for first, last in keep for i in range(first, last)})
+
+
+def _joined(page: _Page, keep: set[int]) -> str:
+    return "\n".join(page.blocks[i][1] for i in sorted(keep) if page.blocks[i][1])
+
+
+def _sections(page: _Page, best: _Element, size: list[int], link_density: Callable[[_Element], float]) -> set[int]:
+    """The blocks of ``best`` and of the other sections of its text, which may lie beside any element around it.
+
+    Beside ``best`` itself every element with a paragraph, or of the same kind, counts
+    as a section; further out only those that score well, or have a paragraph and are
+    of the same kind as the element they stand beside.  What lies between two sections is kept, unless it is mostly links.
+    """
+    enough = max(10.0, 0.2 * best.score)
+    while best.parent and size[best.parent.last] - size[best.parent.first] == size[best.last] - size[best.first]:
+        best = best.parent
+    children: dict[_Element, list[_Element]] = {}
+    around = set(_ancestors(best.parent))
+    for e in page.elements:
+        if e.parent in around and size[e.last] > size[e.first]:
+            children.setdefault(e.parent, []).append(e)
+
+    def is_section(e: _Element, beside: _Element) -> bool:
+        if link_density(e) >= 0.25:
+            return False
+        if beside is best and e.tag in PARTS or e.score * (1 - link_density(e)) >= enough:
+            return True
+        alike = e.tag not in PARTS and (e.tag == "section" or (e.tag, e.kind) == (beside.tag, beside.kind))
+        if alike and beside is best:
+            return True
+        return (alike or beside is best) and any(
+            holder.tag in ("p", "pre", "blockquote") for holder, text, _ in page.blocks[e.first:e.last] if text)
+
+    keep, at = set(range(best.first, best.last)), best
+    while at.parent:
+        beside = children[at.parent]
+        sections = [e for e in beside if e is at or e.tag == "h1" or is_section(e, at)]
+        first, last = sections[0], sections[-1]
+        between = {*range(first.first, at.first), *range(at.last, last.last)}
+        for e in beside:
+            if e not in sections and e.tag not in PARTS and link_density(e) >= 0.5:
+                between.difference_update(range(e.first, e.last))
+        keep |= between
+        at = at.parent
+    return keep
 
 
 def _ancestors(e: _Element | None) -> Iterator[_Element]:

@@ -166,6 +166,21 @@ def test_article_inside_named_elements():
         assert html_text.main_text(page) == "One, two, three, and more of it.\nFour, five, and the end.", page
 
 
+def test_text_in_several_sections():
+    """Without an <article>, short sections and what stands between sections belong to the text."""
+    long = "".join(f"<p>Part {i}, with commas, and more, {'word ' * 40}</p>" for i in range(6))
+    menu = "<div><a href=a>One</a> <a href=b>Two</a></div>"
+    for start, end in (("<div class=part>", "</div>"), ("<section>", "</section>"),
+                       ("<div class=column><div>", "</div></div>")):
+        page = f"""<body>{menu}<div id=page><h2>Start</h2>{start}{long}{end}<h2>Code</h2><pre>x = 1</pre>{menu}
+        <ul><li>a point</li></ul><blockquote>Said so.</blockquote>{start}<p>The end.</p>{end}</div>{menu}
+        <div class=legal>All rights reserved</div></body>"""
+        got = html_text.main_text(page).split("\n")
+        assert [x for x in got if not x.startswith("Part ")] == [
+            "Start", "Code", "x = 1", "a point", "Said so.", "The end."], got
+        assert len(got) == 12
+
+
 def test_boilerplate_lines(spark, empty):
     rows = [(i, f"Subscribe\n{prose(i, 5)}", None, "host") for i in range(20)] + [(99, None, None, None)]
     docs = spark.createDataFrame([(*r, "x", "y") for r in rows], SCHEMA)
