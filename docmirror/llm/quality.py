@@ -18,18 +18,20 @@ SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 #: Characters that prose rarely holds.
 SYMBOL_PATTERN = "[#*$%&|<>]"
 
-#: Frequent lower-case function words of English, French, German and Spanish.
+#: Frequent function words of English, French, German and Spanish, in lower case.
 STOP_WORDS = ("the", "of", "and", "to", "in", "is", "that", "for", "it", "with",
               "le", "la", "les", "de", "des", "et", "un", "une", "que", "en",
               "der", "die", "das", "und", "zu", "von", "den", "mit", "ein", "ist",
               "el", "los", "las", "y", "del", "por", "con", "para", "una", "se")
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 
 
 @dataclass(frozen=True)
 class Rule:
     """A document passes while ``lowest <= part / whole <= highest``.
 
-    A ``whole`` below ``judged_from`` is too little to judge by this ratio and passes.
+    A ``whole`` below ``judged_from`` is too little to judge by this ratio and passes,
+    and so does a null ``part``.
     """
 
     name: str
@@ -86,8 +88,20 @@ def _paired(left: str, right: str, ahead: int) -> Column:
     return F.zip_with(left, later, lambda a, b: F.xxhash64(a, b))
 
 
-def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add word, symbol, line and repetition counts of ``text`` (null counts as empty)."""
+def _has_listed_language(docs: DataFrame, body: Column, language: str) -> Column:
+    """Whether the stop words cover the text's language; one of unknown language counts if its letters are mostly Latin."""
+    latin = 2 * F.regexp_count(body, F.lit(r"\p{IsLatin}")) >= F.regexp_count(body, F.lit(r"\p{L}"))
+    if language not in docs.columns:
+        return latin
+    code = F.regexp_extract(F.lower(F.trim(F.col(language))), "^[a-z]+", 0)
+    return F.when(code != "", code.isin(*STOP_WORD_LANGUAGES)).otherwise(latin)
+
+
+def text_statistics(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
+    """Add word, symbol, line and repetition counts of ``text`` (null counts as empty).
+
+    ``n_stop_words`` is null for a text in a language without listed stop words.
+    """
     body = F.coalesce(F.col(text), F.lit(""))
     split = docs.select(
         "*", F.array_remove(F.split(body, SPACE_PATTERN), "").alias("_words"),
@@ -98,7 +112,8 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         F.regexp_count(body, F.lit(SYMBOL_PATTERN)).cast("long").alias("n_symbols"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter("_words", lambda w: w.isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.when(_has_listed_language(docs, body, language), F.size(F.filter(
+            "_words", lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long")).alias("n_stop_words"),
         F.transform("_words", lambda w: F.xxhash64(w)).alias("_one"))
     # Hashes of two, four and then five words in a row: each step joins neighbours of the last.
     windows = (counted.withColumn("_two", _paired("_one", "_one", 1)).withColumn("_four", _paired("_two", "_two", 2))
@@ -112,19 +127,21 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
                               .otherwise(0).cast("long")).drop("_pairs")
 
 
-def judge_quality(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def judge_quality(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES,
+                  language: str = "lang") -> DataFrame:
     """Add the statistics of ``text``, ``base_failed`` and ``kept``.
 
     ``base_failed`` marks texts of fewer than ten words and texts with more than
     20% of their words in repeated five-word windows; ``kept`` also asks for every
-    rule of the threshold table.  A null or empty text has no words and fails.
+    rule of the threshold table.  Stop words are asked only of texts whose
+    ``language``, a column of codes such as "en", has them listed.  A null or empty text has no words and fails.
     Each row is judged alone, so repeated rows get equal verdicts and an empty
     table gives an empty result.  Input columns named like a result column are
     replaced.
     """
     made = {"n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words",
             "n_repeat_words", "base_failed", "kept", "_words", "_lines", "_one", "_two", "_four", "_five", "_pairs"} - {text}
-    counted = text_statistics(docs.drop(*made), text)
+    counted = text_statistics(docs.drop(*made), text, language)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     passed = F.lit(True)
     for rule in rules:

@@ -44,7 +44,7 @@ def shards_by_metadata(spark: SparkSession, base: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Text statistics and the quality verdict of every document."""
-    judged = judge_quality(text_table(spark, base, "documents").select("doc_id", "text"))
+    judged = judge_quality(text_table(spark, base, "documents").select("doc_id", "text", "lang"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept")
 

@@ -60,6 +60,18 @@ def test_quality_counts(docs, empty):
     assert judge_quality(empty).count() == 0
 
 
+def test_stop_words_of_other_languages(spark):
+    """Texts in capitals or in a language without listed stop words are kept; without stop words the others are not."""
+    r = random.Random(5)
+    russian = " ".join("".join(r.choice("абвгдежзиклмнопрст") for _ in range(6)) for _ in range(80))
+    bare = " ".join("".join(r.choice("bcdfghkm") for _ in range(6)) for _ in range(80))
+    rows = [(1, russian, "ru"), (2, russian, None), (3, prose(3, 80).upper(), "en"), (4, bare, "pl"),
+            (5, bare, "en"), (6, bare, None), (7, bare, "en-GB")]
+    docs = spark.createDataFrame([(*x, "s", "x", "y") for x in rows], SCHEMA)
+    assert {x.doc_id for x in judge_quality(docs).where("kept").collect()} == {1, 2, 3, 4}
+    assert {x.doc_id for x in judge_quality(docs.drop("lang")).where("kept").collect()} == {1, 2, 3}
+
+
 def test_near_duplicates(docs, empty):
     found = {r.doc_id: r for r in near_duplicates(docs).collect()}
     assert [found[i].component_id for i in (100, 101, 102, 103, 104, 105)] == [100, 100, 100, 103, 104, 105]
