@@ -12,8 +12,6 @@ comes back, so the replies can be analysed like any other table.
 from __future__ import annotations
 
 import datetime as dt
-import json
-import os
 import random
 import time
 import urllib.error
@@ -87,31 +85,6 @@ class HttpTransport:
             raise ConnectionError(str(e)) from e
 
 
-class FolderTransport:
-    """Write each bulk body to a file under ``folder`` (a staging endpoint).
-
-    The reply lists every action as written, in the bulk reply format.
-    """
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def __call__(self, body: str) -> str:
-        os.makedirs(self.folder, exist_ok=True)
-        name = f"bulk-{os.getpid()}-{time.time_ns()}-{random.getrandbits(32):08x}.ndjson"
-        with open(os.path.join(self.folder, name), "w", encoding="utf-8") as fh:
-            fh.write(body)
-        items = []
-        lines = body.split("\n")
-        for line in lines[0::2]:
-            if not line:
-                continue
-            action, meta = next(iter(json.loads(line).items()))
-            items.append({action: {"_index": meta.get("_index"), "_id": meta.get("_id"),
-                                   "status": 201, "result": "created"}})
-        return json.dumps({"took": 0, "errors": False, "items": items})
-
-
 def _chunks(pdfs: Iterator[pd.DataFrame], max_docs: int, max_bytes: int):
     buf, size = [], 0
     for pdf in pdfs:
@@ -126,6 +99,19 @@ def _chunks(pdfs: Iterator[pd.DataFrame], max_docs: int, max_bytes: int):
         yield buf, size
 
 
+def bulk_bodies(payload: DataFrame, max_docs: int = 100, max_bytes: int = 10 * 1024 * 1024) -> DataFrame:
+    """The bodies that :func:`bulk_write` would send, one row per chunk, for a later delivery."""
+
+    def run(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
+        part = TaskContext.get().partitionId()
+        for i, (chunk, size) in enumerate(_chunks(pdfs, max_docs, max_bytes)):
+            yield pd.DataFrame([(part, i, len(chunk), size, "\n".join(chunk) + "\n")],
+                               columns=["partition", "chunk", "docs", "bytes", "payload"])
+
+    return payload.select("payload").mapInPandas(run, "partition int, chunk int, docs int, bytes long, payload string")
+
+
 def bulk_write(payload: DataFrame, transport_factory: Callable[[], Callable[[str], str]],
                max_docs: int = 100, max_bytes: int = 10 * 1024 * 1024,
                backoff: Backoff | None = None) -> DataFrame:

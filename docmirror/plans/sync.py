@@ -313,17 +313,15 @@ def retry_failed_items(spark: SparkSession, base: str) -> DataFrame:
 def bulk_write(spark: SparkSession, base: str, transport_factory=None) -> DataFrame:
     """Send every valid document in chunks of at most 100 through a bulk transport.
 
-    Without a transport the bodies go to a staging folder under the work
-    folder (:class:`FolderTransport`); returns one reply row per chunk.
+    Returns one reply row per chunk.  Without a transport nothing is sent: the
+    chunks are written to the work folder and returned with ``state`` "written".
     """
-    from docmirror.operators.bulk_writer import FolderTransport, bulk_write as send
+    from docmirror.operators.bulk_writer import bulk_bodies, bulk_write as send
+    payload = B.bulk_payload(full_build(spark, base))
     if transport_factory is None:
         folder = scratch_dir(spark, "bulk-write")
-
-        def transport_factory():
-            return FolderTransport(folder)
-    rows = full_build(spark, base)
-    payload = B.bulk_payload(rows)
+        bulk_bodies(payload).write.parquet(folder)
+        return spark.read.parquet(folder).withColumn("state", F.lit("written"))
     root = scratch_dir(spark, "bulk-replies")
     send(payload, transport_factory).write.parquet(root)
     return spark.read.parquet(root)

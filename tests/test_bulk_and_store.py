@@ -195,3 +195,13 @@ def test_http_error_status_is_not_retried(monkeypatch):
     with pytest.raises(urllib.error.HTTPError):
         W.send_with_retry(W.HttpTransport("http://store.invalid"), "{}\n", W.Backoff(), sleep=calls.append)
     assert calls == ["http://store.invalid/_bulk"]
+
+
+def test_bulk_write_without_endpoint_reports_written_chunks(spark, sf001):
+    from docmirror.plans import sync
+    chunks = sync.bulk_write(spark, sf001).collect()
+    assert {c["state"] for c in chunks} == {"written"} and max(c["docs"] for c in chunks) <= 100
+    sent = [json.loads(line)["index"] for c in chunks for line in c["payload"].split("\n")[0:-1:2]]
+    assert len(sent) == sum(c["docs"] for c in chunks)
+    want = {(r["_index"], r["_id"]) for r in sync.bulk_export(spark, sf001).select("_index", "_id").collect()}
+    assert {(a["_index"], a["_id"]) for a in sent} == want and len(sent) == len(want)
