@@ -87,24 +87,21 @@ PERSON_ROLES = CollectionSpec(
 )
 
 
-def sync_collection(spark: SparkSession, spec: CollectionSpec, source: str, sink: str,
-                    state: str, state_out: str | None = None, incremental: bool = True,
+def sync_collection(spark: SparkSession, spec: CollectionSpec, source: str | Catalog, sink: str,
+                    state: str, incremental: bool = True,
                     work: str | None = None) -> DataFrame:
     """One pass for ``spec``; returns the documents written as bulk rows.
 
-    Its cursors are saved in a log of their own beside ``state_out`` (or ``state``),
-    named after the collection, so passes of other collections still see every
-    change.  The first incremental pass, which has none yet, starts from ``state``.
+    Its cursors are saved in a log of their own beside ``state``, named after the
+    collection: how far other collections have come says nothing about this one.
+    Its first pass finds no log and builds every document.
     """
-    own_log = f"{(state_out or state).rstrip('/')}-{spec.name}"
+    own_log = f"{state.rstrip('/')}-{spec.name}"
     prepare_session(spark)
     cat = Catalog.load(spark, source)
     tables = {"film_work": cat.film_work, "person": cat.person, "genre": cat.genre}
     links = {"person_film_work": cat.person_film_work, "genre_film_work": cat.genre_film_work}
-    state_df = None
-    if incremental:
-        saved = read_state(spark, own_log)
-        state_df = read_state(spark, state) if saved is None else saved
+    state_df = read_state(spark, own_log) if incremental else None
     cursors = C.read_cursors(state_df)
     bounds = C.table_bounds(tables)
     if state_df is None:
@@ -123,7 +120,7 @@ def sync_collection(spark: SparkSession, spec: CollectionSpec, source: str, sink
     stage = (work or scratch_dir(spark, "collection")) + "/documents"
     (checked_rows({spec.name: spec.build(cat, keys)}, {spec.name: spec.schema})
      .write.mode("errorifexists").parquet(stage))
-    valid = deliver(spark, spark.read.parquet(stage), sink)
+    valid = deliver(spark, spark.read.parquet(stage), sink, models={spec.name: spec.schema})
     save_cursors(spark, own_log, {t: bounds[t] for t in
                                              [spec.key_table] + [r.table for r in spec.related]})
     return valid

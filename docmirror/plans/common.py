@@ -28,8 +28,10 @@ def cursors(spark: SparkSession, base: str) -> dict:
 _HOT: dict = {}
 
 
-def hot_people(spark: SparkSession, base: str, cat: Catalog) -> list:
+def hot_people(spark: SparkSession, base: str | Catalog, cat: Catalog) -> list:
     """Person keys whose link rows need the split join; computed once per table location."""
+    if not isinstance(base, str):
+        return D.person_hot_keys(cat.person_film_work)
     key = (id(spark), base)
     if key not in _HOT:
         _HOT[key] = D.person_hot_keys(cat.person_film_work)

@@ -8,10 +8,13 @@ A pass runs in four steps:
 2. build and validate every affected document in one pass, staged as a
    Parquet table in the work folder (this cuts the lineage: the rejects and
    the upserts read the staged rows instead of rebuilding);
-3. bring the rejects table up to date and merge the valid documents into each
-   collection that has any, as a new snapshot;
+3. bring the rejects table up to date and merge the valid documents into the
+   parts of each collection that they belong to; readers see both at once;
 4. only then append the new cursors to the state log.
 
+``source`` is the folder of the catalogue's tables or a :class:`Catalog` read from
+elsewhere, such as a database (``sources.jdbc.read_catalog``).
+
 A stop anywhere before step 4 leaves the cursors unchanged, so a rerun
 rebuilds and rewrites the same documents; the upsert by id makes that
 harmless (delivery is at least once, duplicates never stored).
@@ -20,7 +23,7 @@ harmless (delivery is at least once, duplicates never stored).
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,13 +50,17 @@ class PassResult:
     written: DataFrame          # (_index, _id, _source) of valid documents written
     rejected: DataFrame         # (_index, id, faults, document)
     cursors: dict               # table -> new cursor (None when unchanged and unset)
-    staged: str                 # path of the staged, validated documents
-    metrics: dict = field(default_factory=dict)
+    work: str                   # folder of the staged, validated documents
+
+    def discard(self) -> None:
+        """Remove the staged documents; ``written`` and ``rejected`` cannot be read afterwards."""
+        store.discard(self.written.sparkSession, self.work + "/documents")
+        store.discard(self.written.sparkSession, self.work + "/affected")
 
 
 def _stage(spark: SparkSession, docs: dict[str, DataFrame], path: str) -> DataFrame:
     """Validate and serialise all documents in one pass and write them to ``path``."""
-    checked_rows(docs).write.mode("errorifexists").parquet(path)
+    checked_rows(docs).write.mode("errorifexists").parquet(store.new_folder(path))
     return spark.read.parquet(path)
 
 
@@ -83,26 +90,22 @@ def read_state(spark: SparkSession, state: str | None) -> DataFrame | None:
     return spark.read.schema(schemas.SYNC_STATE).parquet(state)
 
 
-def run_full_sync(spark: SparkSession, source: str, sink: str, state: str,
-                  on_invalid: str = "reject", work: str | None = None) -> PassResult:
+def run_full_sync(spark: SparkSession, source: str | Catalog, sink: str, state: str,
+                  on_invalid: str = "reject", work: str | None = None,
+                  rows_per_part: int = store.ROWS_PER_PART) -> PassResult:
     """Build, validate and write every document, then save one cursor per table.
 
-    ``source`` holds the five tables, ``sink`` the collections and the
-    rejects table, ``state`` the cursor log.
+    ``sink`` holds the collections and the rejects table, ``state`` the cursor log.
     """
     prepare_session(spark)
     cat = Catalog.load(spark, source)
+    work = work or run_dir(spark, sink)
     bounds = C.table_bounds(entity_tables(cat))
     docs = D.catalog_documents(cat, hot=hot_people(spark, source, cat))
-    staged = _stage(spark, docs, (work or run_dir(spark, sink)) + "/documents")
-    written = deliver(spark, staged, sink, on_invalid)
+    staged = _stage(spark, docs, work + "/documents")
+    written = deliver(spark, staged, sink, on_invalid, rows_per_part=rows_per_part)
     save_cursors(spark, state, bounds)
-    return PassResult(written, staged.where(F.size("faults") > 0), bounds, staged_path(staged))
-
-
-def staged_path(staged: DataFrame) -> str:
-    files = staged.inputFiles()
-    return files[0].rsplit("/", 1)[0] if files else ""
+    return PassResult(written, staged.where(F.size("faults") > 0), bounds, work)
 
 
 def affected_catalog(cat: Catalog, films: DataFrame) -> Catalog:
@@ -120,7 +123,16 @@ def affected_catalog(cat: Catalog, films: DataFrame) -> Catalog:
     return Catalog(fw, cat.person, cat.genre, pfw, gfw)
 
 
-def plan_incremental(spark: SparkSession, source: str, state_df: DataFrame | None,
+def target_documents(cat: Catalog, genres: DataFrame, people: DataFrame) -> dict[str, DataFrame]:
+    """Documents of the given genres and people (column ``id``), from their own links only."""
+    def only(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+        return rows.join(ids.select(F.col("id").alias("k")), uuid_key(rows[column]) == F.col("k"), "left_semi")
+
+    return {"genres": D.genre_documents(only(cat.genre, "id", genres), only(cat.genre_film_work, "genre_id", genres)),
+            "persons": D.person_documents(only(cat.person, "id", people), only(cat.person_film_work, "person_id", people))}
+
+
+def plan_incremental(spark: SparkSession, source: str | Catalog, state_df: DataFrame | None,
                      bounds: dict | None = None, stage: str | None = None):
     """The changed sets and rebuilt documents of one pass (lazy DataFrames).
 
@@ -139,22 +151,18 @@ def plan_incremental(spark: SparkSession, source: str, state_df: DataFrame | Non
     affected = C.affected_films(cat.film_work, cat.person_film_work, cat.genre_film_work,
                                 films, people, genres, hot)
     if stage is not None:
-        affected.write.mode("errorifexists").parquet(stage + "/affected")
+        affected.write.mode("errorifexists").parquet(store.new_folder(stage + "/affected"))
         affected = spark.read.parquet(stage + "/affected")
     sub = affected_catalog(cat, affected)
     movies = D.movie_documents(sub.film_work, sub.person, sub.genre, sub.person_film_work,
                                sub.genre_film_work, hot=hot)
-    genre_docs = D.genre_documents(cat.genre, cat.genre_film_work).join(
-        genres.select("id"), "id", "left_semi")
-    person_docs = D.person_documents(cat.person, cat.person_film_work).join(
-        people.select("id"), "id", "left_semi")
-    docs = {"movies": movies, "genres": genre_docs, "persons": person_docs}
+    docs = {"movies": movies} | target_documents(cat, genres.select("id"), people.select("id"))
     return cat, docs, affected, (films, people, genres), cursors, bounds
 
 
-def run_incremental_sync(spark: SparkSession, source: str, sink: str, state: str,
+def run_incremental_sync(spark: SparkSession, source: str | Catalog, sink: str, state: str,
                          state_out: str | None = None, on_invalid: str = "reject",
-                         work: str | None = None) -> PassResult:
+                         work: str | None = None, rows_per_part: int = store.ROWS_PER_PART) -> PassResult:
     """One incremental pass from the cursors in ``state`` to the newest rows now present.
 
     New cursors are appended to ``state_out`` (default: ``state``) after the
@@ -166,16 +174,23 @@ def run_incremental_sync(spark: SparkSession, source: str, sink: str, state: str
     cat, docs, affected, changed_sets, cursors, bounds = plan_incremental(spark, source, state_df,
                                                                           stage=work)
     staged = _stage(spark, docs, work + "/documents")
-    written = deliver(spark, staged, sink, on_invalid)
-    # The newest changed row of a table is its bound whenever the bound passes the
-    # cursor (the bound is the table's greatest modified), so no extra scan is needed.
+    written = deliver(spark, staged, sink, on_invalid, rows_per_part=rows_per_part)
+    new = advance_cursors(spark, state_out or state, cursors, bounds)
+    return PassResult(written, staged.where(F.size("faults") > 0), new, work)
+
+
+def advance_cursors(spark: SparkSession, state: str, cursors: dict, bounds: dict) -> dict:
+    """Save the cursors that a pass up to ``bounds`` moves; returns all of them.
+
+    The newest changed row of a table is its bound whenever the bound passes the
+    cursor (the bound is the table's greatest modified), so no extra scan is needed.
+    """
     new = {}
     for t in C.ENTITY_TABLES:
         hi, old = bounds[t], cursors[t]
         new[t] = hi if hi is not None and (old is None or hi > old) else old
-    save_cursors(spark, state_out or state, {t: v for t, v in new.items()
-                                             if v is not None and v != cursors[t]})
-    return PassResult(written, staged.where(F.size("faults") > 0), new, staged_path(staged))
+    save_cursors(spark, state, {t: v for t, v in new.items() if v is not None and v != cursors[t]})
+    return new
 
 
 # --- registered jobs ---------------------------------------------------------------
@@ -268,15 +283,18 @@ def bulk_deletes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upsert_collection(spark: SparkSession, base: str) -> DataFrame:
-    """Fresh valid documents merged into the stored collections, written as snapshots."""
+    """Fresh valid documents merged into the stored collections, which readers see all at once."""
     prepare_session(spark)
     stored = read_table(spark, base, "indexed_docs").select("_index", "_id", "_source", "_version")
     root = scratch_dir(spark, "upsert")
     S.upsert(stored, full_build(spark, base)).write.parquet(root + "/merge")
     merged = spark.read.parquet(root + "/merge")
-    for index in schemas.COLLECTIONS:
-        store.write_snapshot(spark, root + "/sink", index,
-                             merged.where(F.col("_index") == index).drop("origin"))
+    counts = {r["_index"]: r["count"] for r in merged.groupBy("_index").count().collect()}
+    change = store.Change(spark, root + "/sink")
+    for index, model in schemas.COLLECTIONS.items():
+        change.merge(index, store.collection_schema(model), ["_id"], merged.where(F.col("_index") == index),
+                     counts.get(index, 0), lambda old, new, model=model: store.with_declared_fields(new, model))
+    change.publish()
     return merged
 
 

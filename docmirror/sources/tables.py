@@ -38,6 +38,9 @@ class Catalog:
     genre_film_work: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, base: str) -> "Catalog":
+    def load(cls, spark: SparkSession, base: "str | Catalog") -> "Catalog":
+        """The tables in folder ``base``; a catalogue already loaded is returned as it is."""
+        if isinstance(base, cls):
+            return base
         return cls(*(read_table(spark, base, name) for name in
                      ("film_work", "person", "genre", "person_film_work", "genre_film_work")))

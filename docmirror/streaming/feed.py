@@ -9,7 +9,7 @@ query restarts where it left off:
   micro-batch that first sees it;
 * :func:`start_latest` keeps, per entity row, a streaming aggregate in the
   state store and upserts the updated rows of each micro-batch into a keyed
-  snapshot table;
+  table, writing only the parts they fall into;
 * :func:`start_sync` rebuilds, in ``foreachBatch``, the documents each
   micro-batch's records touch and upserts them by id into the collections.
   Replacing by key makes a replayed batch harmless.
@@ -28,7 +28,9 @@ from docmirror import schemas
 from docmirror.functions.ids import uuid_key
 from docmirror.operators import documents as D
 from docmirror.operators import stored as S
+from docmirror.operators.changes import films_linked_to
 from docmirror.operators.delivery import checked_rows, deliver
+from docmirror.plans.sync import affected_catalog, target_documents
 from docmirror.session import literal_frame
 from docmirror.sources import store
 from docmirror.sources.tables import Catalog
@@ -176,9 +178,17 @@ def start_latest(spark: SparkSession, feed_path: str, table_dir: str, checkpoint
     """
     stream = latest_stream(read_feed(spark, feed_path, max_files_per_trigger))
 
+    root, name = table_dir.rstrip("/").rsplit("/", 1)
+    keys = ["source_table", "row_id"]
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        current = store.read_table(spark, table_dir, LATEST_TABLE)
-        store.write_table(spark, table_dir, S.replace_rows(current, batch, ["source_table", "row_id"]))
+        folder = store.new_folder(f"{root}/_stage/{uuid.uuid4().hex}")
+        batch.write.parquet(folder)
+        rows = spark.read.schema(LATEST_TABLE).parquet(folder)
+        change = store.Change(spark, root)
+        change.merge(name, LATEST_TABLE, keys, rows, rows.count(), lambda old, new: S.replace_rows(old, new, keys))
+        change.publish()
+        store.discard(spark, folder)
 
     writer = (stream.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
@@ -204,24 +214,14 @@ def documents_for_changes(spark: SparkSession, cat: Catalog, changes: DataFrame,
     # Records naming no existing row yield nothing.
     people = ids("person").join(cat.person.select(uuid_key("id").alias("id")), "id", "left_semi")
     genres = ids("genre").join(cat.genre.select(uuid_key("id").alias("id")), "id", "left_semi")
-    films = ids("film_work")
-    via_p = (cat.person_film_work.select(uuid_key("film_work_id").alias("id"),
-                                         uuid_key("person_id").alias("p"))
-             .join(people.withColumnRenamed("id", "p"), "p", "left_semi").select("id"))
-    via_g = (cat.genre_film_work.select(uuid_key("film_work_id").alias("id"),
-                                        uuid_key("genre_id").alias("g"))
-             .join(genres.withColumnRenamed("id", "g"), "g", "left_semi").select("id"))
-    films.unionByName(via_p).unionByName(via_g).distinct().write.parquet(stage + "/films")
-    film_ids = spark.read.parquet(stage + "/films")
-    from docmirror.plans.sync import affected_catalog
-    sub = affected_catalog(cat, film_ids)
-    return {
-        "movies": D.movie_documents(sub.film_work, sub.person, sub.genre, sub.person_film_work,
-                                    sub.genre_film_work, hot=hot),
-        "genres": D.genre_documents(cat.genre, cat.genre_film_work).join(genres, "id", "left_semi"),
-        "persons": D.person_documents(cat.person, cat.person_film_work).join(people, "id",
-                                                                            "left_semi"),
-    }
+    reached = (films_linked_to(cat.person_film_work, "person_id", people, hot)
+               .unionByName(films_linked_to(cat.genre_film_work, "genre_id", genres)))
+    films = ids("film_work").unionByName(reached.select(F.col("film").alias("id"))).distinct()
+    films.write.parquet(store.new_folder(stage + "/films"))
+    sub = affected_catalog(cat, spark.read.parquet(stage + "/films"))
+    movies = D.movie_documents(sub.film_work, sub.person, sub.genre, sub.person_film_work,
+                               sub.genre_film_work, hot=hot)
+    return {"movies": movies} | target_documents(cat, genres, people)
 
 
 def apply_batch(spark: SparkSession, cat: Catalog, changes: DataFrame, sink: str,
@@ -229,10 +229,14 @@ def apply_batch(spark: SparkSession, cat: Catalog, changes: DataFrame, sink: str
     """Rebuild, validate and upsert the documents one micro-batch touches.
 
     Documents and rejects are replaced by key, so a replayed batch changes nothing.
+    What was staged on the way is removed.
     """
     stage = f"{sink.rstrip('/')}/_stage/{uuid.uuid4().hex}"
-    checked_rows(documents_for_changes(spark, cat, changes, stage, hot)).write.parquet(stage + "/documents")
+    docs = checked_rows(documents_for_changes(spark, cat, changes, stage, hot))
+    docs.write.parquet(store.new_folder(stage + "/documents"))
     deliver(spark, spark.read.parquet(stage + "/documents"), sink)
+    for name in ("/documents", "/films"):
+        store.discard(spark, stage + name)
 
 
 def start_sync(spark: SparkSession, feed_path: str, source: str, sink: str, checkpoint: str,

@@ -91,18 +91,27 @@ def test_custom_collection_person_roles(spark, base):
     assert rows[P(4)]["roles"] == [{"role": "producer", "films": 1}]
 
 
-def test_custom_collection_incremental(spark, base, tmp_path):
-    import json
-    from docmirror.plans import collections
-    import os
-    sink = str(tmp_path / "sink")
-    collections.sync_collection(spark, collections.PERSON_ROLES, base, sink,
-                                os.path.join(base, "sync_state.parquet"),
-                                state_out=str(tmp_path / "state"), work=str(tmp_path / "w"))
+def test_custom_collection_starts_with_every_document(spark, tmp_path):
+    """A collection added beside a synced catalogue is filled first, then follows the changes."""
+    import datetime as dt
+    from docmirror.plans import collections, sync
     from docmirror.sources import store
-    ids = sorted(r["_id"] for r in store.read_collection(spark, sink, "person_roles").collect())
-    # P3 changed after the cursor; F1 and F6 did not, and P5 has no links.
-    assert ids == [P(3)]
+    from tests import fixture
+    base, sink, state = (str(tmp_path / d) for d in ("src", "sink", "state"))
+    fixture.write(spark, base)
+    sync.run_full_sync(spark, base, sink, state, work=str(tmp_path / "w0"))
+
+    def one_pass(work):
+        docs = collections.sync_collection(spark, collections.PERSON_ROLES, base, sink, state, work=str(tmp_path / work))
+        return sorted(r["_id"] for r in docs.collect())
+
+    assert one_pass("w1") == [P(1), P(2), P(3), P(4)]
+    assert one_pass("w2") == []
+    renamed = [(i, "Bo Kim!" if i == P(3) else n, dt.datetime(2021, 3, 1) if i == P(3) else m) for i, n, m in fixture.PERSON]
+    fixture.write(spark, base, {"person": renamed})
+    assert one_pass("w3") == [P(3)]
+    names = {r["_id"]: r["name"] for r in store.read_collection(spark, sink, "person_roles").collect()}
+    assert sorted(names) == [P(1), P(2), P(3), P(4)] and names[P(3)] == "Bo Kim!"
 
 
 def test_custom_collection_leaves_other_cursors_alone(spark, base, tmp_path):
