@@ -288,3 +288,23 @@ def drop_seen(batch: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
     cond = (pairs["id"].eqNullSafe(seen["id"])) & (pairs["modified"].eqNullSafe(seen["modified"]))
     new = pairs.join(seen, cond, "left_anti")
     return new, seen.select("id", "modified").unionByName(new)
+
+
+#: Steps in which a pass offers films for rebuilding, in order, and the flag of
+#: :func:`affected_films` that tells which films each one offers.
+OFFER_STEPS = {"genre": "via_genre", "person": "via_person", "film_work": "via_film"}
+
+
+def first_offers(affected: DataFrame) -> DataFrame:
+    """``(step, id, modified, passed)``: every film each step of a pass offers, and whether it is passed on.
+
+    A film is passed on where its pair of id and modified (nulls are equal) comes up
+    first.  All steps are judged in one aggregation, so no step waits for the set of
+    films seen before it.
+    """
+    steps = F.array_compact(F.array(*[F.when(F.col(flag), F.struct(F.lit(n).alias("n"), F.lit(step).alias("step")))
+                                      for n, (step, flag) in enumerate(OFFER_STEPS.items())]))
+    offers = affected.select("id", "modified", F.explode(steps).alias("offer")).distinct()
+    pairs = offers.groupBy("id", "modified").agg(F.sort_array(F.collect_set("offer")).alias("offers"))
+    return (pairs.select("id", "modified", F.posexplode("offers").alias("place", "offer"))
+            .select("offer.step", "id", "modified", (F.col("place") == 0).alias("passed")))

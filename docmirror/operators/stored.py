@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docmirror import schemas
-from docmirror.functions.ids import uuid_key
-from docmirror.functions.json import strict_object
+from docmirror.functions.ids import canonical_uuid, uuid_key
+from docmirror.functions.json import index_action, strict_object
+from docmirror.session import staged
 
 _NUMERIC = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 INT_MIN, INT_MAX = -2_147_483_648, 2_147_483_647
@@ -59,6 +60,15 @@ def _as_ref(v: Column) -> Column:
                            _as_string(_field(v, "name")).alias("name")))
 
 
+def _parsed_once(name: str) -> Column:
+    """``_source`` as a variant object (see :func:`strict_object`), in a column of its own.
+
+    Exploding an array of one keeps the optimizer from copying the parser to every
+    place that reads the column.
+    """
+    return F.explode(F.array(strict_object(F.col("_source")))).alias(name)
+
+
 def typed_field(v: Column, field: T.StructField) -> Column:
     """The value of ``field`` in variant object ``v``, converted to the field's type or null."""
     f = _field(v, field.name)
@@ -83,9 +93,51 @@ def parse_stored_documents(indexed_docs: DataFrame, index: str = "movies") -> Da
     return parsed.select("_id", *[typed_field(F.col("v"), f).alias(f.name) for f in schema.fields])
 
 
-def _nested_fields(schema: T.StructType) -> list[str]:
-    return [f.name for f in schema.fields
-            if isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StructType)]
+def _as_map(v: Column) -> Column:
+    """The fields of a variant object by name; null for any other value."""
+    return F.try_variant_get(v, "$", "map<string,variant>")
+
+
+def _not_null(x: Column) -> Column:
+    return x.isNotNull()
+
+
+def _held_objects(values: Column) -> Column:
+    """The objects among ``values`` and in arrays among them; the store takes one object for an array of one."""
+    def held(v: Column) -> Column:
+        inner = F.transform(F.try_variant_get(v, "$", "array<variant>"), _as_map)
+        return F.concat(F.array(_as_map(v)), F.coalesce(inner, F.array().cast("array<map<string,variant>>")))
+    return F.filter(F.flatten(F.transform(values, held)), _not_null)
+
+
+def undeclared_fields(objects: Column, schema: T.StructType, prefix: str = "") -> Column:
+    """Paths of the fields of ``objects`` (an array of maps) that ``schema`` does not declare.
+
+    A field declared as a plain value declares no fields of its own, so an object
+    found there counts as well.
+    """
+    keys = F.flatten(F.transform(objects, F.map_keys))
+    parts = [F.transform(F.filter(keys, lambda k: ~k.isin(schema.names)) if schema.names else keys,
+                         lambda k: F.concat(F.lit(prefix), k))]
+    for f in schema.fields:
+        inner = f.dataType.elementType if isinstance(f.dataType, T.ArrayType) else f.dataType
+        inner = inner if isinstance(inner, T.StructType) else T.StructType([])
+        held = _held_objects(F.filter(F.transform(objects, lambda m: F.try_element_at(m, F.lit(f.name))), _not_null))
+        # The lambda gives the objects a name, so they are looked up once for all their fields.
+        parts.append(F.flatten(F.transform(F.array(held), lambda o: undeclared_fields(o, inner, f"{prefix}{f.name}."))))
+    return F.concat(*parts)
+
+
+def _out_of_range(v: Column, dtype: T.DataType) -> Column:
+    """True when a value is not a number that a column of ``dtype`` holds."""
+    d = _as_double(v)
+    if isinstance(dtype, T.IntegerType):
+        return ~F.coalesce((F.floor(d) == d) & (d >= INT_MIN) & (d <= INT_MAX), F.lit(False))
+    return ~F.coalesce(~F.isnan(d) & (F.abs(d) <= F.lit(FLOAT_MAX)), F.lit(False))
+
+
+def _is_numeric(field: T.StructField) -> bool:
+    return isinstance(field.dataType, (T.IntegerType, T.DoubleType))
 
 
 def enforce_mapping(indexed_docs: DataFrame) -> DataFrame:
@@ -97,47 +149,109 @@ def enforce_mapping(indexed_docs: DataFrame) -> DataFrame:
     """
     out = None
     for index, schema in schemas.COLLECTIONS.items():
-        declared = [f.name for f in schema.fields]
         docs = (indexed_docs.where(F.col("_index") == index)
-                .select("_index", "_id", "_source", strict_object(F.col("_source")).alias("v")))
-        is_obj = _vtype(F.col("v")).startswith("OBJECT")
-        keys = F.json_object_keys("_source")
-        top = F.filter(keys, lambda k: ~k.isin(*declared))
-        nested = []
-        ref_keys = [f.name for f in schemas.REF.fields]
-        for name in _nested_fields(schema):
-            nested_text = F.get_json_object("_source", f"$.{name}")
-            # The store takes a single object for an array of one.
-            elems = F.when(nested_text.startswith("{"), F.array(nested_text)).otherwise(
-                F.coalesce(F.from_json(nested_text, T.ArrayType(T.StringType())), F.array()))
-            child = F.flatten(F.transform(elems, lambda e: F.coalesce(F.json_object_keys(e),
-                                                                      F.array())))
-            nested.append(F.transform(F.filter(child, lambda k: ~k.isin(*ref_keys)),
-                                      _prefixer(name + ".")))
-        undeclared = F.when(~F.coalesce(is_obj, F.lit(False)), F.array(F.lit("_source"))) \
-            .otherwise(F.sort_array(F.array_distinct(F.concat(top, *nested))))
+                .select("_index", "_id", _parsed_once("v")))
+        is_obj = F.col("v").isNotNull()
+        undeclared = F.when(is_obj, F.array_sort(F.array_distinct(undeclared_fields(F.array(_as_map(F.col("v"))), schema)))) \
+            .otherwise(F.array(F.lit("_source")))
         bad = []
-        for f in schema.fields:
+        for f in filter(_is_numeric, schema.fields):
             val = _field(F.col("v"), f.name)
             present = val.isNotNull() & (_vtype(val) != "VOID")
-            if isinstance(f.dataType, T.IntegerType):
-                d = _as_double(val)
-                ok = d.isNotNull() & (F.floor(d) == d) & (d >= INT_MIN) & (d <= INT_MAX)
-            elif isinstance(f.dataType, T.DoubleType):
-                d = _as_double(val)
-                ok = d.isNotNull() & ~F.isnan(d) & (F.abs(d) <= F.lit(FLOAT_MAX))
-            else:
-                continue
-            bad.append(F.when(is_obj & present & ~ok, F.lit(f.name)))
-        out_of_range = F.sort_array(F.filter(F.array(*bad), lambda x: x.isNotNull())) \
-            if bad else F.array().cast("array<string>")
-        part = (docs.select("_index", "_id", undeclared.alias("undeclared"),
-                            out_of_range.alias("out_of_range"))
+            bad.append(F.when(is_obj & present & _out_of_range(val, f.dataType), F.lit(f.name)))
+        out_of_range = F.sort_array(F.array_compact(F.array(*bad))) if bad else F.array().cast("array<string>")
+        faults = F.struct(undeclared.alias("undeclared"), out_of_range.alias("out_of_range"))
+        part = (docs.select("_index", "_id", F.inline(F.array(faults)))
                 .where((F.size("undeclared") > 0) | (F.size("out_of_range") > 0)))
         out = part if out is None else out.unionByName(part)
     return out
 
 
+# --- strict reading -----------------------------------------------------------------
+
+def _strict_ref(v: Column) -> Column:
+    """``{id, name}`` with a canonical id, or null when anything about the object is wrong."""
+    keys, id_, name = F.map_keys(_as_map(v)), canonical_uuid(_as_string(_field(v, "id"))), _as_string(_field(v, "name"))
+    return F.when((F.size(keys) == 2) & id_.isNotNull() & name.isNotNull(), F.struct(id_.alias("id"), name.alias("name")))
+
+
+def _strict_field(v: Column, field: T.StructField) -> Column:
+    """The value of ``field``, or null unless it has exactly the declared type."""
+    f, dtype = _field(v, field.name), field.dataType
+    if isinstance(dtype, T.ArrayType):
+        values = F.transform(_as_array(f), _strict_ref if isinstance(dtype.elementType, T.StructType) else _as_string)
+        return F.when(~F.exists(values, lambda x: x.isNull()), values).cast(dtype)
+    if _is_numeric(field):
+        return F.when(~_out_of_range(f, dtype), _as_double(f).cast(dtype))
+    return canonical_uuid(_as_string(f)) if field.name == "id" else _as_string(f)
+
+
+def strict_documents(indexed_docs: DataFrame) -> DataFrame:
+    """Stored documents with their typed fields and what keeps them from fitting their collection.
+
+    Adds one column per field that any collection declares (null where it declares
+    none) and ``faults``: the sorted names of fields that are missing, null, undeclared
+    or of another type at any level, ``_source`` when the document is not one JSON
+    object, and ``_index`` when the collection is unknown.  A document without faults
+    fits completely; ids are canonical, other text is as stored.
+    """
+    every = {f.name: f for schema in schemas.COLLECTIONS.values() for f in schema.fields}
+    columns = list(indexed_docs.columns)
+    known = F.coalesce(F.col("_index").isin(*schemas.COLLECTIONS), F.lit(False))
+    unknown = indexed_docs.where(~known)
+    out = unknown.select(*columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in every.values()],
+                         F.array(F.lit("_index")).alias("faults"))
+    for index, schema in schemas.COLLECTIONS.items():
+        docs = indexed_docs.where(F.col("_index") == index).select(*columns, _parsed_once("_v"))
+        typed = docs.select(*columns, "_v", *[
+            (_strict_field(F.col("_v"), f) if f.name in schema.names else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in every.values()])
+        wrong = [F.when(F.col(n).isNull(), F.lit(n)) for n in schema.names]
+        extra = F.filter(F.map_keys(_as_map(F.col("_v"))), lambda k: ~k.isin(schema.names))
+        faults = F.when(F.col("_v").isNull(), F.array(F.lit("_source"))).otherwise(
+            F.array_sort(F.concat(F.array_compact(F.array(*wrong)), extra)))
+        out = out.unionByName(typed.withColumn("faults", faults).drop("_v"))
+    return out
+
+
+def restored_tables(documents: DataFrame) -> dict[str, DataFrame]:
+    """The relational tables that typed ``documents`` were built from.
+
+    ``documents`` are rows of :func:`strict_documents` without faults.  Of copies of a
+    document the one indexed last counts, then the least ``_id``.  A person or genre
+    is named by the document indexed last that mentions it, then by the least name.
+    """
+    rest = [c for c in documents.columns if c not in ("_index", "id")]
+    newest = F.struct((-F.unix_micros("indexed_at")).alias("age"), F.col("_id"))
+    docs = staged(documents.groupBy("_index", "id").agg(F.min_by(F.struct(*rest), newest).alias("d"))
+                  .select("_index", "id", "d.*"), "documents")
+    movies = docs.where("_index = 'movies'")
+    age = (-F.unix_micros("indexed_at")).alias("age")
+
+    def targets(index: str, fields: list[str]) -> DataFrame:
+        """Names (and own descriptions) of the ids that documents of ``index`` or the ``fields`` of movies mention."""
+        own = docs.where(F.col("_index") == index).select("id", "name", "description", age)
+        named = movies.select(age, F.explode(F.concat(*fields)).alias("r")).select(
+            "r.id", "r.name", F.lit(None).cast("string").alias("description"), "age")
+        return own.unionByName(named).groupBy("id").agg(
+            F.min_by("name", F.struct("age", "name")).alias("name"), F.max("description").alias("description"))
+
+    people = {"actor": "actors", "writer": "writers", "director": "directors"}
+
+    def credits(role: str, field: str) -> Column:
+        return F.transform(field, lambda r: F.struct(r["id"].alias("person_id"), F.lit(role).alias("role")))
+
+    credited = F.array_distinct(F.concat(*[credits(role, field) for role, field in people.items()]))
+    return {
+        "film_work": movies.select("id", "title", "description", F.col("imdb_rating").alias("rating"), "length"),
+        "person": targets("persons", list(people.values())).select("id", F.col("name").alias("full_name")),
+        "genre": targets("genres", ["genre"]),
+        "person_film_work": movies.select(F.col("id").alias("film_work_id"), F.explode(credited).alias("c"))
+        .select("film_work_id", "c.*"),
+        "genre_film_work": movies.select(F.col("id").alias("film_work_id"), F.explode(F.array_distinct("genre.id")).alias("genre_id")),
+    }
+
+
 # --- comparing and merging collections ---------------------------------------------
 
 def _canonical_value(v: Column, field: T.StructField) -> Column:
@@ -165,15 +279,15 @@ def _comparable(df: DataFrame, schema: T.StructType, prefix: str) -> DataFrame:
     return parsed.select(*cols)
 
 
-def index_diff(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+def index_diff(fresh: DataFrame, stored: DataFrame, exact_ids: bool = False) -> DataFrame:
     """Documents missing from the store, stale in it, or orphaned there.
 
     ``fresh`` and ``stored`` are ``(_index, _id, _source)``; stored ids are
-    matched as UUID values.  Arrays compare as sets, numbers by value, other
+    matched as UUID values, or as they are with ``exact_ids``.  Arrays compare as sets, numbers by value, other
     values as JSON.  ``fields`` lists the differing top-level fields of stale
     documents.
     """
-    stored = stored.select("_index", uuid_key("_id").alias("_id"), "_source")
+    stored = stored.select("_index", "_id" if exact_ids else uuid_key("_id").alias("_id"), "_source")
     out = None
     for index, schema in schemas.COLLECTIONS.items():
         a = _comparable(fresh.where(F.col("_index") == index), schema, "a_")
@@ -202,10 +316,6 @@ def index_diff(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     return out
 
 
-def _prefixer(prefix: str):
-    return lambda k: F.concat(F.lit(prefix), k)
-
-
 def replace_rows(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """``old`` with the rows of ``new`` in place of those with equal keys (nulls are equal).
 
@@ -217,6 +327,30 @@ def replace_rows(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
             .select(*keys, *[F.col("_row")[c].alias(c) for c in rest]))
 
 
+def repair_actions(wanted: DataFrame, held: DataFrame) -> DataFrame:
+    """What brings ``held`` documents into agreement with the ``wanted`` ones: ``(_index, _id, action, _source, payload)``.
+
+    ``index`` for documents that are missing or differ (compared as in
+    :func:`index_diff`), ``delete`` for those no longer wanted, with the bulk lines of
+    each.  Ids are matched as exact text, since the store keeps documents apart by it.
+    """
+    found = index_diff(wanted, held, exact_ids=True).select(
+        "_index", "_id", F.when(F.col("status") == "orphan", "delete").otherwise("index").alias("action"))
+    index_lines = F.concat_ws("\n", index_action("_index", "_id"), "_source")
+    return found.join(wanted, ["_index", "_id"], "left").select(
+        "_index", "_id", "action", F.when(F.col("action") == "index", F.col("_source")).alias("_source"),
+        F.when(F.col("action") == "index", index_lines).otherwise(index_action("_index", "_id", "delete")).alias("payload"))
+
+
+def apply_actions(stored: DataFrame, actions: DataFrame) -> DataFrame:
+    """``stored`` documents after the ``index`` and ``delete`` actions of :func:`repair_actions`."""
+    old = stored.select("_index", "_id", "_source", "_version")
+    versions = old.select("_index", "_id", F.col("_version").alias("_old"))
+    written = (actions.where("action = 'index'").join(versions, ["_index", "_id"], "left")
+               .select("_index", "_id", "_source", F.coalesce(F.col("_old") + 1, F.lit(1)).cast("bigint").alias("_version")))
+    return old.join(actions.select("_index", "_id"), ["_index", "_id"], "left_anti").unionByName(written)
+
+
 def upsert(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Merge ``new`` bulk rows into ``stored`` documents by ``(_index, _id)``.
 
