@@ -11,12 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docmirror.llm.filter_audit import audit_filters
 from docmirror.llm.html_text import extract_text
 from docmirror.llm.line_dedup import drop_boilerplate
 from docmirror.llm.mixing import mix_sources
 from docmirror.llm.near_dedup import near_duplicates
 from docmirror.llm.packing import pack_documents
+from docmirror.llm.pieces import decode_ids, encode_texts
 from docmirror.llm.quality import SPACES, judge_quality
+from docmirror.llm.resampling import resample
 from docmirror.llm.sharding import shard_by_metadata
 from docmirror.llm.suffix_dedup import remove_repeats
 from docmirror.llm.tables import staged, text_table
@@ -94,3 +97,22 @@ def without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """What is left of each document without passages of 100 bytes that start earlier in the corpus."""
     cut = remove_repeats(text_table(spark, base, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def encoded_pieces(spark: SparkSession, base: str) -> DataFrame:
+    """Every document as SentencePiece ids and back, told by digests; the model lies in ``TOKENIZER_DIR``."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = decode_ids(encode_texts(text_table(spark, base, "documents").select("doc_id", "text"), model), model)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_like(spark: SparkSession, base: str) -> DataFrame:
+    """Five percent of the documents, drawn by how much their words resemble the benchmark's."""
+    drawn = resample(text_table(spark, base, "documents"), text_table(spark, base, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def filter_orders(spark: SparkSession, base: str) -> DataFrame:
+    """What five document filters keep and remove per source, in every order."""
+    return audit_filters(text_table(spark, base, "documents").select("doc_id", "source", "text"), text_table(spark, base, "labels"))
