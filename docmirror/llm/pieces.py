@@ -27,7 +27,7 @@ from docmirror.llm.shingles import mixed
 SPACE = "▁"
 NONE = np.iinfo(np.int32).max
 #: Characters merged at once; a longer text is taken alone.
-BLOCK = 1 << 19
+BLOCK = 1 << 20
 #: Words of more characters, such as long runs of spaces, could take as many rounds and are merged by themselves.
 LONG_WORD = 256
 
@@ -146,24 +146,21 @@ def merge_words(symbols: np.ndarray, word: np.ndarray, pieces: Pieces) -> np.nda
         left[(at == 0) | (word[at - 1] != word[at])] = -1
         after = np.minimum(at + 2, len(symbols) - 1)
         right = np.where((at + 2 < len(symbols)) & (word[after] == word[at]), symbols[after], -1)
-        ahead = np.minimum(pieces.ranks[pieces.find(left, new)],
-                           np.where(right >= 0, pieces.ranks[pieces.find(new, right)], NONE)) <= best[at]
+        before, behind = pieces.find(left, new), pieces.find(new, right)
+        ahead = np.minimum(pieces.ranks[before], pieces.ranks[behind]) <= best[at]
         if ahead.any():
             seen = np.cumsum(ahead) - ahead
             own = np.flatnonzero(np.concatenate([[True], word[at[1:]] != word[at[:-1]]]))
             go = seen == np.repeat(seen[own], np.diff(np.append(own, len(at))))
-            at, new = at[go], new[go]
+            at, new, before, behind = (a[go] for a in (at, new, before, behind))
         symbols[at] = new
         stay = np.ones(len(symbols), dtype=bool)
         stay[at + 1] = False
         symbols, word, place, pair, rank = (a[stay] for a in (symbols, word, place, pair, rank))
         at = at - np.arange(len(at))
-        fresh = np.union1d(at, at[at > 0] - 1)
-        inner = fresh[fresh + 1 < len(symbols)]
-        inner = inner[word[inner] == word[inner + 1]]
-        pair[fresh] = len(pieces.keys) - 1
-        pair[inner] = pieces.find(symbols[inner], symbols[inner + 1])
-        rank[fresh] = pieces.ranks[pair[fresh]]
+        # Between two merges side by side, the pair found from the right one is the current one.
+        for where, found in ((at, behind), (at - 1, before)):
+            pair[where], rank[where] = found, pieces.ranks[found]
     return out
 
 
