@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -40,7 +41,6 @@ def _encoders(path: str):
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     with open(path, encoding="utf-8") as f:
         model = json.load(f)
     special = {t["content"] for t in model["added_tokens"]}
@@ -50,13 +50,18 @@ def _encoders(path: str):
     other = [b for b in range(256) if b not in plain]
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
     ranks = {bytes(byte[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
-    return whole, tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return whole, tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), special
 
 
 def token_ids(text: str, tokenizer: str) -> list[int]:
-    """Token ids of ``text``; strings that look like special tokens are ordinary text."""
-    whole, fast = _encoders(tokenizer)
-    if len(text) > LONG_RUN and max(map(len, text.split(" "))) > LONG_RUN:
+    """Token ids of ``text``, in which the strings of special tokens stand for these tokens.
+
+    The faster encoder fails on very long runs with or without white space, and knows
+    no special tokens; such texts take the other one.
+    """
+    whole, fast, special = _encoders(tokenizer)
+    long_run = len(text) > LONG_RUN and max(map(len, re.findall(r"\s+|\S+", text))) > LONG_RUN
+    if long_run or any(token in text for token in special):
         return whole.encode(text, add_special_tokens=False).ids
     return fast.encode_ordinary(text)
 
