@@ -89,7 +89,7 @@ def genre_film_stats(film_work: DataFrame, genre: DataFrame, genre_film_work: Da
 def genre_name_conflicts(genre: DataFrame) -> DataFrame:
     """Genre names that coincide once trimmed and lower-cased."""
     keyed = (genre.where(F.col("name").isNotNull())
-             .select(F.lower(F.regexp_replace("name", r"^\s+|\s+$", "")).alias("name_key"),
+             .select(F.lower(F.regexp_replace("name", r"(?U)^\s+|\s+\z", "")).alias("name_key"),
                      uuid_key("id").alias("id"), "name"))
     return (keyed.groupBy("name_key")
             .agg(F.count(F.lit(1)).alias("genres"), F.sort_array(F.collect_list("id")).alias("ids"),
