@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,8 +23,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt
                       ruby s samp small span strike strong sub sup td th time tt u var wbr""".split())
 #: Elements that never hold the text of an article.
-FURNITURE = frozenset("""head script style noscript template nav footer aside button select option textarea
-                         iframe object embed svg canvas audio video map dialog menu""".split())
+FURNITURE = frozenset("""head title script style noscript template nav footer aside button select option textarea
+                         iframe noembed noframes object embed svg canvas audio video map dialog menu""".split())
+#: Furniture whose content is plain text up to its own end tag.
+PLAIN = frozenset("title script style textarea iframe noembed noframes".split())
 #: Furniture told by the element's role, class or id, unless the article lies in it.
 ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog dialog form menu menubar".split())
 NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner
@@ -41,6 +43,16 @@ SCOPES = frozenset("ul ol dl table div article section main body html td th bloc
 #: Elements that belong to the text around them, however short they are.
 PARTS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl li dt dd tr pre blockquote table figure".split())
 LEVELS = 5
+#: Elements inside each other; browsers stop at this depth too.
+DEPTH = 512
+
+MARKUP = re.compile(r"<(?:[a-zA-Z!?/]|\Z)")
+COMMENT_END = re.compile("--!?>")
+TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)")
+#: One attribute; a value whose closing quote is missing runs to the end of the page.
+ATTRIBUTE = re.compile(r"""[\s/]*+(?:([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>]*+)))?+)?+""")
+#: A character reference that the end of the page cuts off.
+CUT_REFERENCE = re.compile(r"&(?:#[xX]?[0-9a-fA-F]*|a|am|ap|apo|apos|l|g|q|qu|quo|n|nb|nbs)?\Z")
 
 
 class _Element:
@@ -64,34 +76,33 @@ class _Suspect:
         self.whole, self.replies, self.dropped = whole, not REPLIES.isdisjoint(names), True
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None], inside: set[str]) -> bool:
+def _is_furniture(tag: str, attributes: dict[str, str], inside: set[str]) -> bool:
     if tag in FURNITURE or tag == "header" and not inside & {"article", "main"}:
         return True
     if tag in ("html", "body", "article", "main"):
         return False
     return ("hidden" in attributes or attributes.get("aria-hidden") == "true"
-            or bool(re.search(r"display\s*:\s*none", attributes.get("style") or "", re.I)))
+            or bool(re.search(r"display\s*:\s*none", attributes.get("style", ""), re.I)))
 
 
-def _suspect(element: _Element, attributes: dict[str, str | None]) -> _Suspect | None:
+def _suspect(element: _Element, attributes: dict[str, str]) -> _Suspect | None:
     """The element as a suspect, if its tag, role, class or id makes it one."""
     if element.tag in ("html", "body", "article", "main"):
         return None
-    classes, name = (attributes.get("class") or "").lower(), (attributes.get("id") or "").lower()
+    classes, name = attributes.get("class", "").lower(), attributes.get("id", "").lower()
     words = NAMES.intersection(re.split(r"[^a-z]+", f"{classes} {name}")) if classes or name else set()
-    told = element.tag == "form" or (attributes.get("role") or "") in ROLES
+    told = element.tag == "form" or attributes.get("role", "") in ROLES
     if not told and not words:
         return None
     return _Suspect(element, words, told or not NAMES.isdisjoint(classes.split()))
 
 
-class _Page(HTMLParser):
+class _Page:
     """Collects the text blocks of a page and the elements around them, in page order."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.root = self.at = _Element("", None, 0, False, False)
-        self.elements, self.open = [self.root], {}
+        self.elements, self.open, self.depth = [self.root], {}, 0
         self.blocks: list[tuple[_Element, str, int]] = []  # element, text, characters in links
         self.parts: list[str] = []
         self.linked = 0
@@ -100,6 +111,48 @@ class _Page(HTMLParser):
         self.doubtful: dict[int, tuple[list[str], dict[int, _Element]]] = {}  # the blocks with such parts
         self.split_mains: set[_Element] = set()  # each <main> with an <article> in it
 
+    def read(self, html: str) -> None:
+        """Take in the page in one pass; a tag, comment or reference that its end cuts off counts as missing."""
+        at, end = 0, len(html)
+        while at < end:
+            markup = MARKUP.search(html, at)
+            start = markup.start() if markup else end
+            if start > at:
+                text = html[at:start]
+                self.add_text(unescape(CUT_REFERENCE.sub("", text) if start == end else text))
+            tag = TAG.match(html, start)
+            if tag:
+                at = self.read_tag(html, tag)
+            elif html.startswith("<!--", start):
+                close = COMMENT_END.search(html, start + 2)
+                at = close.end() if close else end
+            else:  # a declaration or an instruction
+                at = html.find(">", start) + 1 or end
+        while self.at.parent:
+            self.close_element()
+        self.end_block()
+        self.root.last = len(self.blocks)
+        self.clear_suspects()
+
+    def read_tag(self, html: str, tag: re.Match) -> int:
+        """Start or end an element; returns where the page goes on."""
+        name, at, attributes = tag[2].lower(), tag.end(), {}
+        while at < len(html) and html[at] != ">":
+            found = ATTRIBUTE.match(html, at)
+            if found[1]:
+                attributes.setdefault(found[1].lower(), unescape(found[2] or found[3] or found[4] or ""))
+            at = found.end()
+        if at == len(html):
+            return at
+        if tag[1]:
+            self.end_tag(name)
+            return at + 1
+        self.start_tag(name, attributes)
+        if name in PLAIN and not (html[at - 1] == "/" and self.open.get("svg")):
+            close = re.compile(rf"</{name}(?=[\s/>])", re.I).search(html, at)
+            return close.start() if close else len(html)
+        return at + 1
+
     def end_block(self) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
@@ -121,6 +174,7 @@ class _Page(HTMLParser):
             self.parts.append(" ")
         self.at.last = len(self.blocks)
         self.open[self.at.tag] -= 1
+        self.depth -= 1
         self.at = self.at.parent
 
     def close_until(self, tags: set[str], scopes: frozenset[str]) -> None:
@@ -135,7 +189,7 @@ class _Page(HTMLParser):
         while self.at is not found.parent:
             self.close_element()
 
-    def handle_starttag(self, tag: str, attributes: list) -> None:
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in VOID:
             if tag == "hr":
                 self.end_block()
@@ -150,29 +204,29 @@ class _Page(HTMLParser):
         if tag not in INLINE:
             self.end_block()
         inside = {t for t in ("article", "main") if self.open.get(t)}
-        dropped = self.at.dropped or _is_furniture(tag, dict(attributes), inside)
+        dropped = self.at.dropped or _is_furniture(tag, attributes, inside)
+        if self.depth == DEPTH:
+            self.close_element()
         around = self.at.article
         self.at = _Element(tag, self.at, len(self.blocks), dropped, self.at.link or tag == "a",
-                           next((v or "" for k, v in attributes if k == "class"), ""))
+                           attributes.get("class", ""))
         if tag == "article" and around and around.tag == "main":
             self.split_mains.add(around)
         # Names in code tell its syntax.
         if not dropped and not self.open.get("pre") and not self.open.get("code"):
-            suspect = _suspect(self.at, dict(attributes))
+            suspect = _suspect(self.at, attributes)
             if suspect:
                 self.at.suspect = suspect
                 self.suspects.append(suspect)
         self.elements.append(self.at)
         self.open[tag] = self.open.get(tag, 0) + 1
+        self.depth += 1
 
-    def handle_startendtag(self, tag: str, attributes: list) -> None:
-        self.handle_starttag(tag, attributes)  # a slash does not close an HTML element
-
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag not in VOID:
             self.close_until({tag}, frozenset() if tag not in INLINE else SCOPES - {tag})
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if not self.at.dropped:
             if self.at.suspect:
                 self.doubts[len(self.parts)] = self.at
@@ -180,12 +234,8 @@ class _Page(HTMLParser):
             if self.at.link:
                 self.linked += len(data)
 
-    def finish(self) -> None:
-        self.close()
-        while self.at.parent:
-            self.close_element()
-        self.end_block()
-        self.root.last = len(self.blocks)
+    def clear_suspects(self) -> None:
+        """Take the text of suspects that are furniture out of the blocks."""
         if self.doubtful:
             self.judge_suspects()
             for i, (parts, doubts) in self.doubtful.items():
@@ -257,8 +307,7 @@ def _score(page: _Page) -> None:
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, one per line, each with single spaces."""
     page = _Page()
-    page.feed(html)
-    page.finish()
+    page.read(html)
     if not any(text for _, text, _ in page.blocks):
         return ""
     _score(page)
@@ -341,8 +390,9 @@ def _ancestors(e: _Element | None) -> Iterator[_Element]:
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add ``text``, the main text of ``html``, and ``n_chars``, its code points.
 
-    A null, empty or textless page gives an empty text.  Pages of any length are
-    read whole; each row is handled alone, so repeated rows give equal texts.
+    A null, empty or textless page gives an empty text, and one that ends inside a
+    tag, comment or character reference gives the text before it.  Pages of any length are
+    read whole, in a time that grows with their length; each row is handled alone, so repeated rows give equal texts.
     Input columns named ``text`` or ``n_chars`` are replaced; ``html`` is dropped.
     """
     prepare_session(pages.sparkSession)

@@ -5,6 +5,7 @@ import io
 import os
 import random
 import re
+import time
 import zlib
 
 import pytest
@@ -193,6 +194,24 @@ def test_text_in_several_sections():
         assert len(got) == 12
 
 
+def test_pages_cut_off_anywhere():
+    """A page that ends too early gives a beginning of its text and no markup, however it goes on."""
+    page = """<!DOCTYPE html><html><head><title>T</title></head><body><!-- a > b --><article class='x'><p>Tea &amp; milk, 3 < 4,
+    <a href="http://x/y?a=1&amp;b=2" title='a > b'>or so</a>.</p><script>if (a<b) "</p>"</script><p>The end.</p></article>"""
+    whole = html_text.main_text(page)
+    assert whole == "Tea & milk, 3 < 4, or so.\nThe end."
+    for end in range(len(page)):
+        assert whole.startswith(html_text.main_text(page[:end])), page[:end]
+    assert html_text.main_text("<p>R&D and AT&T") == "R&D and AT&T"
+
+
+def test_pages_of_broken_markup_take_linear_time():
+    for piece in ("<!--", "<a ", "</", "<![CDATA[", "<a href='", "&#", "<div><p>", "<b>", "<b><div></b>", "<title>"):
+        start = time.process_time()
+        html_text.main_text(piece * (400_000 // len(piece)))
+        assert time.process_time() - start < 20, piece
+
+
 def test_boilerplate_lines(spark, empty):
     rows = [(i, f"Subscribe\n{prose(i, 5)}", None, "host") for i in range(20)] + [(99, None, None, None)]
     docs = spark.createDataFrame([(*r, "x", "y") for r in rows], SCHEMA)
