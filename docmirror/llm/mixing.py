@@ -3,8 +3,9 @@
 Each source is a stream of its documents in random order, repeated as often as
 its target asks and cut into blocks of equal words.  A splitting tree of
 multivariate hypergeometric draws deals every source's exact number of blocks
-to the output shards, as if all blocks had been shuffled together, and each
-shard is then shuffled on its own.
+to groups of output shards, as if all blocks had been shuffled together.  Each
+group is then shuffled on its own and cut into shards of a few megabytes, so any
+number of tasks can work on it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 from docmirror.llm.positions import running_total, shuffled_order
 
+#: Bits of a draw's position that tell its shard inside the group.
+SHARD_BITS = 31
+
 
 def share_targets(sizes: list[int], weights: list[float], total: float, most: float) -> list[float]:
     """Share ``total`` by weight; a target stops at ``most`` times its source's size.
@@ -38,15 +42,15 @@ def share_targets(sizes: list[int], weights: list[float], total: float, most: fl
     return targets
 
 
-def deal_blocks(blocks: list[int], shards: int, seed: int) -> np.ndarray:
-    """Deal each source's blocks to ``shards`` shards of near-equal length: counts[shard, source].
+def deal_blocks(blocks: list[int], groups: int, seed: int) -> np.ndarray:
+    """Deal each source's blocks to ``groups`` groups of near-equal length: counts[group, source].
 
     Every node of the tree draws its left half's counts from the multivariate
     hypergeometric distribution, so quotas are exact at every level.
     """
     random = np.random.default_rng(seed)
-    counts = np.zeros((shards, len(blocks)), dtype=np.int64)
-    stack = [(0, shards, np.array(blocks, dtype=np.int64))]
+    counts = np.zeros((groups, len(blocks)), dtype=np.int64)
+    stack = [(0, groups, np.array(blocks, dtype=np.int64))]
     while stack:
         first, n, have = stack.pop()
         if n == 1:
@@ -59,8 +63,8 @@ def deal_blocks(blocks: list[int], shards: int, seed: int) -> np.ndarray:
 
 
 def mix_sources(docs: DataFrame, source: str, size: str, ids: list[str], weights: tuple[float, ...] = (3, 1, 2),
-                share: float = 1.5, most: int = 2, shards: int = 16, block_size: int = 4096,
-                seed: int = 17) -> DataFrame:
+                share: float = 1.5, most: int = 2, groups: int = 16, blocks: int = 1 << 20,
+                shard_size: int = 2_000_000, seed: int = 17) -> DataFrame:
     """Say for every document how often, and where, the mix takes it.
 
     ``weights`` apply to the sources in code-point order, null last, and repeat.
@@ -69,6 +73,10 @@ def mix_sources(docs: DataFrame, source: str, size: str, ids: list[str], weights
     the end of its source's target, so a source misses its target by at most
     half a document.  Documents without words are taken once.
 
+    The mix is cut into about ``blocks`` blocks, dealt to ``groups`` groups, and each
+    group into shards of about ``shard_size`` words.  Only the groups are planned on
+    the driver, so its work does not grow with the mix.
+
     Adds ``source_size``, ``target`` (both of the row's source) and ``draws``,
     one struct per copy taken: ``shard`` and ``position``, a random order inside
     the shard.  The number of sources must fit the driver; documents never pass
@@ -83,8 +91,10 @@ def mix_sources(docs: DataFrame, source: str, size: str, ids: list[str], weights
     sizes = [n for _, n in totals]
     weight = [float(weights[i % len(weights)]) for i in range(len(totals))]
     targets = share_targets(sizes, weight, share * sum(sizes), most)
+    block_size = max(1, int(sum(targets)) // blocks)
     quotas = [int(-(-t // block_size)) for t in targets]
-    ends = np.cumsum(deal_blocks(quotas, shards, seed), axis=0).T.tolist()
+    ends = np.cumsum(deal_blocks(quotas, groups, seed), axis=0).T.tolist()
+    shards = int(sum(targets)) // (groups * shard_size) + 1  # of one group
     plan = spark.createDataFrame([(i, s, n, t, e) for i, ((s, n), t, e) in enumerate(zip(totals, targets, ends))],
                                  "_source int, _name string, source_size long, target double, _ends array<long>")
     named = (docs.withColumn("_order", shuffled_order(seed, *ids))
@@ -94,14 +104,20 @@ def mix_sources(docs: DataFrame, source: str, size: str, ids: list[str], weights
     def start(copy: Column) -> Column:
         return F.col("_start") + copy * F.col("source_size")
 
-    def shard(copy: Column) -> Column:
+    def shard(copy: Column, position: Column) -> Column:
         block = F.floor(start(copy) / block_size)
-        return F.least(F.size(F.filter("_ends", lambda end: end <= block)), F.lit(shards - 1))
+        group = F.least(F.size(F.filter("_ends", lambda end: end <= block)), F.lit(groups - 1))
+        return group * F.lit(shards).cast("long") + F.shiftright(
+            F.shiftrightunsigned(position, 64 - SHARD_BITS) * F.lit(shards), SHARD_BITS)
 
     copies = F.filter(F.sequence(F.lit(0), F.lit(most - 1)), lambda copy: F.when(
         F.col(size) > 0, start(copy) + F.col(size) / 2 <= F.col("target")).otherwise(copy == 0))
-    draws = F.transform(copies, lambda copy: F.struct(
-        shard(copy).alias("shard"), F.xxhash64(F.lit(seed + 1), copy, F.col("_order")).alias("position")))
+
+    def draw(copy: Column) -> Column:
+        position = F.xxhash64(F.lit(seed + 1), copy, F.col("_order"))
+        return F.struct(shard(copy, position).alias("shard"), position.alias("position"))
+
+    draws = F.transform(copies, draw)
     return placed.withColumn("draws", draws).select(*docs.columns, "source_size", "target", "draws")
 
 

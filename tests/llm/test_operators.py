@@ -263,3 +263,18 @@ def test_mixing(docs):
         taken = sum(r["size"] * len(r.draws) for r in own)
         assert abs(taken - own[0].target) <= max(r["size"] for r in own)
     assert mixed_rows(mixed).count() == sum(len(r.draws) for r in rows)
+
+
+def test_mix_of_any_size(spark):
+    """Sources of 10^15 words can be mixed; shards are many, near-equal and hold each source's share."""
+    rows = [(i, f"s{i % 3}", 10**12 + i) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    mixed = mix_sources(docs, "source", "size", ["doc_id"], groups=4, shard_size=10**14).cache()
+    taken = mixed.agg(F.sum(F.col("size") * F.size("draws"))).first()[0]
+    assert abs(taken - 4.5e15) < 2e12
+    draws = mixed.select("source", F.explode("draws").alias("d")).select("source", "d.shard", "d.position").collect()
+    shards = {s: [d for d in draws if d.shard == s] for s in {d.shard for d in draws}}
+    assert sorted(shards) == list(range(48)) and max(map(len, shards.values())) < 2 * len(draws) / 48
+    for group in range(4):  # sources weigh 3, 1, 2, the first at most twice its size
+        own = [d.source for s in range(12 * group, 12 * group + 12) for d in shards[s]]
+        assert abs(own.count("s0") / len(own) - 4 / 9) < 0.02
