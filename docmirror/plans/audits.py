@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docmirror.functions.ids import uuid_key_sql as _k
 from docmirror.operators import audits as A
 from docmirror.plans.common import load
+from docmirror.session import prepare_session
 
 
 def person_filmography(spark: SparkSession, base: str) -> DataFrame:
@@ -21,6 +22,13 @@ def co_credits(spark: SparkSession, base: str) -> DataFrame:
     return A.co_credits(cat.film_work, cat.person, cat.person_film_work)
 
 
+def related_films(spark: SparkSession, base: str) -> DataFrame:
+    """The ten films closest to each film by shared credited people."""
+    prepare_session(spark)
+    cat = load(spark, base)
+    return A.related_films(cat.film_work, cat.person, cat.person_film_work)
+
+
 def genre_film_stats(spark: SparkSession, base: str) -> DataFrame:
     """Films, rated films, mean rating and mean length per linked genre."""
     cat = load(spark, base)
@@ -92,6 +100,21 @@ FROM l a JOIN l b ON a.film = b.film AND a.pid < b.pid
 GROUP BY 1, 2 HAVING count(*) >= 2
 """
 
+#: Per film, the ten others it shares the most people with.
+RELATED_FILMS_SQL = f"""
+WITH f AS (SELECT {_k('id')} AS film, CASE WHEN rating IS NULL OR isnan(rating) THEN 0 ELSE rating END AS rating
+           FROM film_work),
+l AS (SELECT DISTINCT {_k('film_work_id')} AS film, {_k('person_id')} AS pid
+      FROM person_film_work WHERE role IN {_ROLES}
+        AND {_k('film_work_id')} IN (SELECT film FROM f)
+        AND {_k('person_id')} IN (SELECT {_k('id')} FROM person)),
+p AS (SELECT a.film AS id, b.film AS related_id, count(*) AS shared_people
+      FROM l a JOIN l b ON a.pid = b.pid AND a.film != b.film GROUP BY 1, 2)
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY shared_people DESC, rating DESC, related_id) AS rank,
+       related_id, shared_people
+FROM p JOIN f ON f.film = related_id QUALIFY rank <= 10
+"""
+
 #: Per linked genre, its existing films and their mean rating and length.
 GENRE_FILM_STATS_SQL = f"""
 WITH g AS (SELECT g.id AS genre_id, g.name FROM (SELECT {_k('id')} AS id, name FROM genre) g

@@ -6,7 +6,7 @@ from docmirror.plans import audits as P
 from tests.oracle import assert_same
 
 CASES = [(n, getattr(P, n.upper() + "_SQL")) for n in (
-    "person_filmography", "co_credits", "genre_film_stats", "genre_name_conflicts", "namesakes",
+    "person_filmography", "co_credits", "related_films", "genre_film_stats", "genre_name_conflicts", "namesakes",
     "dangling_links", "duplicate_links", "unknown_roles", "unlinked_entities")]
 
 
