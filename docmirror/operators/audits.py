@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from docmirror.functions.ids import uuid_key
 from docmirror.operators.documents import ROLE_FIELDS
+from docmirror.operators.ranking import global_position
 from docmirror.session import staged
 
 
@@ -173,7 +174,7 @@ def unlinked_entities(person: DataFrame, genre: DataFrame, person_film_work: Dat
 
 
 def related_films(film_work: DataFrame, person: DataFrame, person_film_work: DataFrame,
-                  most: int = 10, busy: int = 256) -> DataFrame:
+                  most: int = 10, busy: int = 1024) -> DataFrame:
     """The ``most`` films that share the most credited people with each film.
 
     Equal numbers rank by higher rating (null or NaN counts as 0), then by id.
@@ -186,36 +187,35 @@ def related_films(film_work: DataFrame, person: DataFrame, person_film_work: Dat
     does not depend on ``busy``.
     """
     rating = F.coalesce(F.nanvl(F.col("rating").cast("double"), F.lit(0.0)), F.lit(0.0))
-    films = film_work.groupBy(uuid_key("id").alias("film")).agg(F.max(rating).alias("rating"))
+    films = film_work.groupBy(uuid_key("id").alias("id")).agg((-F.max(rating)).alias("_below"))
+    # A film's place in the order of equal numbers stands for it from here on.
+    films = staged(global_position(films, ["_below", "id"], name="film").select("id", "film"), "film-places")
     credits = (person_film_work.where(F.col("role").isin(list(ROLE_FIELDS)))
-               .select(uuid_key("film_work_id").alias("film"), uuid_key("person_id").alias("pid")).distinct()
-               .join(person.select(uuid_key("id").alias("pid")), "pid", "left_semi").join(films, "film"))
-    credits = staged(credits, "credits")
+               .select(uuid_key("film_work_id").alias("id"), uuid_key("person_id").alias("pid")).distinct()
+               .join(person.select(uuid_key("id").alias("pid")), "pid", "left_semi").join(films, "id"))
+    credits = staged(credits.select("film", "pid"), "credits")
     busy_people = credits.groupBy("pid").count().where(F.col("count") > busy).select("pid")
-    casts = staged(credits.join(busy_people, "pid", "left_semi").groupBy("film", "rating")
+    casts = staged(credits.join(busy_people, "pid", "left_semi").groupBy("film")
                    .agg(F.sort_array(F.collect_list("pid")).alias("cast")), "busy-casts")
 
     def first(rows: DataFrame, n: int, key: str, *order) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
         return rows.withColumn("rank", place).where(F.col("rank") <= n)
 
-    best = first(casts, most + 1, "cast", F.desc("rating"), "film").select(
-        F.col("cast").alias("other"), F.col("film").alias("related"), "rating")
+    best = first(casts, most + 1, "cast", "film").select(F.col("cast").alias("other"), F.col("film").alias("related"))
     held = casts.select("cast").distinct().select("cast", F.explode("cast").alias("pid"))
     met = (held.join(held.withColumnRenamed("cast", "other"), "pid")
-           .groupBy("cast", "other").agg(F.count(F.lit(1)).alias("through_busy")))
-    lists = first(met.join(best, "other"), most + 1, "cast", F.desc("through_busy"), F.desc("rating"), "related")
-    columns = ["film", "related", "rating", "through_busy", "through_others"]
-    listed = (casts.select("film", "cast").join(lists, "cast")
-              .withColumn("through_others", F.lit(0)).select(columns))
-
-    others = credits.join(busy_people, "pid", "left_anti").join(casts.select("film", "cast"), "film", "left")
-    paired = (others.select("pid", "film", "cast").join(
-        others.select("pid", F.col("film").alias("related"), "rating", F.col("cast").alias("other")), "pid")
-        .withColumn("through_busy", F.coalesce(F.array_size(F.array_intersect("cast", "other")), F.lit(0)))
-        .withColumn("through_others", F.lit(1)).select(columns))
+           .groupBy("cast", "other").agg(F.count(F.lit(1)).cast("int").alias("through_busy")))
+    lists = first(met.join(best, "other"), most + 1, "cast", F.desc("through_busy"), "related")
+    listed = casts.join(lists, "cast").select("film", "related", "through_busy", F.lit(0).alias("through_others"))
+
+    others = credits.join(busy_people, "pid", "left_anti").join(casts, "film", "left")
+    both_busy = F.when(F.col("cast").isNotNull() & F.col("other").isNotNull(),
+                       F.size(F.array_intersect("cast", "other"))).otherwise(0)
+    paired = (others.join(others.select("pid", F.col("film").alias("related"), F.col("cast").alias("other")), "pid")
+              .select("film", "related", both_busy.alias("through_busy"), F.lit(1).alias("through_others")))
     shared = (listed.unionByName(paired).where("film != related").groupBy("film", "related")
-              .agg(F.max("rating").alias("rating"),
-                   (F.max("through_busy") + F.sum("through_others")).cast("bigint").alias("shared_people")))
-    return (first(shared, most, "film", F.desc("shared_people"), F.desc("rating"), "related")
-            .select(F.col("film").alias("id"), "rank", F.col("related").alias("related_id"), "shared_people"))
+              .agg((F.max("through_busy") + F.sum("through_others")).alias("shared_people")))
+    return (first(shared, most, "film", F.desc("shared_people"), "related")
+            .join(films, "film").join(films.select(F.col("film").alias("related"), F.col("id").alias("related_id")), "related")
+            .select("id", "rank", "related_id", "shared_people"))
