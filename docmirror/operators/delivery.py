@@ -71,7 +71,7 @@ def write_rejects(spark: SparkSession, staged: DataFrame, sink: str) -> None:
 def merge_documents(change: store.Change, index: str, model: T.StructType, valid: DataFrame, rows: int) -> None:
     """Merge valid ``(_index, _id, _source)`` rows into the collection ``index``, created with ``model`` if absent."""
     change.merge(index, store.collection_schema(model), ["_id"], valid, rows,
-                 lambda old, new: store.with_declared_fields(S.upsert(old, new), model))
+                 S.upsert, lambda rows: store.with_declared_fields(rows, model))
 
 
 def deliver(spark: SparkSession, staged: DataFrame, sink: str, on_invalid: str = "reject",

@@ -336,19 +336,34 @@ def repair_actions(wanted: DataFrame, held: DataFrame) -> DataFrame:
     """
     found = index_diff(wanted, held, exact_ids=True).select(
         "_index", "_id", F.when(F.col("status") == "orphan", "delete").otherwise("index").alias("action"))
+    return with_payload(found.join(wanted, ["_index", "_id"], "left").select(
+        "_index", "_id", "action", F.when(F.col("action") == "index", F.col("_source")).alias("_source")))
+
+
+def with_payload(actions: DataFrame) -> DataFrame:
+    """``actions`` (``_index, _id, action, _source``) with the bulk lines of each."""
     index_lines = F.concat_ws("\n", index_action("_index", "_id"), "_source")
-    return found.join(wanted, ["_index", "_id"], "left").select(
-        "_index", "_id", "action", F.when(F.col("action") == "index", F.col("_source")).alias("_source"),
-        F.when(F.col("action") == "index", index_lines).otherwise(index_action("_index", "_id", "delete")).alias("payload"))
+    return actions.withColumn("payload", F.when(F.col("action") == "index", index_lines)
+                              .otherwise(index_action("_index", "_id", "delete")))
 
 
 def apply_actions(stored: DataFrame, actions: DataFrame) -> DataFrame:
     """``stored`` documents after the ``index`` and ``delete`` actions of :func:`repair_actions`."""
-    old = stored.select("_index", "_id", "_source", "_version")
-    versions = old.select("_index", "_id", F.col("_version").alias("_old"))
-    written = (actions.where("action = 'index'").join(versions, ["_index", "_id"], "left")
-               .select("_index", "_id", "_source", F.coalesce(F.col("_old") + 1, F.lit(1)).cast("bigint").alias("_version")))
-    return old.join(actions.select("_index", "_id"), ["_index", "_id"], "left_anti").unionByName(written)
+    both = _beside(stored, actions.select("_index", "_id", "action", "_source"))
+    return both.where("action is null or action = 'index'").select("_index", "_id", *_merged(F.col("action").isNotNull()))
+
+
+def _beside(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """``stored`` documents and ``new`` rows side by side, in one join that reads either once; stored columns get the prefix ``_old``."""
+    old = stored.select("_index", "_id", F.col("_source").alias("_old_source"), F.col("_version").alias("_old_version"))
+    return old.join(new, ["_index", "_id"], "full_outer")
+
+
+def _merged(is_new: Column) -> list[Column]:
+    """Text and version of a document after the merge: a new one counts the version up."""
+    version = F.when(is_new, F.coalesce(F.col("_old_version") + 1, F.lit(1))).otherwise(F.col("_old_version"))
+    return [F.when(is_new, F.col("_source")).otherwise(F.col("_old_source")).alias("_source"),
+            version.cast("bigint").alias("_version")]
 
 
 def upsert(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -358,16 +373,11 @@ def upsert(stored: DataFrame, new: DataFrame) -> DataFrame:
     (version 1); stored documents without a new one are kept unchanged.
     Returns ``(_index, _id, _source, _version, origin)``.
     """
-    old = stored.select("_index", uuid_key("_id").alias("_id"), "_source", "_version")
-    versions = old.select("_index", "_id", F.col("_version").alias("_old"))
-    written = (new.join(versions, ["_index", "_id"], "left")
-               .select("_index", "_id", "_source",
-                       F.coalesce(F.col("_old") + 1, F.lit(1)).cast("bigint").alias("_version"),
-                       F.when(F.col("_old").isNotNull(), "replaced").otherwise("created")
-                       .alias("origin")))
-    kept = (old.join(new.select("_index", "_id"), ["_index", "_id"], "left_anti")
-            .withColumn("origin", F.lit("kept")))
-    return written.unionByName(kept)
+    is_new = F.col("_is_new").isNotNull()
+    both = _beside(stored.withColumn("_id", uuid_key("_id")),
+                   new.select("_index", "_id", "_source", F.lit(True).alias("_is_new")))
+    origin = F.when(~is_new, "kept").when(F.col("_old_version").isNotNull(), "replaced").otherwise("created")
+    return both.select("_index", "_id", *_merged(is_new), origin.alias("origin"))
 
 
 def store_lag(indexed_docs: DataFrame, entities: dict[str, DataFrame]) -> DataFrame:

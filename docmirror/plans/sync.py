@@ -38,7 +38,7 @@ from docmirror.operators import stored as S
 from docmirror.operators import validate as V
 from docmirror.operators.delivery import checked_rows, deliver
 from docmirror.plans.common import entity_tables, hot_people
-from docmirror.session import literal_frame, prepare_session, scratch_dir, staged
+from docmirror.session import COMPRESSION, literal_frame, prepare_session, scratch_dir, staged
 from docmirror.sources import store
 from docmirror.sources.tables import Catalog, read_table
 
@@ -60,7 +60,7 @@ class PassResult:
 
 def _stage(spark: SparkSession, docs: dict[str, DataFrame], path: str) -> DataFrame:
     """Validate and serialise all documents in one pass and write them to ``path``."""
-    checked_rows(docs).write.mode("errorifexists").parquet(store.new_folder(path))
+    checked_rows(docs).write.mode("errorifexists").parquet(store.new_folder(path), compression=COMPRESSION)
     return spark.read.parquet(path)
 
 
@@ -151,7 +151,7 @@ def plan_incremental(spark: SparkSession, source: str | Catalog, state_df: DataF
     affected = C.affected_films(cat.film_work, cat.person_film_work, cat.genre_film_work,
                                 films, people, genres, hot)
     if stage is not None:
-        affected.write.mode("errorifexists").parquet(store.new_folder(stage + "/affected"))
+        affected.write.mode("errorifexists").parquet(store.new_folder(stage + "/affected"), compression=COMPRESSION)
         affected = spark.read.parquet(stage + "/affected")
     sub = affected_catalog(cat, affected)
     movies = D.movie_documents(sub.film_work, sub.person, sub.genre, sub.person_film_work,
@@ -287,13 +287,14 @@ def upsert_collection(spark: SparkSession, base: str) -> DataFrame:
     prepare_session(spark)
     stored = read_table(spark, base, "indexed_docs").select("_index", "_id", "_source", "_version")
     root = scratch_dir(spark, "upsert")
-    S.upsert(stored, full_build(spark, base)).write.parquet(root + "/merge")
+    S.upsert(stored, full_build(spark, base)).write.parquet(root + "/merge", compression=COMPRESSION)
     merged = spark.read.parquet(root + "/merge")
     counts = {r["_index"]: r["count"] for r in merged.groupBy("_index").count().collect()}
     change = store.Change(spark, root + "/sink")
     for index, model in schemas.COLLECTIONS.items():
         change.merge(index, store.collection_schema(model), ["_id"], merged.where(F.col("_index") == index),
-                     counts.get(index, 0), lambda old, new, model=model: store.with_declared_fields(new, model))
+                     counts.get(index, 0), lambda old, new: new,
+                     lambda rows, model=model: store.with_declared_fields(rows, model))
     change.publish()
     return merged
 

@@ -23,7 +23,7 @@ from docmirror.operators.delivery import checked_rows, write_rejects
 from docmirror.plans.changes import AFFECTED_FILMS_SQL, affected_films
 from docmirror.plans.common import hot_people, load
 from docmirror.plans.sync import advance_cursors, plan_incremental, read_state
-from docmirror.session import prepare_session, scratch_dir, staged
+from docmirror.session import COMPRESSION, prepare_session, scratch_dir, staged
 from docmirror.sources import store
 from docmirror.sources.tables import Catalog, read_table, table_path
 
@@ -38,7 +38,8 @@ def import_documents(spark: SparkSession, documents: DataFrame, sink: str) -> No
     change = store.Change(spark, sink)
     for index, model in schemas.COLLECTIONS.items():
         change.merge(index, store.collection_schema(model), ["_id"], documents.where(F.col("_index") == index),
-                     counts.get(index, 0), lambda old, new, model=model: store.with_declared_fields(new, model))
+                     counts.get(index, 0), lambda old, new: new,
+                     lambda rows, model=model: store.with_declared_fields(rows, model))
     change.publish()
 
 
@@ -53,7 +54,9 @@ def run_repair(spark: SparkSession, source: str | Catalog, sink: str, payload: s
     cat = Catalog.load(spark, source)
     built = staged(checked_rows(D.catalog_documents(cat, hot=hot_people(spark, source, cat))), "built")
     held = B.union_collections([store.read_collection(spark, sink, i).select(*_SOURCES) for i in schemas.COLLECTIONS])
-    actions = staged(S.repair_actions(built.where(F.size("faults") == 0).select(*_SOURCES), held), "actions")
+    found = S.repair_actions(built.where(F.size("faults") == 0).select(*_SOURCES), held)
+    # The bulk lines repeat the documents, so they are made again when read.
+    actions = S.with_payload(staged(found.drop("payload"), "actions"))
     write_rejects(spark, built, sink)
     if payload:
         B.write_payload(actions, payload)
@@ -62,7 +65,7 @@ def run_repair(spark: SparkSession, source: str | Catalog, sink: str, payload: s
     for index, rows in counts.items():
         model = schemas.COLLECTIONS[index]
         change.merge(index, store.collection_schema(model), ["_id"], actions.where(F.col("_index") == index), rows,
-                     lambda old, new, model=model: store.with_declared_fields(S.apply_actions(old, new), model))
+                     S.apply_actions, lambda rows, model=model: store.with_declared_fields(rows, model))
     change.publish()
     return actions
 
@@ -129,11 +132,11 @@ def clean_links(spark: SparkSession, base: str) -> DataFrame:
     cat = load(spark, base)
     out = scratch_dir(spark, "clean-links")
     checked = staged(K.checked_links(cat, hot_people(spark, base, cat)), "checked-links")
-    checked.where("reason is not null").write.parquet(out + "/quarantine")
+    checked.where("reason is not null").write.parquet(out + "/quarantine", compression=COMPRESSION)
     links = staged(K.sound_links(checked), "sound-links")
     for table, (column, _) in K.LINK_TABLES.items():
         rows = links.where(F.col("link_table") == table).withColumnRenamed("target_id", column)
-        rows.select(schemas.SOURCE_SCHEMAS[table].names).write.parquet(table_path(out, table))
+        rows.select(schemas.SOURCE_SCHEMAS[table].names).write.parquet(table_path(out, table), compression=COMPRESSION)
     return links
 
 

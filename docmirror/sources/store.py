@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docmirror import schemas
+from docmirror.session import COMPRESSION
 
 #: Rows a part should hold.  Tables that outgrow their parts are dealt anew over twice as many.
 ROWS_PER_PART = 20_000
@@ -125,12 +126,15 @@ class Change:
         self.changed = False
 
     def merge(self, name: str, schema: T.StructType, keys: list[str], new: DataFrame, rows: int,
-              merged: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+              merged: Callable[[DataFrame, DataFrame], DataFrame],
+              completed: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Replace the parts of table ``name`` that the rows of ``new`` fall into.
 
         ``merged(old, new)`` gives the full new content of those parts from the old
         one.  ``new`` is read more than once and should be a written table; at most
         ``rows`` of its keys are new to the table, which is created when absent.
+        ``completed`` adds columns that follow from the others, after the rows have moved
+        to their parts.
         """
         table = self.tables.get(name, {"parts": 1, "files": {}})
         files, parts = table["files"], table["parts"]
@@ -148,8 +152,9 @@ class Change:
             hit = set(files)
         old = _read_files(self.spark, self.root, [files[k][0] for k in files if k in hit], schema)
         folder = new_folder(f"{self.root}/{name}/{uuid.uuid4().hex}")
-        (merged(old, new).select(*schema.names, part_of(keys, parts).alias("part"))
-         .repartition("part").write.partitionBy("part").parquet(folder))
+        (completed(merged(old, new).repartition(part_of(keys, parts)))
+         .select(*schema.names, part_of(keys, parts).alias("part")).write.partitionBy("part")
+         .parquet(folder, compression=COMPRESSION))
         counts = []
         if list_dirs(self.spark, folder):
             counts = self.spark.read.parquet(folder).groupBy("part").count().collect()
