@@ -14,6 +14,15 @@ def plan(df):
 STORED = "_index string, _id string, _source string, _version bigint"
 
 
+def test_upsert_reads_new_documents_once(spark):
+    stored = spark.createDataFrame([("movies", "a", "{}", 3), ("movies", "b", "{}", 1)], STORED)
+    new = spark.createDataFrame([("movies", "a", "{1}"), ("movies", "c", "{2}")], "_index string, _id string, _source string")
+    merged = S.upsert(stored, new)
+    assert plan(merged).count("Join ") == 1
+    assert {tuple(r) for r in merged.collect()} == {
+        ("movies", "a", "{1}", 4, "replaced"), ("movies", "b", "{}", 1, "kept"), ("movies", "c", "{2}", 1, "created")}
+
+
 def test_actions_are_applied_in_one_join(spark):
     stored = spark.createDataFrame([("movies", "a", "{}", 3), ("movies", "b", "{}", 1), ("movies", "d", "{}", 1)], STORED)
     actions = spark.createDataFrame([("movies", "a", "index", "{1}"), ("movies", "b", "delete", None), ("movies", "c", "index", "{2}")],
