@@ -95,13 +95,17 @@ def film_links(genre_film_work: DataFrame, genre: DataFrame, person_film_work: D
 
 
 def film_arrays(links: DataFrame) -> DataFrame:
-    """Per film, the genre array and the six person arrays, in one aggregation."""
+    """Per film, the genre array and the six person arrays, in one aggregation.
+
+    Only the objects are gathered: the names are read from them, so they move once.
+    """
     kind = F.col("kind")
     aggs = [sorted_set(F.when(kind == "genre", ref("rid", "rname"))).alias("genre")]
-    for role, (names_field, refs_field) in ROLE_FIELDS.items():
-        aggs.append(sorted_set(F.when(kind == role, F.col("rname"))).alias(names_field))
+    for role, (_, refs_field) in ROLE_FIELDS.items():
         aggs.append(sorted_set(F.when(kind == role, ref("rid", "rname"))).alias(refs_field))
-    return links.groupBy("film").agg(*aggs)
+    names = {names_field: F.sort_array(F.array_distinct(F.array_compact(F.col(refs_field)["name"])))
+             for names_field, refs_field in ROLE_FIELDS.values()}
+    return links.groupBy("film").agg(*aggs).withColumns(names)
 
 
 def person_hot_keys(person_film_work: DataFrame) -> list:

@@ -3,6 +3,7 @@
 import pytest
 
 from docmirror import schemas
+from docmirror.operators import documents as D
 from docmirror.operators import stored as S
 from docmirror.sources import store
 
@@ -32,6 +33,15 @@ def test_actions_are_applied_in_one_join(spark):
     assert {tuple(r) for r in result.collect()} == {("movies", "a", "{1}", 4), ("movies", "c", "{2}", 1), ("movies", "d", "{}", 1)}
 
 
+def test_names_are_read_from_the_objects(spark):
+    links = spark.createDataFrame([("f", "actor", "2", "Bo"), ("f", "actor", "1", "Bo"), ("f", "actor", "3", "Al"), ("f", "actor", "4", None),
+                                   ("f", "genre", "g", "Noir")], "film string, kind string, rid string, rname string")
+    arrays = D.film_arrays(links)
+    assert plan(arrays).count("collect_set(") == 4
+    row = arrays.first()
+    assert row["actors_names"] == ["Al", "Bo"] and [r["id"] for r in row["actors"]] == ["1", "2", "3", "4"] and row["director"] == []
+
+
 @pytest.mark.parametrize("rows", [0, 3])
 def test_columns_are_completed_after_rows_have_moved(spark, tmp_path, rows):
     model = schemas.COLLECTIONS["persons"]
