@@ -1,11 +1,17 @@
 """Merging, building and storing documents move each row once."""
 
+import glob
+
+import pyarrow.parquet as pq
 import pytest
 
 from docmirror import schemas
 from docmirror.operators import documents as D
 from docmirror.operators import stored as S
+from docmirror.plans.upkeep import clean_links
+from docmirror.session import work_dir
 from docmirror.sources import store
+from tests import fixture
 
 
 def plan(df):
@@ -42,6 +48,18 @@ def test_names_are_read_from_the_objects(spark):
     assert row["actors_names"] == ["Al", "Bo"] and [r["id"] for r in row["actors"]] == ["1", "2", "3", "4"] and row["director"] == []
 
 
+def codecs(folder):
+    files = glob.glob(f"{folder}/**/part-*.parquet", recursive=True)
+    return {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files if pq.read_metadata(f).num_row_groups}
+
+
+def test_cleaned_links_are_stored_small(spark, tmp_path):
+    before = set(glob.glob(f"{work_dir(spark).removeprefix('file:')}/*"))
+    clean_links(spark, fixture.write(spark, str(tmp_path)))
+    made = set(glob.glob(f"{work_dir(spark).removeprefix('file:')}/*")) - before
+    assert made and set().union(*map(codecs, made)) == {"ZSTD"}
+
+
 @pytest.mark.parametrize("rows", [0, 3])
 def test_columns_are_completed_after_rows_have_moved(spark, tmp_path, rows):
     model = schemas.COLLECTIONS["persons"]
