@@ -48,25 +48,30 @@ def person_filmography(film_work: DataFrame, person: DataFrame,
 
 
 def co_credits(film_work: DataFrame, person: DataFrame, person_film_work: DataFrame,
-               min_films: int = 2) -> DataFrame:
+               min_films: int = 2, pairs_per_task: int = 500_000) -> DataFrame:
     """Pairs of people credited together on at least ``min_films`` distinct films.
 
     Only people credited on at least ``min_films`` films can be in a pair, so
     the others are dropped first.  Pairs are then formed per film by an
-    equi-join on the film key (a film's credits are bounded by its cast) and
-    counted per pair with a partial aggregation before the shuffle.
+    equi-join on the film key.  They far outnumber the credits, so how many tasks
+    count them follows from their own number: about ``pairs_per_task`` each.
     """
     links = (person_film_work.where(F.col("role").isin(list(ROLE_FIELDS)))
              .select(uuid_key("film_work_id").alias("film"), uuid_key("person_id").alias("pid"))
              .join(_films(film_work), "film", "left_semi")
              .join(person.select(uuid_key("id").alias("pid")), "pid", "left_semi")
              .distinct())
+    # Written between the joins, so that no task holds the sorted rows of all of them.
+    links = staged(links, "credits")
     busy = (links.groupBy("pid").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") >= min_films).select("pid"))
-    links = links.join(busy, "pid", "left_semi")
+    links = staged(links.join(busy, "pid", "left_semi"), "shared-credits")
+    cast = F.count(F.lit(1))
+    total = links.groupBy("film").agg((cast * (cast - 1) / 2).alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
     a = links.select("film", F.col("pid").alias("person_a"))
     b = links.select("film", F.col("pid").alias("person_b"))
-    pairs = a.join(b, "film").where(F.col("person_a") < F.col("person_b"))
+    pairs = (a.join(b, "film").where(F.col("person_a") < F.col("person_b"))
+             .repartition(int(total // pairs_per_task) + 1, "person_a", "person_b"))
     return (pairs.groupBy("person_a", "person_b").agg(F.count(F.lit(1)).alias("shared_films"))
             .where(F.col("shared_films") >= min_films))
 
