@@ -54,9 +54,9 @@ def codecs(folder):
 
 
 def test_cleaned_links_are_stored_small(spark, tmp_path):
-    before = set(glob.glob(f"{work_dir(spark).removeprefix('file:')}/*"))
+    before = set(glob.glob(f"{work_dir(spark).removeprefix('file:')}/*-links-*"))
     clean_links(spark, fixture.write(spark, str(tmp_path)))
-    made = set(glob.glob(f"{work_dir(spark).removeprefix('file:')}/*")) - before
+    made = set(glob.glob(f"{work_dir(spark).removeprefix('file:')}/*-links-*")) - before
     assert made and set().union(*map(codecs, made)) == {"ZSTD"}
 
 
