@@ -179,17 +179,18 @@ def unlinked_entities(person: DataFrame, genre: DataFrame, person_film_work: Dat
 
 
 def related_films(film_work: DataFrame, person: DataFrame, person_film_work: DataFrame,
-                  most: int = 10, busy: int = 1024) -> DataFrame:
+                  most: int = 10, busy: int = 32) -> DataFrame:
     """The ``most`` films that share the most credited people with each film.
 
     Equal numbers rank by higher rating (null or NaN counts as 0), then by id.
 
-    Pairs of films are only formed for people on up to ``busy`` films.  For the
-    others, films with the same busy people are alike, so each such group of films
-    needs one list: its ``most + 1`` best films by shared busy people.  A film
-    outside the list has at least ``most`` others before it, whoever else they
-    share, and can't be among the first.  Both ways count everybody, so the result
-    does not depend on ``busy``.
+    Films are grouped by the people they share: first by one person, then by two,
+    and so on.  All films of a small group are compared with each other.  In a group
+    of more than ``busy`` films, those that share nobody else rank by their place
+    alone, so its ``most + 1`` first films serve all of them; the others meet
+    again in a group with one more person.  Groups of more people may be larger before
+    they are divided again (by four each time), which bounds how often that happens.
+    Everybody counts, so the result does not depend on ``busy``.
     """
     rating = F.coalesce(F.nanvl(F.col("rating").cast("double"), F.lit(0.0)), F.lit(0.0))
     films = film_work.groupBy(uuid_key("id").alias("id")).agg((-F.max(rating)).alias("_below"))
@@ -199,28 +200,37 @@ def related_films(film_work: DataFrame, person: DataFrame, person_film_work: Dat
                .select(uuid_key("film_work_id").alias("id"), uuid_key("person_id").alias("pid")).distinct()
                .join(person.select(uuid_key("id").alias("pid")), "pid", "left_semi").join(films, "id"))
     credits = staged(credits.select("film", "pid"), "credits")
-    busy_people = credits.groupBy("pid").count().where(F.col("count") > busy).select("pid")
-    casts = staged(credits.join(busy_people, "pid", "left_semi").groupBy("film")
-                   .agg(F.sort_array(F.collect_list("pid")).alias("cast")), "busy-casts")
+    # People are numbered from the one on the fewest films, so groups get small early.
+    people = global_position(credits.groupBy("pid").count(), ["count", "pid"], name="number")
+    casts = (credits.join(people.select("pid", F.col("number").cast("int").alias("number")), "pid")
+             .groupBy("film").agg(F.sort_array(F.collect_list("number")).alias("cast")))
 
     def first(rows: DataFrame, n: int, key: str, *order) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
         return rows.withColumn("rank", place).where(F.col("rank") <= n)
 
-    best = first(casts, most + 1, "cast", "film").select(F.col("cast").alias("other"), F.col("film").alias("related"))
-    held = casts.select("cast").distinct().select("cast", F.explode("cast").alias("pid"))
-    met = (held.join(held.withColumnRenamed("cast", "other"), "pid")
-           .groupBy("cast", "other").agg(F.count(F.lit(1)).cast("int").alias("through_busy")))
-    lists = first(met.join(best, "other"), most + 1, "cast", F.desc("through_busy"), "related")
-    listed = casts.join(lists, "cast").select("film", "related", "through_busy", F.lit(0).alias("through_others"))
-
-    others = credits.join(busy_people, "pid", "left_anti").join(casts, "film", "left")
-    both_busy = F.when(F.col("cast").isNotNull() & F.col("other").isNotNull(),
-                       F.size(F.array_intersect("cast", "other"))).otherwise(0)
-    paired = (others.join(others.select("pid", F.col("film").alias("related"), F.col("cast").alias("other")), "pid")
-              .select("film", "related", both_busy.alias("through_busy"), F.lit(1).alias("through_others")))
-    shared = (listed.unionByName(paired).where("film != related").groupBy("film", "related")
-              .agg((F.max("through_busy") + F.sum("through_others")).alias("shared_people")))
-    return (first(shared, most, "film", F.desc("shared_people"), "related")
+    members = casts.select("film", "cast", F.posexplode("cast").alias("at", "number")).withColumn("group", F.array("number"))
+    both = F.array_intersect("cast", "other")
+    related, size, limit = None, 1, max(busy, most + 1)
+    while members is not None:
+        sizes = members.groupBy("group").count().where(F.col("count") > 1)
+        groups = staged(members.join(sizes, "group").select("group", "film", "cast", "at", "count"), "film-groups")
+        small, large = groups.where(F.col("count") <= limit), groups.where(F.col("count") > limit)
+        # Two films meet in several groups; they count in the one of the first people they share.
+        others = small.select("group", F.col("film").alias("related"), F.col("cast").alias("other"))
+        pairs = (small.join(others, "group").where("film < related").withColumn("both", both)
+                 .where(F.slice("both", 1, size) == F.col("group"))
+                 .select(F.inline(F.array(*[F.struct(F.col(a).alias("film"), F.col(b).alias("related"), F.size("both").alias("shared"))
+                                            for a, b in (("film", "related"), ("related", "film"))]))))
+        best = first(large, most + 1, "group", "film").select("group", F.col("film").alias("related"), F.col("cast").alias("other"))
+        listed = (large.join(best, "group").where("film != related").where(F.size(both) == size)
+                  .select("film", "related", F.lit(size).alias("shared")))
+        found = pairs.unionByName(listed)
+        related = found if related is None else related.unionByName(found)
+        members = None if large.isEmpty() else (
+            large.select("film", "cast", "group", F.posexplode("cast").alias("next", "number"), "at").where("next > at")
+            .select("film", "cast", F.col("next").alias("at"), F.concat("group", F.array("number")).alias("group")))
+        size, limit = size + 1, 4 * limit
+    return (first(related, most, "film", F.desc("shared"), "related")
             .join(films, "film").join(films.select(F.col("film").alias("related"), F.col("id").alias("related_id")), "related")
-            .select("id", "rank", "related_id", "shared_people"))
+            .select("id", "rank", "related_id", F.col("shared").cast("bigint").alias("shared_people")))

@@ -35,3 +35,22 @@ def test_any_split_of_people_counts_everybody(spark, busy):
                         spark.createDataFrame([(key(2, p),) for p in range(40)], "id string"),
                         spark.createDataFrame(links, "film_work_id string, person_id string, role string"), busy=busy)
     assert {tuple(x) for x in got.collect()} == want
+
+
+def joined_rows(plan):
+    """Most rows that one join of a finished query put out."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return joined_rows(plan.executedPlan())
+    inner = [plan.plan()] if kind.endswith("QueryStageExec") else [plan.children().apply(i) for i in range(plan.children().size())]
+    own = plan.metrics().apply("numOutputRows").value() if kind.endswith("JoinExec") else 0
+    return max([own, *map(joined_rows, inner)])
+
+
+def test_films_of_one_person_are_not_all_paired(spark):
+    """A thousand films of one person, made up for the test, would be a million pairs."""
+    films = spark.range(1000).selectExpr("format_string('00000000-0000-4000-8000-%012d', id) AS id", "0.0D AS rating")
+    links = films.selectExpr("id AS film_work_id", f"'{key(2, 1)}' AS person_id", "'actor' AS role")
+    got = related_films(films, spark.createDataFrame([(key(2, 1),)], "id string"), links)
+    assert len(got.collect()) == 10_000
+    assert joined_rows(got._jdf.queryExecution().executedPlan()) <= 20_000
