@@ -43,6 +43,20 @@ def checked_links(cat, hot: list | None = None) -> DataFrame:
         "link_table", "film_work_id", "target_id", "role", reason.alias("reason"))
 
 
+def counted_links(checked: DataFrame) -> DataFrame:
+    """The rows of :func:`checked_links`, equal ones as one with their number in ``copies``.
+
+    The rows lie together by film already, so counting them moves none.
+    """
+    return checked.groupBy(*checked.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def broken_links(counted: DataFrame) -> DataFrame:
+    """The links of :func:`counted_links` that have a ``reason``, each as often as its table holds it."""
+    broken = counted.where(F.col("reason").isNotNull())
+    return broken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "copy")
+
+
 def sound_links(checked: DataFrame) -> DataFrame:
     """The sound links of :func:`checked_links`, each once."""
     return checked.where(F.col("reason").isNull()).drop("reason").distinct()

@@ -131,9 +131,9 @@ def clean_links(spark: SparkSession, base: str) -> DataFrame:
     """Both link tables without broken and repeated links; broken ones are set aside with their reason."""
     cat = load(spark, base)
     out = scratch_dir(spark, "clean-links")
-    checked = staged(K.checked_links(cat, hot_people(spark, base, cat)), "checked-links")
-    checked.where("reason is not null").write.parquet(out + "/quarantine", compression=COMPRESSION)
-    links = staged(K.sound_links(checked), "sound-links")
+    counted = staged(K.counted_links(K.checked_links(cat, hot_people(spark, base, cat))), "checked-links")
+    K.broken_links(counted).write.parquet(out + "/quarantine", compression=COMPRESSION)
+    links = counted.where("reason is null").drop("reason", "copies")
     for table, (column, _) in K.LINK_TABLES.items():
         rows = links.where(F.col("link_table") == table).withColumnRenamed("target_id", column)
         rows.select(schemas.SOURCE_SCHEMAS[table].names).write.parquet(table_path(out, table), compression=COMPRESSION)

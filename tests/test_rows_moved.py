@@ -6,11 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from docmirror import schemas
+from docmirror.operators import catalogue as K
 from docmirror.operators import documents as D
 from docmirror.operators import stored as S
 from docmirror.plans.upkeep import clean_links
 from docmirror.session import work_dir
 from docmirror.sources import store
+from docmirror.sources.tables import Catalog
 from tests import fixture
 
 
@@ -48,6 +50,26 @@ def test_names_are_read_from_the_objects(spark):
     assert row["actors_names"] == ["Al", "Bo"] and [r["id"] for r in row["actors"]] == ["1", "2", "3", "4"] and row["director"] == []
 
 
+def test_equal_links_are_counted_where_they_lie(spark, tmp_path):
+    cat = Catalog.load(spark, fixture.write(spark, str(tmp_path)))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        checked = K.checked_links(cat)
+        moves = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+                 for df in (checked, K.counted_links(checked))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert moves[0] == moves[1] > 0
+
+
+def test_repeated_broken_links_are_all_set_aside(spark):
+    sound, broken = ("person_film_work", "f", "p", "actor", None), ("person_film_work", "f", None, None, "missing_target")
+    checked = spark.createDataFrame([sound, sound, broken, broken, broken],
+                                    "link_table string, film_work_id string, target_id string, role string, reason string")
+    assert [tuple(r) for r in K.broken_links(K.counted_links(checked)).collect()] == [broken] * 3
+
+
 def codecs(folder):
     files = glob.glob(f"{folder}/**/part-*.parquet", recursive=True)
     return {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files if pq.read_metadata(f).num_row_groups}
