@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docmirror.functions.cursor import format_cursor, parse_cursor
-from docmirror.functions.ids import uuid_key
+from docmirror.functions.ids import packed_key, unpacked_key, uuid_key
 from docmirror.operators.joins import split_join
 from docmirror.operators.ranking import global_position
 
@@ -117,10 +117,11 @@ def link_keys(links: DataFrame, target_col: str) -> DataFrame:
 def films_linked_to(links: DataFrame, target_col: str, targets: DataFrame,
                     hot: list | None = None) -> DataFrame:
     """Distinct film keys having a link row to one of ``targets`` (column ``id``)."""
-    keys = link_keys(links, target_col).where(F.col("target").isNotNull())
+    keys = links.select(packed_key("film_work_id").alias("film"),
+                        uuid_key(target_col).alias("target")).where(F.col("target").isNotNull())
     hit = split_join(keys, targets.select(F.col("id").alias("target")).distinct(), "target",
-                     "left_semi", hot)
-    return hit.select("film").distinct()
+                     "left_semi", hot, keep_key=False)
+    return hit.distinct().select(unpacked_key("film").alias("film"))
 
 
 def affected_films(film_work: DataFrame, person_film_work: DataFrame,

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmirror import schemas
-from docmirror.functions.ids import uuid_key
+from docmirror.functions.ids import packed_key, unpacked_key, uuid_key
 from docmirror.operators.joins import hot_keys, split_join
 
 #: Person roles a movie document recognises, matched exactly, and the
@@ -56,7 +56,7 @@ def film_keys(film_work: DataFrame) -> DataFrame:
 
 def credited_people(person_film_work: DataFrame, person: DataFrame, roles=None,
                     hot: list | None = None) -> DataFrame:
-    """(film, role, person) credits with the person's id and name.
+    """(film, role, pid, full_name) credits; films and people have packed keys.
 
     A link to a missing person keeps its row with a null ``pid`` and null name.
     ``hot`` lists person keys to join by broadcast (see :mod:`joins`).
@@ -66,24 +66,24 @@ def credited_people(person_film_work: DataFrame, person: DataFrame, roles=None,
     # follows drops repeats anyway, so a de-duplicating shuffle would be wasted.
     links = (person_film_work
              .where(F.col("role").isin(roles))
-             .select(uuid_key("film_work_id").alias("film"),
+             .select(packed_key("film_work_id").alias("film"),
                      uuid_key("person_id").alias("person"), "role"))
     people = person.select(uuid_key("id").alias("person"), F.col("full_name"),
-                           uuid_key("id").alias("pid"))
-    return split_join(links, people, "person", "left", hot)
+                           packed_key("id").alias("pid"))
+    return split_join(links, people, "person", "left", hot, keep_key=False)
 
 
 def film_links(genre_film_work: DataFrame, genre: DataFrame, person_film_work: DataFrame,
                person: DataFrame, hot: list | None = None) -> DataFrame:
-    """Every link of every film with its target, as ``(film, kind, rid, rname)``.
+    """Every link of every film with its target, as ``(film, kind, rid, rname)``; ids are packed keys.
 
     ``kind`` is ``genre`` for genre links and the role for person links.
     Links to missing genres are dropped; links to missing people keep a null
     ``rid`` and ``rname``.  Repeats are left in: the per-film sets drop them.
     """
-    genres = genre.select(uuid_key("id").alias("gid"), F.col("name").alias("gname"))
+    genres = genre.select(packed_key("id").alias("gid"), F.col("name").alias("gname"))
     g = (genre_film_work
-         .select(uuid_key("film_work_id").alias("film"), uuid_key("genre_id").alias("gid"))
+         .select(packed_key("film_work_id").alias("film"), packed_key("genre_id").alias("gid"))
          .where(F.col("gid").isNotNull())
          .join(genres, "gid", "inner")
          .select("film", F.lit("genre").alias("kind"), F.col("gid").alias("rid"),
@@ -120,12 +120,14 @@ def movie_documents(film_work: DataFrame, person: DataFrame, genre: DataFrame,
 
     Missing rating and length become 0.0 and 0; arrays with nothing are empty.
     """
-    films = film_work.select(uuid_key("id").alias("film"), "rating", "length", "title",
-                             "description")
-    arrays = film_arrays(film_links(genre_film_work, genre, person_film_work, person, hot))
+    films = film_work.select(packed_key("id").alias("film"), uuid_key("id").alias("id"), "rating", "length",
+                             "title", "description")
+    # Links move to their film as they are, since a film has few equal ones, and get long ids only there.
+    links = film_links(genre_film_work, genre, person_film_work, person, hot).repartition("film")
+    arrays = film_arrays(links.withColumn("rid", unpacked_key("rid")))
     doc = films.join(arrays, "film", "left")
     cols = {
-        "id": F.col("film"),
+        "id": F.col("id"),
         "imdb_rating": F.coalesce(F.col("rating"), F.lit(0.0)),
         "length": F.coalesce(F.col("length"), F.lit(0)),
         "genre": F.coalesce(F.col("genre"), empty_refs()),

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docmirror.functions.ids import packed_key
+
 
 def hot_keys(df: DataFrame, key: str, max_keys: int = 1000) -> list:
     """Keys of ``df`` holding at least ``rows / max_keys`` rows.
@@ -39,17 +41,23 @@ def hot_keys(df: DataFrame, key: str, max_keys: int = 1000) -> list:
 
 
 def split_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-               hot: list | None = None) -> DataFrame:
+               hot: list | None = None, keep_key: bool = True) -> DataFrame:
     """``fact.join(dim, key, how)`` with the rows of ``hot`` keys broadcast-joined.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti`` (the fact side
     is kept).  ``dim`` must hold at most one row per key for the hot part, which
-    is broadcast; its size is bounded by ``len(hot)``.
+    is broadcast; its size is bounded by ``len(hot)``.  Without ``keep_key`` the result
+    lacks ``key``, an id, and rows that are shuffled carry it packed.
     """
+    def shuffled(fact: DataFrame, dim: DataFrame) -> DataFrame:
+        if keep_key:
+            return fact.join(dim, key, how)
+        return fact.withColumn(key, packed_key(key)).join(dim.withColumn(key, packed_key(key)), key, how).drop(key)
+
     if not hot:
-        return fact.join(dim, key, how)
+        return shuffled(fact, dim)
     is_hot: Column = F.col(key).isin(hot)
     not_hot = F.coalesce(~is_hot, F.lit(True))
     hot_part = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
-    cold_part = fact.where(not_hot).join(dim.where(not_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    cold_part = shuffled(fact.where(not_hot), dim.where(not_hot))
+    return (hot_part if keep_key else hot_part.drop(key)).unionByName(cold_part)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from docmirror import schemas
 from docmirror.functions.cursor import cursor_text
-from docmirror.functions.ids import uuid_key
+from docmirror.functions.ids import packed_key, uuid_key
 from docmirror.operators import bulk as B
 from docmirror.operators import changes as C
 from docmirror.operators import documents as D
@@ -115,7 +115,8 @@ def affected_catalog(cat: Catalog, films: DataFrame) -> Catalog:
     aggregation, so only the affected films' links are shuffled.
     """
     ids = films.select(F.col("id").alias("k"))
-    fw = cat.film_work.join(ids, uuid_key(cat.film_work["id"]) == ids["k"], "left_semi")
+    # Documents are joined by the packed key too, so films stay where this join puts them.
+    fw = cat.film_work.join(ids, packed_key(cat.film_work["id"]) == packed_key(ids["k"]), "left_semi")
     pfw = cat.person_film_work.join(ids, uuid_key(cat.person_film_work["film_work_id"]) == ids["k"],
                                     "left_semi")
     gfw = cat.genre_film_work.join(ids, uuid_key(cat.genre_film_work["film_work_id"]) == ids["k"],

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from docmirror import schemas
+from docmirror.functions.ids import packed_key, unpacked_key, uuid_key
 from docmirror.operators import catalogue as K
 from docmirror.operators import documents as D
 from docmirror.operators import stored as S
@@ -50,6 +51,21 @@ def test_names_are_read_from_the_objects(spark):
     assert row["actors_names"] == ["Al", "Bo"] and [r["id"] for r in row["actors"]] == ["1", "2", "3", "4"] and row["director"] == []
 
 
+def test_packed_keys_are_short_and_tell_ids_apart(spark):
+    uuid = "b4d928d3-007d-4e72-9139-7179d944a57d"
+    ids = [uuid, "{" + uuid.upper() + "}", "", "0000000000000000", "\0" * 16, "жук x", None]
+    rows = (spark.createDataFrame([(i,) for i in ids], "id string").select(uuid_key("id").alias("key"), packed_key("id").alias("packed"))
+            .select("key", "packed", unpacked_key("packed").alias("back")).collect())
+    assert [r["back"] for r in rows] == [r["key"] for r in rows] == [uuid, uuid, *ids[2:]]
+    assert len(rows[0]["packed"]) == 16 and len({r["packed"] and bytes(r["packed"]) for r in rows}) == 6
+
+
+def test_links_move_to_their_film_with_packed_ids(spark, tmp_path):
+    cat = Catalog.load(spark, fixture.write(spark, str(tmp_path)))
+    links = D.film_links(cat.genre_film_work, cat.genre, cat.person_film_work, cat.person)
+    assert dict(links.dtypes) == {"film": "binary", "kind": "string", "rid": "binary", "rname": "string"}
+
+
 def test_equal_links_are_counted_where_they_lie(spark, tmp_path):
     cat = Catalog.load(spark, fixture.write(spark, str(tmp_path)))
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
