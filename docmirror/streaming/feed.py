@@ -31,7 +31,7 @@ from docmirror.operators import stored as S
 from docmirror.operators.changes import films_linked_to
 from docmirror.operators.delivery import checked_rows, deliver
 from docmirror.plans.sync import affected_catalog, target_documents
-from docmirror.session import literal_frame
+from docmirror.session import COMPRESSION, literal_frame
 from docmirror.sources import store
 from docmirror.sources.tables import Catalog
 
@@ -217,7 +217,7 @@ def documents_for_changes(spark: SparkSession, cat: Catalog, changes: DataFrame,
     reached = (films_linked_to(cat.person_film_work, "person_id", people, hot)
                .unionByName(films_linked_to(cat.genre_film_work, "genre_id", genres)))
     films = ids("film_work").unionByName(reached.select(F.col("film").alias("id"))).distinct()
-    films.write.parquet(store.new_folder(stage + "/films"))
+    films.write.parquet(store.new_folder(stage + "/films"), compression=COMPRESSION)
     sub = affected_catalog(cat, spark.read.parquet(stage + "/films"))
     movies = D.movie_documents(sub.film_work, sub.person, sub.genre, sub.person_film_work,
                                sub.genre_film_work, hot=hot)
@@ -233,7 +233,7 @@ def apply_batch(spark: SparkSession, cat: Catalog, changes: DataFrame, sink: str
     """
     stage = f"{sink.rstrip('/')}/_stage/{uuid.uuid4().hex}"
     docs = checked_rows(documents_for_changes(spark, cat, changes, stage, hot))
-    docs.write.parquet(store.new_folder(stage + "/documents"))
+    docs.write.parquet(store.new_folder(stage + "/documents"), compression=COMPRESSION)
     deliver(spark, spark.read.parquet(stage + "/documents"), sink)
     for name in ("/documents", "/films"):
         store.discard(spark, stage + name)

@@ -14,6 +14,7 @@ from docmirror.plans.upkeep import clean_links
 from docmirror.session import work_dir
 from docmirror.sources import store
 from docmirror.sources.tables import Catalog
+from docmirror.streaming.feed import apply_batch
 from tests import fixture
 
 
@@ -108,3 +109,11 @@ def test_columns_are_completed_after_rows_have_moved(spark, tmp_path, rows):
     change.publish()
     got = store.read_collection(spark, str(tmp_path / "sink"), "persons").select("_id", "name").collect()
     assert {tuple(r) for r in got} == {(str(i), f"N{i}") for i in range(rows)}
+
+
+def test_a_streamed_batch_is_staged_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "discard", lambda spark, path: None)
+    cat = Catalog.load(spark, fixture.write(spark, str(tmp_path / "src")))
+    changes = spark.createDataFrame([("film_work", fixture.F(1))], "source_table string, row_id string")
+    apply_batch(spark, cat, changes, str(tmp_path / "sink"))
+    assert codecs(tmp_path / "sink" / "_stage") == {"ZSTD"}
