@@ -18,10 +18,10 @@ from docmirror.operators.ranking import global_position
 CHUNK_SIZE = 100
 
 
-def bulk_rows(index: str, docs: DataFrame) -> DataFrame:
-    """``(_index, _id, _source)`` for the documents of one collection."""
+def bulk_rows(index: str, docs: DataFrame, *beside: str) -> DataFrame:
+    """``(_index, _id, _source)`` for the documents of one collection; columns ``beside`` them are kept apart."""
     return docs.select(F.lit(index).alias("_index"), F.col("id").alias("_id"),
-                       document_json(docs).alias("_source"))
+                       document_json(docs.drop(*beside)).alias("_source"), *beside)
 
 
 def union_collections(rows: list[DataFrame]) -> DataFrame:

@@ -115,10 +115,12 @@ def person_hot_keys(person_film_work: DataFrame) -> list:
 
 def movie_documents(film_work: DataFrame, person: DataFrame, genre: DataFrame,
                     person_film_work: DataFrame, genre_film_work: DataFrame,
-                    hot: list | None = None) -> DataFrame:
+                    hot: list | None = None, key: str | None = None) -> DataFrame:
     """One twelve-field movie document per film, before validation.
 
     Missing rating and length become 0.0 and 0; arrays with nothing are empty.
+    ``key`` names a further column with the packed id, by which the documents lie
+    when they are built: a join on it does not move them.
     """
     films = film_work.select(packed_key("id").alias("film"), uuid_key("id").alias("id"), "rating", "length",
                              "title", "description")
@@ -137,7 +139,8 @@ def movie_documents(film_work: DataFrame, person: DataFrame, genre: DataFrame,
     for names_field, refs_field in ROLE_FIELDS.values():
         cols[names_field] = F.coalesce(F.col(names_field), empty_names())
         cols[refs_field] = F.coalesce(F.col(refs_field), empty_refs())
-    return doc.select([cols[f.name].cast(f.dataType).alias(f.name) for f in schemas.MOVIE.fields])
+    return doc.select([cols[f.name].cast(f.dataType).alias(f.name) for f in schemas.MOVIE.fields]
+                      + ([F.col("film").alias(key)] if key else []))
 
 
 def genre_documents(genre: DataFrame, genre_film_work: DataFrame) -> DataFrame:
@@ -164,11 +167,11 @@ def person_documents(person: DataFrame, person_film_work: DataFrame) -> DataFram
             .select(F.col("pid").alias("id"), "name"))
 
 
-def catalog_documents(cat, hot: list | None = None) -> dict[str, DataFrame]:
-    """The three collections' documents, keyed by collection name."""
-    return {
-        "movies": movie_documents(cat.film_work, cat.person, cat.genre, cat.person_film_work,
-                                  cat.genre_film_work, hot=hot),
-        "genres": genre_documents(cat.genre, cat.genre_film_work),
-        "persons": person_documents(cat.person, cat.person_film_work),
-    }
+def catalog_documents(cat, hot: list | None = None, key: str | None = None) -> dict[str, DataFrame]:
+    """The three collections' documents, keyed by collection name; ``key`` as in :func:`movie_documents`."""
+    others = {"genres": genre_documents(cat.genre, cat.genre_film_work),
+              "persons": person_documents(cat.person, cat.person_film_work)}
+    if key:
+        others = {index: d.withColumn(key, packed_key("id")) for index, d in others.items()}
+    return {"movies": movie_documents(cat.film_work, cat.person, cat.genre, cat.person_film_work,
+                                      cat.genre_film_work, hot=hot, key=key)} | others

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docmirror import schemas
-from docmirror.functions.ids import canonical_uuid, uuid_key
+from docmirror.functions.ids import canonical_uuid, packed_key, uuid_key
 from docmirror.functions.json import index_action, strict_object
 from docmirror.session import staged
 
@@ -376,8 +376,25 @@ def upsert(stored: DataFrame, new: DataFrame) -> DataFrame:
     is_new = F.col("_is_new").isNotNull()
     both = _beside(stored.withColumn("_id", uuid_key("_id")),
                    new.select("_index", "_id", "_source", F.lit(True).alias("_is_new")))
-    origin = F.when(~is_new, "kept").when(F.col("_old_version").isNotNull(), "replaced").otherwise("created")
-    return both.select("_index", "_id", *_merged(is_new), origin.alias("origin"))
+    return both.select("_index", "_id", *_merged(is_new), _origin(is_new))
+
+
+def _origin(is_new: Column) -> Column:
+    return (F.when(~is_new, "kept").when(F.col("_old_version").isNotNull(), "replaced").otherwise("created")
+            .alias("origin"))
+
+
+def upsert_keyed(stored: DataFrame, new: DataFrame, index: str) -> DataFrame:
+    """:func:`upsert` for the documents of collection ``index`` alone, met by the packed id in ``_key`` of ``new``.
+
+    New documents that already lie by this key stay there; only stored ones move.
+    """
+    old = stored.select(packed_key("_id").alias("_key"), uuid_key("_id").alias("_old_id"),
+                        F.col("_source").alias("_old_source"), F.col("_version").alias("_old_version"))
+    both = old.join(new.select("_key", "_id", "_source"), "_key", "full_outer")
+    is_new = F.col("_id").isNotNull()
+    return both.select(F.lit(index).alias("_index"), F.coalesce("_id", "_old_id").alias("_id"), *_merged(is_new),
+                       _origin(is_new))
 
 
 def store_lag(indexed_docs: DataFrame, entities: dict[str, DataFrame]) -> DataFrame:

@@ -223,16 +223,18 @@ def incremental_sync(spark: SparkSession, base: str) -> DataFrame:
     return _collections(spark, root + "/sink")
 
 
-def full_build(spark: SparkSession, base: str) -> DataFrame:
-    """The valid documents a full sync writes, as bulk rows (no writes)."""
+def built_rows(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """The valid documents of each collection as bulk rows, with their packed id in ``_key``."""
     prepare_session(spark)
     cat = Catalog.load(spark, base)
-    docs = D.catalog_documents(cat, hot=hot_people(spark, base, cat))
-    rows = []
-    for index, d in docs.items():
-        valid, _ = V.split_valid(d, schemas.COLLECTIONS[index])
-        rows.append(B.bulk_rows(index, valid))
-    return B.union_collections(rows)
+    docs = D.catalog_documents(cat, hot=hot_people(spark, base, cat), key="_key")
+    return {index: B.bulk_rows(index, V.split_valid(d, schemas.COLLECTIONS[index])[0], "_key")
+            for index, d in docs.items()}
+
+
+def full_build(spark: SparkSession, base: str) -> DataFrame:
+    """The valid documents a full sync writes, as bulk rows (no writes)."""
+    return B.union_collections([rows.drop("_key") for rows in built_rows(spark, base).values()])
 
 
 def _figures(df: DataFrame, figures: dict) -> DataFrame:
@@ -294,7 +296,11 @@ def upsert_collection(spark: SparkSession, base: str) -> DataFrame:
     prepare_session(spark)
     stored = read_table(spark, base, "indexed_docs").select("_index", "_id", "_source", "_version")
     root = scratch_dir(spark, "upsert")
-    S.upsert(stored, full_build(spark, base)).write.parquet(root + "/merge", compression=COMPRESSION)
+    built = built_rows(spark, base)
+    parts = [S.upsert_keyed(stored.where(F.col("_index") == index), rows, index) for index, rows in built.items()]
+    others = stored.where(~F.col("_index").isin(*built))
+    parts.append(others.select("_index", uuid_key("_id").alias("_id"), "_source", "_version", F.lit("kept").alias("origin")))
+    B.union_collections(parts).write.parquet(root + "/merge", compression=COMPRESSION)
     merged = spark.read.parquet(root + "/merge")
     counts = {r["_index"]: r["count"] for r in merged.groupBy("_index").count().collect()}
     change = store.Change(spark, root + "/sink")

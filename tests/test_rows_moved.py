@@ -132,6 +132,15 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
+def test_built_documents_stay_where_they_are_when_merged(spark, tmp_path, no_broadcast):
+    new = sync.built_rows(spark, fixture.write(spark, str(tmp_path)))["movies"]
+    stored = spark.createDataFrame([("movies", fixture.F(1).upper(), "{}", 3), ("movies", "gone", "{}", 1)], STORED)
+    merged = S.upsert_keyed(stored, new, "movies")
+    assert moves(merged) == moves(new) + 1
+    keyed = {tuple(r) for r in merged.collect()}
+    assert keyed == {tuple(r) for r in S.upsert(stored, new).collect()} and {r[4] for r in keyed} == {"kept", "replaced", "created"}
+
+
 
 def test_links_are_not_searched_when_most_films_are_affected(spark, tmp_path, no_broadcast):
     base = fixture.write(spark, str(tmp_path / "src"))
