@@ -31,10 +31,10 @@ def union_collections(rows: list[DataFrame]) -> DataFrame:
     return out
 
 
-def bulk_payload(rows: DataFrame) -> DataFrame:
-    """Action line and document joined by one newline, per document."""
+def bulk_payload(rows: DataFrame, *beside: str) -> DataFrame:
+    """Action line and document joined by one newline, per document, with the columns ``beside`` them."""
     return rows.select("_index", "_id",
-                       F.concat_ws("\n", index_action("_index", "_id"), "_source").alias("payload"))
+                       F.concat_ws("\n", index_action("_index", "_id"), "_source").alias("payload"), *beside)
 
 
 def delete_payload(rows: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docmirror.functions.ids import packed_key, uuid_key
 from docmirror.operators.bulk import CHUNK_SIZE, reply_items
 from docmirror.operators.bulk_writer import Backoff, HttpTransport, send_with_retry
 from docmirror.session import staged
@@ -112,8 +113,8 @@ def deliver_bulk(documents: DataFrame, make_transport: Callable[[], Transport],
 
 # --- rehearsing against recorded replies ------------------------------------------------
 
-def recorded_answers(documents: DataFrame, responses: DataFrame) -> DataFrame:
-    """``documents`` with the answers that recorded bulk ``responses`` hold for each.
+def recorded_answers(responses: DataFrame) -> DataFrame:
+    """The answers that recorded bulk ``responses`` hold for each document, by ``(_index, _id)``.
 
     ``busy``: how often the document was refused for lack of capacity before its
     first other answer, whose error, if any, is in ``refused``, ``status`` and
@@ -128,9 +129,20 @@ def recorded_answers(documents: DataFrame, responses: DataFrame) -> DataFrame:
         F.min_by(F.struct("refused", "status", "error_type"), "place").alias("answer"), F.min("place").alias("stop"))
     waits = (items.where(busy).select("_index", "_id", "place").join(final.drop("answer"), ["_index", "_id"], "left")
              .where("stop is null or place < stop").groupBy("_index", "_id").agg(F.count(F.lit(1)).alias("busy")))
-    return (documents.join(final.drop("stop"), ["_index", "_id"], "left").join(waits, ["_index", "_id"], "left")
-            .select(*[documents[c] for c in documents.columns], F.coalesce("busy", F.lit(0)).alias("busy"),
-                    F.coalesce("answer.refused", F.lit(False)).alias("refused"), "answer.status", "answer.error_type"))
+    return staged(final.join(waits, ["_index", "_id"], "full_outer").select("_index", "_id", "busy", "answer.*"), "answers")
+
+
+def with_answers(documents: DataFrame, answers: DataFrame, index: str) -> DataFrame:
+    """``documents`` of collection ``index`` with their :func:`recorded_answers`, met by the packed id in ``_key``.
+
+    Documents that already lie by this key stay there; only the answers move.
+    """
+    # Documents have canonical ids, and an answer counts only for exactly the id it names.
+    known = (answers.where((F.col("_index") == index) & (F.col("_id") == uuid_key("_id")))
+             .select(packed_key("_id").alias("_key"), "busy", "refused", "status", "error_type"))
+    return documents.join(known, "_key", "left").select(
+        *documents.columns, F.coalesce("busy", F.lit(0)).alias("busy"),
+        F.coalesce("refused", F.lit(False)).alias("refused"), "status", "error_type")
 
 
 class Rehearsal:

@@ -25,13 +25,14 @@ REJECTS = T.StructType([
     T.StructField("faults", T.ArrayType(T.StringType())), T.StructField("document", T.StringType())])
 
 
-def checked_rows(docs: dict[str, DataFrame], models: dict[str, T.StructType] | None = None) -> DataFrame:
-    """``(_index, _id, _source, faults)`` of the documents of several collections."""
+def checked_rows(docs: dict[str, DataFrame], models: dict[str, T.StructType] | None = None,
+                 beside: tuple[str, ...] = ()) -> DataFrame:
+    """``(_index, _id, _source, faults)`` of the documents of several collections; columns ``beside`` them are kept apart."""
     out = None
     for index, d in docs.items():
         checked = V.with_faults(d, (models or schemas.COLLECTIONS)[index])
         part = checked.select(F.lit(index).alias("_index"), F.col("id").alias("_id"),
-                              document_json(d).alias("_source"), "faults")
+                              document_json(d.drop(*beside)).alias("_source"), "faults", *beside)
         out = part if out is None else out.unionByName(part)
     return out
 

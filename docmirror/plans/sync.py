@@ -138,12 +138,12 @@ def target_documents(cat: Catalog, genres: DataFrame, people: DataFrame) -> dict
 
 
 def plan_incremental(spark: SparkSession, source: str | Catalog, state_df: DataFrame | None,
-                     bounds: dict | None = None, stage: str | None = None):
+                     bounds: dict | None = None, stage: str | None = None, key: str | None = None):
     """The changed sets and rebuilt documents of one pass (lazy DataFrames).
 
     With ``stage``, the affected film set is written there once and read back,
     so the three semi-joins that restrict the build reuse it instead of
-    recomputing the fan-out.
+    recomputing the fan-out.  ``key`` is as in :func:`documents.movie_documents`.
     """
     cat = Catalog.load(spark, source)
     tables = entity_tables(cat)
@@ -162,8 +162,11 @@ def plan_incremental(spark: SparkSession, source: str | Catalog, state_df: DataF
         few = 2 * affected.count() < cat.film_work.count()
     sub = affected_catalog(cat, affected, links=few)
     movies = D.movie_documents(sub.film_work, sub.person, sub.genre, sub.person_film_work,
-                               sub.genre_film_work, hot=hot)
-    docs = {"movies": movies} | target_documents(cat, genres.select("id"), people.select("id"))
+                               sub.genre_film_work, hot=hot, key=key)
+    targets = target_documents(cat, genres.select("id"), people.select("id"))
+    if key:
+        targets = {index: d.withColumn(key, packed_key("id")) for index, d in targets.items()}
+    docs = {"movies": movies} | targets
     return cat, docs, affected, (films, people, genres), cursors, bounds
 
 

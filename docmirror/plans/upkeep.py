@@ -187,15 +187,20 @@ def run_bulk_sync(spark: SparkSession, source: str | Catalog, state: str, sink:
 
     Rejected documents go to the rejects table of ``sink`` and finally refused ones to
     its ``_refused`` table.  The cursors in ``state`` advance only after both are stored,
-    so a pass that stops earlier sends the same documents again.  ``prepare`` may add
-    columns for the transport to the rows it gets.
+    so a pass that stops earlier sends the same documents again.  ``prepare(index, rows)``
+    may add columns for the transport to the rows of a collection, which lie by their
+    packed id in ``_key``.
     """
     prepare_session(spark)
     work = scratch_dir(spark, "bulk-sync")
-    _, docs, _, _, cursors, bounds = plan_incremental(spark, source, read_state(spark, state), stage=work)
-    built = staged(checked_rows(docs), "built")
-    rows = B.bulk_payload(built.where(F.size("faults") == 0))
-    outcomes = staged(BD.deliver_bulk(prepare(rows) if prepare else rows, make_transport, backoff=backoff), "outcomes")
+    _, docs, _, _, cursors, bounds = plan_incremental(spark, source, read_state(spark, state), stage=work, key="_key")
+    rows = {index: checked_rows({index: d}, beside=("_key",)) for index, d in docs.items()}
+    if prepare:
+        rows = {index: prepare(index, r) for index, r in rows.items()}
+    built = staged(B.union_collections([r.drop("_key") for r in rows.values()]), "built")
+    added = [c for c in built.columns if c not in (*_SOURCES, "faults")]
+    payload = B.bulk_payload(built.where(F.size("faults") == 0), *added)
+    outcomes = staged(BD.deliver_bulk(payload, make_transport, backoff=backoff), "outcomes")
     write_rejects(spark, built, sink)
     refused = outcomes.where(~F.col("written"))
     change = store.Change(spark, sink)
@@ -211,6 +216,6 @@ def run_bulk_sync(spark: SparkSession, source: str | Catalog, state: str, sink:
 def bulk_sync(spark: SparkSession, base: str) -> DataFrame:
     """Rehearse the delivery of one incremental pass: each document gets the answers recorded for it."""
     root = scratch_dir(spark, "bulk-rehearsal")
-    responses = read_table(spark, base, "bulk_responses")
+    answers = BD.recorded_answers(read_table(spark, base, "bulk_responses"))
     return run_bulk_sync(spark, base, table_path(base, "sync_state"), root + "/sink", BD.Rehearsal, root + "/state",
-                         lambda rows: BD.recorded_answers(rows, responses), Backoff(base=0))
+                         lambda index, rows: BD.with_answers(rows, answers, index), Backoff(base=0))

@@ -7,6 +7,7 @@ import pytest
 
 from docmirror import schemas
 from docmirror.functions.ids import packed_key, unpacked_key, uuid_key
+from docmirror.operators import bulk_delivery as BD
 from docmirror.operators import catalogue as K
 from docmirror.operators import documents as D
 from docmirror.operators import stored as S
@@ -141,6 +142,17 @@ def test_built_documents_stay_where_they_are_when_merged(spark, tmp_path, no_bro
     assert keyed == {tuple(r) for r in S.upsert(stored, new).collect()} and {r[4] for r in keyed} == {"kept", "replaced", "created"}
 
 
+def test_documents_stay_where_they_are_when_they_get_their_answers(spark, tmp_path, no_broadcast):
+    docs = sync.built_rows(spark, fixture.write(spark, str(tmp_path)))["movies"]
+    one = docs.first()["_id"]
+    answers = spark.createDataFrame([("movies", one, 2, True, 400, "mapper"), ("movies", "{" + one + "}", 5, False, 200, None),
+                                     ("genres", one, 7, False, 200, None)],
+                                    "_index string, _id string, busy bigint, refused boolean, status int, error_type string")
+    met = BD.with_answers(docs, answers, "movies")
+    assert moves(met) == moves(docs) + 1
+    got = {r["_id"]: (r["busy"], r["refused"], r["status"]) for r in met.collect()}
+    assert got.pop(one) == (2, True, 400) and set(got.values()) == {(0, False, None)}
+
 
 def test_links_are_not_searched_when_most_films_are_affected(spark, tmp_path, no_broadcast):
     base = fixture.write(spark, str(tmp_path / "src"))
