@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docmirror.functions.ids import uuid_key
+from docmirror.functions.ids import packed_key, unpacked_key, uuid_key
 from docmirror.operators import changes as C
 from docmirror.operators.delivery import checked_rows, deliver
 from docmirror.plans.sync import read_state, save_cursors
@@ -50,20 +50,30 @@ class CollectionSpec:
     related: list[Related] = field(default_factory=list)
 
 
+def distinct_credits(links: DataFrame, films: DataFrame, links_per_task: int = 200_000) -> DataFrame:
+    """The different rows of ``links`` whose ``film`` is among ``films``.
+
+    They are dealt to tasks by their number, so that one task holds no more of a larger catalogue.
+    """
+    tasks = (links.count() + films.count()) // links_per_task + 1
+    # A semi-join would be made before rows are dealt out, in tasks that grow with the catalogue.
+    return links.repartition(tasks, "film").join(films.repartition(tasks, "film"), "film").distinct()
+
+
 def _person_roles(cat: Catalog, keys: DataFrame | None) -> DataFrame:
     """Per credited person: the distinct existing films they hold each role on.
 
     Roles per person are few, so each document stays small however many films
     a person is credited on; the counts are partial aggregations.
     """
-    links = cat.person_film_work.select(uuid_key("person_id").alias("id"),
-                                        uuid_key("film_work_id").alias("film"),
-                                        F.coalesce(F.col("role"), F.lit("")).alias("role"))
+    links = cat.person_film_work
     if keys is not None:
-        links = links.join(keys, "id", "left_semi")
-    films = cat.film_work.select(uuid_key("id").alias("film"))
-    per_role = (links.join(films, "film", "left_semi").distinct()
-                .groupBy("id", "role").agg(F.count(F.lit(1)).cast("int").alias("films")))
+        links = links.join(keys.select(F.col("id").alias("k")), uuid_key("person_id") == F.col("k"), "left_semi")
+    links = links.select(packed_key("person_id").alias("id"), packed_key("film_work_id").alias("film"),
+                         F.coalesce(F.col("role"), F.lit("")).alias("role"))
+    films = cat.film_work.select(packed_key("id").alias("film"))
+    per_role = (distinct_credits(links, films).groupBy("id", "role").agg(F.count(F.lit(1)).cast("int").alias("films"))
+                .withColumn("id", unpacked_key("id")))
     roles = per_role.groupBy("id").agg(F.sort_array(F.collect_list(
         F.struct(F.col("role"), F.col("films")))).alias("roles"))
     people = cat.person.select(uuid_key("id").alias("id"), F.col("full_name").alias("name"))

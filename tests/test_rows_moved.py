@@ -4,6 +4,7 @@ import glob
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from docmirror import schemas
 from docmirror.functions.ids import packed_key, unpacked_key, uuid_key
@@ -12,6 +13,7 @@ from docmirror.operators import catalogue as K
 from docmirror.operators import documents as D
 from docmirror.operators import stored as S
 from docmirror.plans import sync
+from docmirror.plans.collections import distinct_credits
 from docmirror.plans.upkeep import clean_links
 from docmirror.session import work_dir
 from docmirror.sources import store
@@ -160,3 +162,11 @@ def test_links_are_not_searched_when_most_films_are_affected(spark, tmp_path, no
     searched = sync.plan_incremental(spark, base, None)[1]["movies"]
     assert plan(staged).count("LeftSemi") == 1 and plan(searched).count("LeftSemi") > 2
     assert sorted(map(str, staged.collect())) == sorted(map(str, searched.collect()))
+
+
+def test_credits_are_dealt_to_tasks_by_their_number(spark):
+    links = spark.range(4000).selectExpr("cast(id % 1000 as string) as film", "cast(id % 7 as string) as id", "'actor' as role")
+    films = spark.range(500).selectExpr("cast(id as string) as film")
+    found = distinct_credits(links, films, links_per_task=100)
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(sizes) == links.join(films, "film").distinct().count() and len(sizes) > 20 and max(sizes) <= 200
